@@ -1,3 +1,412 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return."""
+"""Reference SQL (DuckDB dialect) stating what the queries return.
 
-QUERIES: dict[str, str] = {}
+Each statement reads the raw tables registered as views under their own names
+and spells out the definition directly, with window functions and subqueries
+and no attention to scale. Tests run it next to the Spark query at small scale
+and compare the results. Parameters take the queries' default values.
+"""
+
+from __future__ import annotations
+
+# Calendar date and two-digit hour of epoch milliseconds in UTC.
+_DATE = "CAST(DATE '1970-01-01' + CAST({ts} // 86400000 AS INTEGER) AS DATE)"
+_HOUR = "lpad(CAST(({ts} % 86400000) // 3600000 AS VARCHAR), 2, '0')"
+
+VALID_LAUNCHES = f"""
+valid AS (
+  SELECT DISTINCT msg_offset, mid, uid, appid, area, os, ch, type, vs, ts,
+         {_DATE.format(ts="ts")} AS log_date, {_HOUR.format(ts="ts")} AS log_hour
+  FROM startup_logs WHERE mid IS NOT NULL AND ts IS NOT NULL
+)"""
+
+DAU_ROWS = """
+dau AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY ts, msg_offset) AS rn FROM valid
+  ) WHERE rn = 1
+)"""
+
+_ORDER_TIME = r"'^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$'"
+_DECIMAL = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+
+USABLE_ORDERS = f"""
+usable AS (
+  SELECT * EXCLUDE (total_amount, consignee_tel),
+         CAST(trim(total_amount) AS DECIMAL(18,2)) AS total_amount,
+         CASE WHEN consignee_tel IS NULL THEN NULL ELSE substr(consignee_tel, 1, 4) || '********' END
+           AS consignee_tel,
+         CAST(substr(create_time, 1, 10) AS DATE) AS create_date,
+         substr(create_time, 12, 2) AS create_hour
+  FROM order_info
+  WHERE regexp_matches(create_time, {_ORDER_TIME})
+    AND (total_amount IS NULL OR regexp_matches(trim(total_amount), {_DECIMAL}))
+)"""
+
+KEPT_ORDERS = """
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC) AS rn FROM usable
+  ) WHERE rn = 1
+)"""
+
+SALE_LINES = """
+lines AS (
+  SELECT d.order_detail_id, d.order_id, d.sku_id, d.sku_name, d.order_price, d.sku_num,
+         k.user_id, k.province_id, k.create_date AS dt,
+         u.user_gender, u.user_age, u.user_level,
+         s.spu_id AS p_spu_id, s.sku_name AS p_sku_name, s.tm_id AS p_tm_id,
+         s.category1_id, s.category1_name, s.category2_id, s.category2_name,
+         s.category3_id, s.category3_name
+  FROM order_detail d JOIN kept k ON d.order_id = k.id
+  LEFT JOIN user_info u ON u.user_id = k.user_id
+  LEFT JOIN sku_info s ON s.sku_id = d.sku_id
+)"""
+
+# One Han character, or a run of other letters and digits (RE2 has no class subtraction).
+TOKEN_RE = r"'\p{Han}|(?:[^\P{L}\p{Han}]|\p{N})+'"
+
+
+def _tokens(expr: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({expr}, '')), {TOKEN_RE})"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n"
+
+
+L = _with(VALID_LAUNCHES)
+LD = _with(VALID_LAUNCHES, DAU_ROWS)
+OK = _with(USABLE_ORDERS, KEPT_ORDERS)
+SL = _with(USABLE_ORDERS, KEPT_ORDERS, SALE_LINES)
+
+NEW_DEVICES = L + """
+SELECT first_date AS log_date, count(*) AS new_devices
+FROM (SELECT mid, min(log_date) AS first_date FROM valid GROUP BY mid) GROUP BY 1"""
+
+DEVICE_FIRST_SEEN = L + f"""
+SELECT mid, min(ts) AS first_ts, {_DATE.format(ts="min(ts)")} AS first_date,
+       count(*) AS launches, max(ts) AS last_ts
+FROM valid GROUP BY mid"""
+
+NEW_USERS = L + """
+SELECT first_date AS log_date, count(*) AS new_users
+FROM (SELECT uid, min(log_date) AS first_date FROM valid WHERE uid IS NOT NULL GROUP BY uid) GROUP BY 1"""
+
+LAUNCH_COUNT = L + "SELECT log_date, count(*) AS launches FROM valid GROUP BY 1"
+
+CUMULATIVE_DAU = LD + """
+SELECT h.hour, (SELECT count(*) FROM dau WHERE log_date = DATE '2024-03-08' AND log_hour <= h.hour) AS dau_so_far
+FROM (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS hour FROM range(24) t(i)) h"""
+
+HOURLY_ACTIVE = L + "SELECT log_date, log_hour, count(DISTINCT mid) AS devices FROM valid GROUP BY 1, 2"
+
+DAILY_ACTIVE_USERS = L + """
+SELECT log_date, count(DISTINCT uid) AS users, count(DISTINCT mid) AS devices,
+       count(*) FILTER (WHERE uid IS NULL) AS anonymous_launches
+FROM valid GROUP BY 1"""
+
+DAU_BY_DIMENSION = LD + "SELECT log_date, area, os, ch, vs, count(*) AS dau FROM dau GROUP BY ALL"
+
+DAU_BY_PROVINCE = LD + """
+SELECT d.log_date, p.province_id, p.name, count(*) AS dau
+FROM dau d LEFT JOIN provinces p ON p.area_code = d.area GROUP BY ALL"""
+
+PARSE_STARTUP_LOGS = L + "SELECT * FROM valid"
+
+FIRST_ARRIVAL_DAU = L + """
+SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY msg_offset) AS rn FROM valid
+) WHERE rn = 1"""
+
+_CUT = """
+cut AS (SELECT msg_offset AS c FROM (
+  SELECT msg_offset, row_number() OVER (ORDER BY msg_offset) AS rn, count(*) OVER () AS n FROM valid
+) WHERE rn = (n + 1) // 2),
+hist AS (SELECT * FROM valid WHERE msg_offset <= (SELECT c FROM cut)),
+batch AS (SELECT * FROM valid WHERE msg_offset > (SELECT c FROM cut))"""
+
+LC = _with(VALID_LAUNCHES, _CUT)
+
+EXCLUDE_SEEN_AS_OF = LC + """
+SELECT * FROM batch b
+WHERE b.mid NOT IN (SELECT mid FROM hist WHERE log_date = DATE '2024-03-08')"""
+
+EXCLUDE_SEEN_BY_RECORD_DAY = LC + """
+SELECT * FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.mid = b.mid AND h.log_date = b.log_date)"""
+
+DEDUP_STAGE_COUNTS = LC + """,
+after_seen AS (SELECT * FROM batch b
+  WHERE NOT EXISTS (SELECT 1 FROM hist h WHERE h.mid = b.mid AND h.log_date = b.log_date))
+SELECT 'input' AS stage, count(*) AS row_count FROM batch
+UNION ALL SELECT 'after_seen', count(*) FROM after_seen
+UNION ALL SELECT 'after_first', count(*) FROM (SELECT DISTINCT mid, log_date FROM after_seen)"""
+
+MERGE_SEEN_DEVICES = L + "SELECT DISTINCT log_date, mid FROM valid"
+
+LATE_LAUNCHES = _with(
+    """
+v AS (SELECT DISTINCT msg_offset, mid, ts FROM startup_logs WHERE mid IS NOT NULL AND ts IS NOT NULL),
+m AS (SELECT *, max(ts) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hm
+      FROM v)"""
+) + "SELECT msg_offset, mid, ts, hm - ts AS lateness_ms FROM m WHERE hm - ts > 3600000"
+
+DAU_TOTAL = LD + "SELECT count(*) AS dau FROM dau WHERE log_date = DATE '2024-03-08'"
+
+DAU_BY_HOUR = LD + "SELECT log_hour, count(*) AS dau FROM dau WHERE log_date = DATE '2024-03-08' GROUP BY 1"
+
+GMV_TOTAL = OK + "SELECT CAST(sum(total_amount) AS DOUBLE) AS gmv FROM kept WHERE create_date = DATE '2024-03-08'"
+
+GMV_BY_HOUR = OK + """
+SELECT create_hour, CAST(sum(total_amount) AS DOUBLE) AS gmv
+FROM kept WHERE create_date = DATE '2024-03-08' GROUP BY 1"""
+
+_HOURS = "(SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS hour FROM range(24) t(i)) h"
+
+DAU_HOURLY_COMPARISON = LD + f"""
+SELECT h.hour,
+  CAST((SELECT count(*) FROM dau WHERE log_date = DATE '2024-03-08' AND log_hour = h.hour) AS DOUBLE) AS today,
+  CAST((SELECT count(*) FROM dau WHERE log_date = DATE '2024-03-07' AND log_hour = h.hour) AS DOUBLE)
+    AS yesterday
+FROM {_HOURS}"""
+
+GMV_HOURLY_COMPARISON = OK + f"""
+SELECT h.hour,
+  CAST(coalesce((SELECT sum(total_amount) FROM kept
+                 WHERE create_date = DATE '2024-03-08' AND create_hour = h.hour), 0) AS DOUBLE) AS today,
+  CAST(coalesce((SELECT sum(total_amount) FROM kept
+                 WHERE create_date = DATE '2024-03-07' AND create_hour = h.hour), 0) AS DOUBLE) AS yesterday
+FROM {_HOURS}"""
+
+REALTIME_TOTALS = _with(VALID_LAUNCHES, DAU_ROWS, USABLE_ORDERS, KEPT_ORDERS) + """
+SELECT 1 AS position, 'dau' AS id, CAST(count(*) AS DOUBLE) AS value FROM dau WHERE log_date = DATE '2024-03-08'
+UNION ALL
+SELECT 2, 'new_mid', CAST(count(*) AS DOUBLE)
+FROM (SELECT mid FROM valid GROUP BY mid HAVING min(log_date) = DATE '2024-03-08')
+UNION ALL
+SELECT 3, 'order_amount', CAST(sum(total_amount) AS DOUBLE) FROM kept WHERE create_date = DATE '2024-03-08'"""
+
+_DAILY = """
+days AS (SELECT log_date AS day FROM valid UNION SELECT create_date FROM kept),
+firsts AS (SELECT mid, min(log_date) AS fd FROM valid GROUP BY mid),
+daily AS (
+  SELECT d.day,
+    (SELECT count(*) FROM valid WHERE log_date = d.day) AS launches,
+    (SELECT count(*) FROM dau WHERE log_date = d.day) AS dau,
+    (SELECT count(*) FROM firsts WHERE fd = d.day) AS new_devices,
+    (SELECT count(*) FROM kept WHERE create_date = d.day) AS orders,
+    (SELECT sum(total_amount) FROM kept WHERE create_date = d.day) AS gmv
+  FROM days d
+)"""
+
+DAILY_KPIS = _with(VALID_LAUNCHES, DAU_ROWS, USABLE_ORDERS, KEPT_ORDERS, _DAILY) + "SELECT * FROM daily"
+
+DAY_OVER_DAY = _with(VALID_LAUNCHES, DAU_ROWS, USABLE_ORDERS, KEPT_ORDERS, _DAILY) + """,
+long AS (
+  SELECT day, 'dau' AS metric, CAST(dau AS DECIMAL(38,2)) AS v FROM daily
+  UNION ALL SELECT day, 'order_amount', CAST(coalesce(gmv, 0) AS DECIMAL(38,2)) FROM daily
+)
+SELECT a.day, a.metric, CAST(a.v AS DOUBLE) AS value, CAST(b.v AS DOUBLE) AS previous,
+  CASE WHEN b.v IS NULL OR b.v = 0 THEN NULL
+       ELSE CAST(round((a.v - b.v) * 100 / b.v, 2) AS DOUBLE) END AS change_pct
+FROM long a LEFT JOIN long b ON b.metric = a.metric AND b.day = a.day - INTERVAL 1 DAY"""
+
+PARSE_ORDERS = _with(USABLE_ORDERS) + """
+SELECT msg_offset, id, province_id, consignee, order_comment, consignee_tel, order_status, payment_way,
+       user_id, img_url, total_amount, expire_time, delivery_address, create_time, operate_time,
+       tracking_no, parent_order_id, out_trade_no, trade_body, create_date, create_hour
+FROM usable"""
+
+QUARANTINE_SUMMARY = """
+SELECT 'log_lines' AS source, 'not_json_object' AS reason, count(*) AS rows
+FROM log_lines WHERE try(json_type(body::JSON)) IS DISTINCT FROM 'OBJECT'
+HAVING count(*) > 0
+UNION ALL
+SELECT 'startup_logs', CASE WHEN mid IS NULL THEN 'missing_mid' ELSE 'missing_ts' END, count(*)
+FROM (SELECT DISTINCT msg_offset, mid, ts FROM startup_logs) WHERE mid IS NULL OR ts IS NULL
+GROUP BY CASE WHEN mid IS NULL THEN 'missing_mid' ELSE 'missing_ts' END
+UNION ALL
+SELECT 'order_info', reason, count(*) FROM (
+  SELECT CASE WHEN NOT coalesce(regexp_matches(create_time, """ + _ORDER_TIME + """), false) THEN 'bad_create_time'
+              WHEN total_amount IS NOT NULL AND NOT regexp_matches(trim(total_amount), """ + _DECIMAL + """)
+                THEN 'bad_amount' END AS reason
+  FROM order_info) WHERE reason IS NOT NULL GROUP BY reason"""
+
+SALE_DETAIL = SL + """
+SELECT order_detail_id, order_id, user_id, sku_id, user_gender, user_age, user_level,
+       order_price AS sku_price, sku_name, p_tm_id AS sku_tm_id, dt, sku_num,
+       CAST(order_price * sku_num AS DECIMAL(38,2)) AS order_amount, province_id
+FROM lines"""
+
+_MATCHED_LINES = SL + f""",
+matched AS (
+  SELECT * FROM lines
+  WHERE dt = DATE '2024-03-08'
+    AND len(list_intersect({_tokens("sku_name")}, {_tokens("'red phone'")})) > 0
+)"""
+
+SALE_DETAIL_SEARCH = _MATCHED_LINES + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY order_detail_id) AS position, order_detail_id, sku_name,
+         user_gender, user_age, sku_num, count(*) OVER () AS total
+  FROM matched
+) WHERE position BETWEEN 1 AND 20"""
+
+AGE_BAND_SHARE = _MATCHED_LINES + """,
+banded AS (
+  SELECT CASE WHEN user_age < 20 THEN '<20' WHEN user_age < 30 THEN '20-29' ELSE '>=30' END AS band
+  FROM matched WHERE user_age IS NOT NULL
+),
+bands AS (SELECT * FROM (VALUES ('<20'), ('20-29'), ('>=30')) t(band))
+SELECT b.band, (SELECT count(*) FROM banded x WHERE x.band = b.band) AS lines,
+  CASE WHEN (SELECT count(*) FROM banded) = 0 THEN NULL
+       ELSE (SELECT count(*) FROM banded x WHERE x.band = b.band) * 100.0 / (SELECT count(*) FROM banded) END
+    AS share_pct
+FROM bands b"""
+
+GENDER_SHARE = _MATCHED_LINES + """
+SELECT user_gender, count(*) AS lines,
+       count(*) * 100.0 / (SELECT count(*) FROM matched WHERE user_gender IS NOT NULL) AS share_pct
+FROM matched WHERE user_gender IS NOT NULL GROUP BY 1"""
+
+USER_SKU_DAILY = SL + """
+SELECT user_id, sku_id, dt, any_value(user_gender) AS user_gender, any_value(user_age) AS user_age,
+       any_value(user_level) AS user_level, any_value(p_spu_id) AS spu_id, any_value(p_sku_name) AS sku_name,
+       any_value(p_tm_id) AS sku_tm_id,
+       any_value(category1_id) AS sku_category1_id, any_value(category1_name) AS sku_category1_name,
+       any_value(category2_id) AS sku_category2_id, any_value(category2_name) AS sku_category2_name,
+       any_value(category3_id) AS sku_category3_id, any_value(category3_name) AS sku_category3_name,
+       sum(sku_num) AS sku_num, count(DISTINCT order_id) AS order_count,
+       CAST(sum(order_price * sku_num) AS DECIMAL(38,2)) AS order_amount
+FROM lines GROUP BY user_id, sku_id, dt"""
+
+SALES_BY_PROVINCE = SL + """
+SELECT p.province_id, p.name, coalesce(sum(l.sku_num), 0) AS units,
+       CAST(least(floor(coalesce(sum(l.sku_num), 0) / 100), 5) AS INTEGER) AS band
+FROM provinces p LEFT JOIN lines l ON l.province_id = p.province_id GROUP BY p.province_id, p.name"""
+
+GMV_BY_PROVINCE_DAY = OK + """
+SELECT k.create_date, k.province_id, any_value(p.name) AS name, count(*) AS orders,
+       CAST(sum(k.total_amount) AS DECIMAL(38,2)) AS gmv
+FROM kept k LEFT JOIN provinces p ON p.province_id = k.province_id GROUP BY 1, 2"""
+
+TOP_SKUS_BY_DAY = SL + """
+SELECT dt, rank, sku_id, sku_name, units FROM (
+  SELECT u.dt, u.sku_id, s.sku_name, u.units,
+         CAST(row_number() OVER (PARTITION BY u.dt ORDER BY u.units DESC, u.sku_id) AS INTEGER) AS rank
+  FROM (SELECT dt, sku_id, sum(sku_num) AS units FROM lines GROUP BY 1, 2) u
+  LEFT JOIN sku_info s ON s.sku_id = u.sku_id
+) WHERE rank <= 10"""
+
+CATEGORY_SALES_DAILY = SL + """
+SELECT dt, category1_id, sum(sku_num) AS units, CAST(sum(order_price * sku_num) AS DECIMAL(38,2)) AS amount,
+       count(*) AS lines
+FROM lines GROUP BY 1, 2"""
+
+_DOCS = f"""
+WITH d AS (SELECT *, {_tokens("favo2")} AS toks FROM student_docs),
+q AS (SELECT list_distinct({_tokens("'球'")}) AS qt),
+m AS (SELECT d.* FROM d, q WHERE class_id = '0621' AND len(list_intersect(toks, qt)) > 0)
+"""
+
+SEARCH_HIT_COUNT = _DOCS + "SELECT count(*) AS total FROM m"
+
+SEARCH_MIN_AGE = _DOCS + "SELECT CAST(min(age) AS DOUBLE) AS min_age FROM m"
+
+SEARCH_GENDER_TERMS = _DOCS + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, gender) AS INTEGER) AS rank, gender,
+         count(*) AS doc_count
+  FROM m WHERE gender IS NOT NULL GROUP BY gender
+) WHERE rank <= 10"""
+
+SEARCH_RANKED_PAGE = _DOCS + """,
+terms AS (SELECT DISTINCT unnest(qt) AS t FROM q),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avg_len FROM d),
+dfs AS (SELECT t, (SELECT count(*) FROM d WHERE list_contains(d.toks, terms.t)) AS df FROM terms),
+scored AS (
+  SELECT m.doc_id, m.class_id, m.name, m.favo2, m.age, m.gender,
+    sum(ln(1 + (stats.n - dfs.df + 0.5) / (dfs.df + 0.5))
+        * len(list_filter(m.toks, lambda x: x = dfs.t)) * 2.2
+        / (len(list_filter(m.toks, lambda x: x = dfs.t)) + 1.2 * (0.25 + 0.75 * len(m.toks) / stats.avg_len)))
+      AS score
+  FROM m, dfs, stats GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY score DESC, doc_id) AS rank, doc_id, score, class_id, name, favo2, age, gender
+  FROM scored
+) WHERE rank BETWEEN 1 AND 10"""
+
+UPSERT_DOCUMENTS = """
+SELECT doc_id, movie_name, write_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY write_seq DESC) AS rn
+  FROM movie_writes WHERE doc_id IS NOT NULL
+) WHERE rn = 1"""
+
+_EVENTS = f"""
+WITH ev AS (
+  SELECT DISTINCT msg_offset, type, mid, uid, os, appid, area, evid, pgid, npgid, itemid, ts,
+         {_DATE.format(ts="ts")} AS event_date, {_HOUR.format(ts="ts")} AS event_hour
+  FROM event_logs WHERE ts IS NOT NULL
+)
+"""
+
+EVENT_COUNTS_BY_TYPE = _EVENTS + """
+SELECT event_date, evid, count(*) AS events, count(DISTINCT mid) AS devices FROM ev GROUP BY 1, 2"""
+
+TOP_CLICKED_ITEMS = _EVENTS + """
+SELECT * FROM (
+  SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date ORDER BY count(*) DESC, itemid) AS INTEGER)
+           AS rank, itemid, count(*) AS clicks
+  FROM ev WHERE evid = 'clickItem' AND itemid IS NOT NULL GROUP BY event_date, itemid
+) WHERE rank <= 10"""
+
+PAGE_TRANSITIONS = _EVENTS + """
+SELECT pgid, npgid, count(*) AS moves FROM ev WHERE pgid IS NOT NULL AND npgid IS NOT NULL GROUP BY 1, 2"""
+
+QUERIES: dict[str, str] = {
+    "new_devices": NEW_DEVICES,
+    "device_first_seen": DEVICE_FIRST_SEEN,
+    "new_users": NEW_USERS,
+    "launch_count": LAUNCH_COUNT,
+    "cumulative_dau": CUMULATIVE_DAU,
+    "hourly_active": HOURLY_ACTIVE,
+    "daily_active_users": DAILY_ACTIVE_USERS,
+    "dau_by_dimension": DAU_BY_DIMENSION,
+    "dau_by_province": DAU_BY_PROVINCE,
+    "parse_startup_logs": PARSE_STARTUP_LOGS,
+    "first_arrival_dau": FIRST_ARRIVAL_DAU,
+    "exclude_seen_as_of": EXCLUDE_SEEN_AS_OF,
+    "exclude_seen_by_record_day": EXCLUDE_SEEN_BY_RECORD_DAY,
+    "dedup_stage_counts": DEDUP_STAGE_COUNTS,
+    "merge_seen_devices": MERGE_SEEN_DEVICES,
+    "late_launches": LATE_LAUNCHES,
+    "dau_total": DAU_TOTAL,
+    "dau_by_hour": DAU_BY_HOUR,
+    "gmv_total": GMV_TOTAL,
+    "gmv_by_hour": GMV_BY_HOUR,
+    "dau_hourly_comparison": DAU_HOURLY_COMPARISON,
+    "gmv_hourly_comparison": GMV_HOURLY_COMPARISON,
+    "realtime_totals": REALTIME_TOTALS,
+    "daily_kpis": DAILY_KPIS,
+    "day_over_day": DAY_OVER_DAY,
+    "parse_orders": PARSE_ORDERS,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "sale_detail": SALE_DETAIL,
+    "sale_detail_search": SALE_DETAIL_SEARCH,
+    "age_band_share": AGE_BAND_SHARE,
+    "gender_share": GENDER_SHARE,
+    "user_sku_daily": USER_SKU_DAILY,
+    "sales_by_province": SALES_BY_PROVINCE,
+    "gmv_by_province_day": GMV_BY_PROVINCE_DAY,
+    "top_skus_by_day": TOP_SKUS_BY_DAY,
+    "category_sales_daily": CATEGORY_SALES_DAILY,
+    "search_hit_count": SEARCH_HIT_COUNT,
+    "search_min_age": SEARCH_MIN_AGE,
+    "search_gender_terms": SEARCH_GENDER_TERMS,
+    "search_ranked_page": SEARCH_RANKED_PAGE,
+    "upsert_documents": UPSERT_DOCUMENTS,
+    "event_counts_by_type": EVENT_COUNTS_BY_TYPE,
+    "top_clicked_items": TOP_CLICKED_ITEMS,
+    "page_transitions": PAGE_TRANSITIONS,
+}
