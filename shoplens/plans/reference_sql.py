@@ -364,6 +364,67 @@ SELECT * FROM (
 PAGE_TRANSITIONS = _EVENTS + """
 SELECT pgid, npgid, count(*) AS moves FROM ev WHERE pgid IS NOT NULL AND npgid IS NOT NULL GROUP BY 1, 2"""
 
+DAU_TABLE = LD + "SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM dau"
+
+HOURLY_FIRST_LAUNCHES = LD + "SELECT log_date, log_hour, count(*) AS dau FROM dau GROUP BY 1, 2"
+
+ORDER_TABLE = OK + """
+SELECT id, province_id, consignee, order_comment, consignee_tel, order_status, payment_way, user_id, img_url,
+       total_amount, expire_time, delivery_address, create_time, operate_time, tracking_no, parent_order_id,
+       out_trade_no, trade_body, create_date, create_hour
+FROM kept"""
+
+HOURLY_ORDER_VALUE = OK + """
+SELECT create_date, create_hour, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS gmv
+FROM kept GROUP BY 1, 2"""
+
+_CAPTURED = """
+WITH images AS (
+  SELECT seq, generate_subscripts(rows, 1) - 1 AS row_index, unnest(rows).after AS after
+  FROM change_entries
+  WHERE entry_type = 'ROWDATA' AND db_name = 'shop' AND table_name = 'order_info' AND event_type = 'INSERT'
+),
+cols AS (
+  SELECT seq, row_index,
+""" + ",\n".join(
+    f"    list_filter(after, lambda c: c.name = '{c}')[-1].value AS {c}"
+    for c in [
+        "id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status", "payment_way",
+        "user_id", "img_url", "total_amount", "expire_time", "delivery_address", "create_time", "operate_time",
+        "tracking_no", "parent_order_id", "out_trade_no", "trade_body",
+    ]
+) + """
+  FROM images
+),
+usable AS (
+  SELECT * EXCLUDE (total_amount, consignee_tel),
+         CAST(trim(total_amount) AS DECIMAL(18,2)) AS total_amount,
+         CASE WHEN consignee_tel IS NULL THEN NULL ELSE substr(consignee_tel, 1, 4) || '********' END
+           AS consignee_tel,
+         CAST(substr(create_time, 1, 10) AS DATE) AS create_date,
+         substr(create_time, 12, 2) AS create_hour
+  FROM cols
+  WHERE regexp_matches(create_time, """ + _ORDER_TIME + """)
+    AND (total_amount IS NULL OR regexp_matches(trim(total_amount), """ + _DECIMAL + """))
+),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_index DESC) AS rn FROM usable
+  ) WHERE rn = 1
+)
+"""
+
+CAPTURED_ORDER_TABLE = _CAPTURED + """
+SELECT id, province_id, consignee, order_comment, consignee_tel, order_status, payment_way, user_id, img_url,
+       total_amount, expire_time, delivery_address, create_time, operate_time, tracking_no, parent_order_id,
+       out_trade_no, trade_body, create_date, create_hour
+FROM kept"""
+
+HOURLY_EVENT_COUNTS = _EVENTS + """
+SELECT event_date, event_hour, evid, count(*) AS events FROM ev GROUP BY 1, 2, 3"""
+
+RAW_LAUNCHES = "SELECT msg_offset, mid, uid, appid, area, os, ch, type, vs, ts FROM startup_logs"
+
 QUERIES: dict[str, str] = {
     "new_devices": NEW_DEVICES,
     "device_first_seen": DEVICE_FIRST_SEEN,
@@ -409,4 +470,14 @@ QUERIES: dict[str, str] = {
     "event_counts_by_type": EVENT_COUNTS_BY_TYPE,
     "top_clicked_items": TOP_CLICKED_ITEMS,
     "page_transitions": PAGE_TRANSITIONS,
+    "dau_stream": DAU_TABLE,
+    "dau_backfill": DAU_TABLE,
+    "upsert_dau": DAU_TABLE,
+    "stream_hourly_dau": HOURLY_FIRST_LAUNCHES,
+    "gmv_stream": ORDER_TABLE,
+    "stream_hourly_gmv": HOURLY_ORDER_VALUE,
+    "change_feed_to_orders": CAPTURED_ORDER_TABLE,
+    "stream_new_devices": NEW_DEVICES,
+    "stream_event_counts": HOURLY_EVENT_COUNTS,
+    "tap_messages": RAW_LAUNCHES,
 }

@@ -87,6 +87,8 @@ DAU_TABLE = StructType(
     ]
 )
 
+DAU_STORED = StructType([StructField("msg_offset", LongType())] + DAU_TABLE.fields)
+
 STORED_ORDER_COLUMNS = ORDER_COLUMNS + ["create_date", "create_hour"]
 
 AMOUNT = DecimalType(18, 2)

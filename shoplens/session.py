@@ -44,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself in the same run (staging output)."""
     fs, hpath = _fs_path(spark, path)

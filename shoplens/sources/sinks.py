@@ -47,6 +47,15 @@ def _values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def live_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows without the partition markers (rows whose keys are all null)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond | c)
+    return df.where(cond)
+
+
 def merge_into(
     spark: SparkSession,
     batch: DataFrame,
@@ -63,26 +72,77 @@ def merge_into(
     ``keep='first'`` keeps the row with the smallest ``order`` per key,
     ``'last'`` the largest. With ``keys_may_move`` a key whose partition value
     changed is removed from its old partition too (one extra semi join on the
-    keys). Columns in ``order`` are stored with the rows so that later merges
-    can compare.
+    keys); a partition left without rows keeps a marker row with null keys so
+    that the overwrite still replaces it (read through :func:`live_rows`).
+    Columns in ``order`` are stored with the rows so that later merges can
+    compare.
     """
     pick = first_per_key if keep == "first" else last_per_key
-    batch_best = pick(batch, list(keys), list(order))
-    touched = set(_values(batch_best, partition_col))
+    batch_best = pick(batch, list(keys), list(order)).persist()
+    try:
+        touched = set(_values(batch_best, partition_col))
+        if not touched:
+            return []
+        stored = read_stored(spark, path, schema)
+        if stored is not None:
+            stored = live_rows(stored.select(*batch_best.columns), keys)
+            if keys_may_move:
+                moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
+                touched |= set(_values(moved, partition_col))
+            old = stored.where(F.col(partition_col).isin(sorted(touched)))
+            merged = pick(old.unionByName(batch_best), list(keys), list(order))
+        else:
+            merged = batch_best
+        staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
+        if keys_may_move:
+            present = set(_values(staged, partition_col))
+            empty = sorted(touched - present)
+            if empty:
+                markers = spark.createDataFrame([(v,) for v in empty], staged.select(partition_col).schema)
+                fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema if f.name != partition_col]
+                staged = staged.unionByName(markers.select(*fill, partition_col).select(*staged.columns))
+        replace_partitions(staged, path, partition_col)
+        remove_own_path(spark, staging)
+        return sorted(touched)
+    finally:
+        batch_best.unpersist()
+
+
+def union_into(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> list:
+    """Adds ``rows`` to a set-valued table: touched partitions become the distinct union.
+
+    Adding the same rows again leaves the table unchanged.
+    """
+    touched = _values(rows, partition_col)
     if not touched:
         return []
-    stored = read_stored(spark, path, schema)
+    stored = read_stored(spark, path, rows.schema)
+    merged = rows
     if stored is not None:
-        if keys_may_move:
-            moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
-            touched |= set(_values(moved, partition_col))
-        old = stored.where(F.col(partition_col).isin(sorted(touched)))
-        merged = pick(old.unionByName(batch_best.select(*old.columns)), list(keys), list(order))
-    else:
-        merged = batch_best
+        merged = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns).unionByName(rows)
+    merged = merged.distinct()
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging) if schema is None else spark.read.schema(schema).parquet(staging)
-    replace_partitions(staged.select(*merged.columns), path, partition_col)
+    replace_partitions(spark.read.schema(rows.schema).parquet(staging).select(*rows.columns), path, partition_col)
     remove_own_path(spark, staging)
     return sorted(touched)
+
+
+def write_batch_scoped(
+    df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = (), fmt: str = "parquet"
+) -> None:
+    """Writes one micro-batch's output under ``batch_id=<n>`` partitions.
+
+    Replaying the batch overwrites exactly its own partitions, so the output
+    is written once however often the batch runs.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols, "batch_id")
+        .format(fmt)
+        .save(path)
+    )

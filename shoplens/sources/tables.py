@@ -37,6 +37,29 @@ def read_stream(
     return reader.parquet(path)
 
 
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming read of table ``name`` under ``folder``.
+
+    A table stored as a folder streams its files as they land; a table stored
+    as one file streams that file (the folder is watched with a name filter).
+    """
+    from shoplens.session import is_dir
+
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        return read_stream(spark, path, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
     """Messages of a Kafka topic as ``value STRING`` (needs the Kafka connector).
 

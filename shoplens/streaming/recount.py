@@ -1,0 +1,36 @@
+"""Rebuilding the summary partitions a micro-batch touched.
+
+A summary partition is recomputed from its detail table (partition pruning
+reads only the touched days) and swapped in with dynamic overwrite. A touched
+day whose detail rows all moved away gets a marker row with a null measure so
+the overwrite still replaces it; readers drop such rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.sources.sinks import replace_partitions
+
+
+def replace_touched(
+    spark: SparkSession,
+    summary: DataFrame,
+    path: str,
+    partition_col: str,
+    touched: Sequence,
+) -> None:
+    """Writes ``summary`` rows of the touched partitions, marking empty ones."""
+    if not touched:
+        return
+    rows = summary.where(F.col(partition_col).isin(list(touched)))
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    empty = [v for v in touched if v not in present]
+    if empty:
+        markers = spark.createDataFrame([(v,) for v in empty], summary.select(partition_col).schema)
+        fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in summary.schema if f.name != partition_col]
+        rows = rows.unionByName(markers.select(*fill, partition_col).select(*summary.columns))
+    replace_partitions(rows, path, partition_col)
