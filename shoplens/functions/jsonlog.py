@@ -1,8 +1,10 @@
-"""JSON log bodies: object test, field access, intake stamp and topic routing.
+"""JSON log bodies: object test, typed fields, intake stamp and topic routing.
 
-Bodies are parsed into ``VARIANT`` values, which keep numbers, nested objects
-and Unicode exactly as sent. Only JSON objects are accepted; empty bodies,
-malformed text, arrays and bare scalars are not.
+A body is parsed once into ``map<string, variant>``: that map is null unless
+the body is a JSON object (empty bodies, malformed text, arrays and bare
+scalars give null), and its ``VARIANT`` values keep numbers, nested objects
+and Unicode exactly as sent. Typed records use ``from_json`` with an explicit
+schema; a field whose JSON value does not fit its type becomes null on its own.
 """
 
 from __future__ import annotations
@@ -10,51 +12,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGRAL_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+FIELDS_TYPE = "map<string,variant>"
 
 
-def parse_object(body: Column) -> Column:
-    """The body as a ``VARIANT`` when it is a JSON object, else null."""
-    v = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def object_fields(body: Column) -> Column:
+    """Top-level fields of a JSON object body; null when the body is not an object."""
+    return F.from_json(body, FIELDS_TYPE)
 
 
-def _field(v: str, name: str) -> Column:
-    return F.try_variant_get(F.col(v), f"$['{name}']", "variant")
+def is_object(body: Column) -> Column:
+    """True when the body is a JSON object (cheap form: values kept as text)."""
+    return F.from_json(body, "map<string,string>").isNotNull()
 
 
-def text_field(v: str, name: str) -> Column:
-    """A top-level field as text (numbers and objects as their JSON text); null if absent."""
-    return F.try_variant_get(_field(v, name), "$", "string")
+def typed_record(body: Column, ddl: str) -> Column:
+    """The body bound to a struct schema given as DDL; unfit values become null."""
+    return F.from_json(body, ddl)
 
 
-def int_field(v: str, name: str) -> Column:
-    """A top-level field as INT when it is an integral JSON number that fits, else null."""
-    field = _field(v, name)
-    return F.when(F.schema_of_variant(field).isin(*INTEGRAL_KINDS), F.try_variant_get(field, "$", "int"))
-
-
-def stamp(body: Column, received_ms: Column) -> Column:
+def stamp(fields: Column, received_ms: Column) -> Column:
     """JSON text of the object with ``ts`` set to the receive time.
 
     Any client ``ts`` is replaced; every other field is kept as sent. The
     object is re-serialised without ``ts`` and the stamp is appended as the
     last member.
     """
-    kept = F.map_filter(F.from_json(body, "map<string,variant>"), lambda k, _: k != F.lit("ts"))
+    kept = F.map_filter(fields, lambda k, _: k != F.lit("ts"))
     inner = F.to_json(kept)
     members = F.substr(inner, F.lit(2), F.length(inner) - 2)
     sep = F.when(F.length(members) > 0, F.lit(",")).otherwise(F.lit(""))
     return F.concat(F.lit("{"), members, sep, F.lit('"ts":'), received_ms.cast("string"), F.lit("}"))
 
 
-def is_startup(v: Column) -> Column:
+def is_startup(fields: Column) -> Column:
     """True when field ``type`` is exactly the JSON string 'startup'."""
-    t = F.try_variant_get(v, "$['type']", "variant")
-    exact = (F.schema_of_variant(t) == "STRING") & (F.try_variant_get(t, "$", "string") == "startup")
-    return F.coalesce(exact, F.lit(False))
+    t = F.try_element_at(fields, F.lit("type"))
+    return F.coalesce(F.to_json(t) == F.lit('"startup"'), F.lit(False))
 
 
-def route(v: Column) -> Column:
+def route(fields: Column) -> Column:
     """'startup' for launch logs, 'event' for everything else (missing type included)."""
-    return F.when(is_startup(v), F.lit("startup")).otherwise(F.lit("event"))
+    return F.when(is_startup(fields), F.lit("startup")).otherwise(F.lit("event"))

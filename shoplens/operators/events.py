@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.jsonlog import int_field, is_startup, parse_object, text_field
+from shoplens.functions.jsonlog import is_object, typed_record
 from shoplens.functions.timecols import ms_to_date, ms_to_hour
 
 EVENT_TEXT_FIELDS = ["type", "mid", "uid", "os", "appid", "area", "evid"]
 EVENT_INT_FIELDS = ["pgid", "npgid", "itemid"]
+EVENT_RECORD_DDL = ", ".join([f"{f} string" for f in EVENT_TEXT_FIELDS] + [f"{f} int" for f in EVENT_INT_FIELDS])
 
 
 def valid_events(event_logs: DataFrame, columns: list[str] | None = None, tz: str = "UTC") -> DataFrame:
@@ -35,13 +36,12 @@ def events_from_log_lines(log_lines: DataFrame) -> DataFrame:
     Text fields keep the JSON value as text; page and item ids are integers or
     null. ``ts`` is the intake stamp (``received_ms``) whatever the body says.
     """
-    parsed = log_lines.select("line_id", "received_ms", parse_object(F.col("body")).alias("v"))
-    objects = parsed.where(F.col("v").isNotNull())
-    events = objects.where(~is_startup(F.col("v")))
+    rec = typed_record(F.col("body"), EVENT_RECORD_DDL)
+    objects = log_lines.where(is_object(F.col("body"))).select("line_id", "received_ms", rec.alias("r"))
+    events = objects.where(F.coalesce(F.col("r.type") != F.lit("startup"), F.lit(True)))
     return events.select(
         "line_id",
-        *[text_field("v", f).alias(f) for f in EVENT_TEXT_FIELDS],
-        *[int_field("v", f).alias(f) for f in EVENT_INT_FIELDS],
+        *[F.col(f"r.{f}").alias(f) for f in EVENT_TEXT_FIELDS + EVENT_INT_FIELDS],
         F.col("received_ms").alias("ts"),
         ms_to_date(F.col("received_ms")).alias("event_date"),
     )
