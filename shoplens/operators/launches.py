@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.timecols import ms_to_date, ms_to_hour
+from shoplens.functions.timecols import MS_PER_DAY, ms_to_date, ms_to_hour
 from shoplens.operators.ranking import first_per_key
 from shoplens.schemas import DAU_COLUMNS, LAUNCH_FIELDS
 
@@ -33,16 +33,40 @@ def is_valid_launch() -> Column:
     return F.col("mid").isNotNull() & F.col("ts").isNotNull()
 
 
-def valid_launches(startup_logs: DataFrame, tz: str = "UTC", dedupe: bool = True) -> DataFrame:
+def days_filter(days: list[str], tz: str = "UTC") -> Column:
+    """A ``ts`` range covering the given days, for Parquet min/max pruning.
+
+    Only a pre-filter: callers still compare ``log_date``. For zones other
+    than UTC the range is widened by a day on each side.
+    """
+    import datetime
+
+    parsed = sorted(datetime.date.fromisoformat(d) for d in days)
+    margin = 0 if tz.upper() in ("UTC", "Z", "GMT", "+00:00") else 1
+    epoch = datetime.date(1970, 1, 1)
+    lo = ((parsed[0] - epoch).days - margin) * MS_PER_DAY
+    hi = ((parsed[-1] - epoch).days + 1 + margin) * MS_PER_DAY
+    return (F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))
+
+
+def valid_launches(
+    startup_logs: DataFrame, tz: str = "UTC", dedupe: bool = True, days: list[str] | None = None
+) -> DataFrame:
     """Launches with a device and a time, with log date and hour.
 
     ``dedupe`` removes redelivered copies (one shuffle on ``msg_offset``); turn
-    it off when the consumer is insensitive to copies.
+    it off when the consumer is insensitive to copies. ``days`` restricts the
+    scan to launches of those days, with a ``ts`` range pushed to the scan.
     """
     df = startup_logs.select(*LAUNCH_COLUMNS).where(is_valid_launch())
+    if days:
+        df = df.where(days_filter(days, tz))
     if dedupe:
         df = df.dropDuplicates(["msg_offset"])
-    return with_log_time(df, tz)
+    df = with_log_time(df, tz)
+    if days:
+        df = df.where(F.col("log_date").isin(*[F.lit(d).cast("date") for d in days]))
+    return df
 
 
 def launch_rejects(startup_logs: DataFrame) -> DataFrame:
@@ -59,23 +83,31 @@ def launch_rejects(startup_logs: DataFrame) -> DataFrame:
     )
 
 
-def first_launches(launches: DataFrame, keep_offset: bool = False) -> DataFrame:
+def first_launches(
+    launches: DataFrame, keep_offset: bool = False, columns: list[str] | None = None
+) -> DataFrame:
     """Each device's first launch of each day: lowest ``ts``, then lowest offset.
 
     Input may hold redelivered copies; they cannot change the choice.
+    ``columns`` limits the carried fields to what the caller needs.
     """
+    payload = [c for c in (columns if columns is not None else DAU_COLUMNS) if c not in ("mid", "log_date", "ts")]
     picked = first_per_key(
-        launches.select(*LAUNCH_COLUMNS, "log_date", "log_hour"),
+        launches.select("mid", "log_date", "ts", "msg_offset", *payload),
         ["mid", "log_date"],
         ["ts", "msg_offset"],
     )
+    if columns is not None:
+        return picked.select("mid", "log_date", *[c for c in columns if c not in ("mid", "log_date")])
     cols = (["msg_offset"] if keep_offset else []) + DAU_COLUMNS
     return picked.select(*cols)
 
 
-def dau_rows(startup_logs: DataFrame, tz: str = "UTC") -> DataFrame:
-    """The daily-active-device rows of a launch table."""
-    return first_launches(valid_launches(startup_logs, tz, dedupe=False))
+def dau_rows(
+    startup_logs: DataFrame, tz: str = "UTC", columns: list[str] | None = None, days: list[str] | None = None
+) -> DataFrame:
+    """The daily-active-device rows of a launch table (optionally only some days/fields)."""
+    return first_launches(valid_launches(startup_logs, tz, dedupe=False, days=days), columns=columns)
 
 
 def first_arrivals(launches: DataFrame) -> DataFrame:

@@ -65,13 +65,18 @@ def order_rejects(order_messages: DataFrame) -> DataFrame:
     return order_reject_reason(order_messages).where(F.col("reason").isNotNull())
 
 
-def kept_orders(order_messages: DataFrame) -> DataFrame:
+def kept_orders(order_messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order id: the usable message with the highest ``msg_offset``.
 
     An id re-sent with another status replaces the earlier message; the amount
-    at insert time is what order value counts.
+    at insert time is what order value counts. ``columns`` names the fields the
+    caller needs: only they travel through the shuffle (Catalyst cannot prune
+    fields inside the aggregated row, so the choice is made here).
     """
-    return last_per_key(parse_orders(order_messages), ["id"], ["msg_offset"])
+    parsed = parse_orders(order_messages)
+    if columns is not None:
+        parsed = parsed.select("msg_offset", "id", *[c for c in columns if c not in ("msg_offset", "id")])
+    return last_per_key(parsed, ["id"], ["msg_offset"])
 
 
 def stored_orders(order_messages: DataFrame) -> DataFrame:

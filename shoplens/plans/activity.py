@@ -70,7 +70,7 @@ def hourly_active(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_dau(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Running count of day ``d``'s active devices through each of the 24 hours."""
-    dau = dau_rows(spark, folder).where(F.col("log_date") == F.lit(d).cast("date"))
+    dau = L.dau_rows(_launch_table(spark, folder), columns=["log_date", "log_hour"], days=[d])
     hourly = dau.groupBy(F.col("log_hour").alias("hour")).agg(F.count("*").alias("n"))
     return cumulative_by_hour(hourly, "n", "dau_so_far")
 
@@ -88,7 +88,7 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def dau_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active devices by area, system, channel and version of the first launch."""
     return (
-        dau_rows(spark, folder)
+        L.dau_rows(_launch_table(spark, folder), columns=["log_date", "area", "os", "ch", "vs"])
         .groupBy("log_date", "area", "os", "ch", "vs")
         .agg(F.count("*").alias("dau"))
     )
@@ -99,7 +99,11 @@ def dau_by_province(spark: SparkSession, folder: str) -> DataFrame:
     provinces = F.broadcast(
         read_table(spark, folder, "provinces").select(F.col("area_code").alias("area"), "province_id", "name")
     )
-    per_area = dau_rows(spark, folder).groupBy("log_date", "area").agg(F.count("*").alias("dau"))
+    per_area = (
+        L.dau_rows(_launch_table(spark, folder), columns=["log_date", "area"])
+        .groupBy("log_date", "area")
+        .agg(F.count("*").alias("dau"))
+    )
     return (
         per_area.join(provinces, "area", "left")
         .groupBy("log_date", "province_id", "name")

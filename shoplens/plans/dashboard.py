@@ -6,6 +6,8 @@ amount at insert time of each kept order, whatever its later status.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +20,37 @@ DEFAULT_DAY = "2024-03-08"
 METRICS = ("dau", "new_mid", "order_amount")
 
 
-def _dau(spark: SparkSession, folder: str) -> DataFrame:
-    return L.dau_rows(read_table(spark, folder, "startup_logs"))
+HOUR_COLUMNS = ["log_date", "log_hour"]
+ORDER_COLUMNS = ["total_amount", "create_date", "create_hour"]
+
+
+def _prev(d: str) -> str:
+    return (datetime.date.fromisoformat(d) - datetime.timedelta(days=1)).isoformat()
+
+
+def _dau(spark: SparkSession, folder: str, columns: list[str] | None = None, days: list[str] | None = None) -> DataFrame:
+    return L.dau_rows(read_table(spark, folder, "startup_logs"), columns=columns, days=days)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return O.kept_orders(read_table(spark, folder, "order_info"))
+    return O.kept_orders(read_table(spark, folder, "order_info"), ORDER_COLUMNS)
 
 
 def _new_device_firsts(spark: SparkSession, folder: str) -> DataFrame:
     """First launch of each device on its first-ever day (for new-device series)."""
-    dau = _dau(spark, folder)
+    dau = _dau(spark, folder, ["mid"] + HOUR_COLUMNS)
     firsts = L.first_days(dau.select("mid", "log_date"))
     return dau.join(firsts, "mid").where(F.col("log_date") == F.col("first_date")).drop("first_date")
 
 
 def dau_total(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices of day ``d`` (0 when none)."""
-    return R.count_on_day(_dau(spark, folder).select("log_date"), "log_date", d, "dau")
+    return R.count_on_day(_dau(spark, folder, ["log_date"], [d]), "log_date", d, "dau")
 
 
 def dau_by_hour(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Daily active devices of day ``d`` by hour of first launch; empty hours absent."""
-    return R.by_hour(_dau(spark, folder), "log_date", "log_hour", F.count("*"), d, "dau")
+    return R.by_hour(_dau(spark, folder, HOUR_COLUMNS, [d]), "log_date", "log_hour", F.count("*"), d, "dau")
 
 
 def gmv_total(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
@@ -57,7 +67,7 @@ def gmv_by_hour(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataF
 
 def _pair(spark: SparkSession, folder: str, metric: str, d: str) -> DataFrame:
     if metric == "dau":
-        return R.hourly_pair(_dau(spark, folder), "log_date", "log_hour", F.lit(1), d)
+        return R.hourly_pair(_dau(spark, folder, HOUR_COLUMNS, [_prev(d), d]), "log_date", "log_hour", F.lit(1), d)
     if metric == "order_amount":
         return R.hourly_pair(_orders(spark, folder), "create_date", "create_hour", F.col("total_amount"), d)
     if metric == "new_mid":
@@ -87,11 +97,12 @@ def realtime_hours_response(
 
 def realtime_totals(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
     """Three cards for day ``d``: active devices, new devices, order value."""
-    dau = _dau(spark, folder)
-    dau_card = R.count_on_day(dau.select("log_date"), "log_date", d, "value").select(
+    dau = _dau(spark, folder, ["log_date"], [d])
+    dau_card = R.count_on_day(dau, "log_date", d, "value").select(
         F.lit(1).alias("position"), F.lit("dau").alias("id"), F.col("value").cast("double").alias("value")
     )
-    firsts = L.first_days(dau.select("mid", "log_date"))
+    history = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    firsts = L.first_days(history.select("mid", "log_date"))
     new_card = R.count_on_day(firsts, "first_date", d, "value").select(
         F.lit(2).alias("position"), F.lit("new_mid").alias("id"), F.col("value").cast("double").alias("value")
     )
@@ -122,7 +133,7 @@ def _daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
         F.col("log_date").alias("day"), z.alias("launches"), z.alias("dau"), "new_devices", z.alias("orders"), nul.alias("gmv")
     )
     order_counts = (
-        _orders(spark, folder)
+        O.kept_orders(read_table(spark, folder, "order_info"), ["total_amount", "create_date"])
         .groupBy(F.col("create_date").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv"))
         .select("day", z.alias("launches"), z.alias("dau"), z.alias("new_devices"), "orders", "gmv")

@@ -18,14 +18,14 @@ PROVINCE_BANDS = 6
 UNITS_PER_BAND = 100
 
 
-def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    return O.kept_orders(read_table(spark, folder, "order_info"))
+def _kept(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return O.kept_orders(read_table(spark, folder, "order_info"), columns)
 
 
 def _lines(spark: SparkSession, folder: str, users: bool = False, skus: bool = False) -> DataFrame:
     return S.sale_lines(
         read_table(spark, folder, "order_detail"),
-        _kept(spark, folder),
+        _kept(spark, folder, ["user_id", "province_id", "create_date"]),
         read_table(spark, folder, "user_info") if users else None,
         read_table(spark, folder, "sku_info") if skus else None,
     )
@@ -172,7 +172,7 @@ def sales_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 def gmv_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
     """Order count and value per province and creation day."""
-    per = _kept(spark, folder).groupBy("create_date", "province_id").agg(
+    per = _kept(spark, folder, ["province_id", "total_amount", "create_date"]).groupBy("create_date", "province_id").agg(
         F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv")
     )
     provinces = F.broadcast(read_table(spark, folder, "provinces").select("province_id", "name"))
