@@ -83,14 +83,24 @@ def launch_rejects(startup_logs: DataFrame) -> DataFrame:
     )
 
 
+TIME_COLUMNS = {"mid", "log_date", "ts", "log_hour"}
+
+
 def first_launches(
-    launches: DataFrame, keep_offset: bool = False, columns: list[str] | None = None
+    launches: DataFrame, keep_offset: bool = False, columns: list[str] | None = None, tz: str = "UTC"
 ) -> DataFrame:
     """Each device's first launch of each day: lowest ``ts``, then lowest offset.
 
     Input may hold redelivered copies; they cannot change the choice.
-    ``columns`` limits the carried fields to what the caller needs.
+    ``columns`` limits the carried fields to what the caller needs. When only
+    time fields are needed, the first launch is ``min(ts)`` per device and day
+    (a hash aggregate on one long) and its hour is derived from that time.
     """
+    if columns is not None and set(columns) <= TIME_COLUMNS:
+        firsts = launches.groupBy("mid", "log_date").agg(F.min("ts").alias("ts"))
+        if "log_hour" in columns:
+            firsts = firsts.withColumn("log_hour", ms_to_hour(F.col("ts"), tz))
+        return firsts.select(*columns)
     payload = [c for c in (columns if columns is not None else DAU_COLUMNS) if c not in ("mid", "log_date", "ts")]
     picked = first_per_key(
         launches.select("mid", "log_date", "ts", "msg_offset", *payload),
@@ -107,7 +117,7 @@ def dau_rows(
     startup_logs: DataFrame, tz: str = "UTC", columns: list[str] | None = None, days: list[str] | None = None
 ) -> DataFrame:
     """The daily-active-device rows of a launch table (optionally only some days/fields)."""
-    return first_launches(valid_launches(startup_logs, tz, dedupe=False, days=days), columns=columns)
+    return first_launches(valid_launches(startup_logs, tz, dedupe=False, days=days), columns=columns, tz=tz)
 
 
 def first_arrivals(launches: DataFrame) -> DataFrame:

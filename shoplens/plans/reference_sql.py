@@ -480,4 +480,6 @@ QUERIES: dict[str, str] = {
     "stream_new_devices": NEW_DEVICES,
     "stream_event_counts": HOURLY_EVENT_COUNTS,
     "tap_messages": RAW_LAUNCHES,
+    "dau_rows": DAU_TABLE,
+    "change_feed_orders": CAPTURED_ORDER_TABLE,
 }

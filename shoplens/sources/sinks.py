@@ -84,15 +84,15 @@ def merge_into(
         if not touched:
             return []
         stored = read_stored(spark, path, schema)
-        if stored is not None:
-            stored = live_rows(stored.select(*batch_best.columns), keys)
-            if keys_may_move:
-                moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
-                touched |= set(_values(moved, partition_col))
-            old = stored.where(F.col(partition_col).isin(sorted(touched)))
-            merged = pick(old.unionByName(batch_best), list(keys), list(order))
-        else:
-            merged = batch_best
+        if stored is None:
+            replace_partitions(batch_best, path, partition_col)
+            return sorted(touched)
+        stored = live_rows(stored.select(*batch_best.columns), keys)
+        if keys_may_move:
+            moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
+            touched |= set(_values(moved, partition_col))
+        old = stored.where(F.col(partition_col).isin(sorted(touched)))
+        merged = pick(old.unionByName(batch_best), list(keys), list(order))
         staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
@@ -119,10 +119,11 @@ def union_into(spark: SparkSession, rows: DataFrame, path: str, partition_col: s
     if not touched:
         return []
     stored = read_stored(spark, path, rows.schema)
-    merged = rows
-    if stored is not None:
-        merged = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns).unionByName(rows)
-    merged = merged.distinct()
+    if stored is None:
+        replace_partitions(rows.distinct(), path, partition_col)
+        return sorted(touched)
+    old = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns)
+    merged = old.unionByName(rows).distinct()
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     replace_partitions(spark.read.schema(rows.schema).parquet(staging).select(*rows.columns), path, partition_col)
