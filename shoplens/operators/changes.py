@@ -18,13 +18,34 @@ def table_matches(db_col: Column, table_col: Column, pattern: str) -> Column:
     return F.concat_ws(".", db_col, table_col).rlike(f"^(?:{pattern})$")
 
 
+def decode_entries(messages: DataFrame, column: str = "value") -> DataFrame:
+    """Change entries from JSON text; ``decoded`` is false for text that does not parse.
+
+    Undecodable messages are kept (with null fields) so the caller can count
+    and skip them instead of failing the batch.
+    """
+    from shoplens.schemas import CHANGE_ENTRIES
+
+    parsed = messages.select(F.from_json(F.col(column), CHANGE_ENTRIES).alias("e"))
+    decoded = F.col("e").isNotNull() & F.col("e.entry_type").isNotNull()
+    return parsed.select("e.*", decoded.alias("decoded"))
+
+
 def order_inserts(
-    entries: DataFrame, db: str = "shop", table: str = "order_info", event: str = "INSERT"
+    entries: DataFrame,
+    db: str = "shop",
+    table: str = "order_info",
+    event: str = "INSERT",
+    subscription: str | None = None,
 ) -> DataFrame:
     """One row per after-image of an inserted row: ``seq``, ``row_index``, ``after``.
 
-    Filters run before the explode, so markers and other tables never expand.
+    ``subscription`` is an optional regular expression on ``db.table`` applied
+    first, as a change-feed subscription would. Filters run before the explode,
+    so markers and other tables never expand.
     """
+    if subscription is not None:
+        entries = entries.where(table_matches(F.col("db_name"), F.col("table_name"), subscription))
     return (
         entries.where(
             (F.col("entry_type") == "ROWDATA")

@@ -147,3 +147,19 @@ def write_batch_scoped(
         .format(fmt)
         .save(path)
     )
+
+
+def sink_projection(df: DataFrame, columns: Sequence[str], upper: bool = True) -> DataFrame:
+    """Selects ``columns`` in order, renamed for a store with upper-case column names."""
+    return df.select(*[F.col(c).alias(c.upper() if upper else c) for c in columns])
+
+
+def publish_kafka(df: DataFrame, servers: str, topic: str, value_col: str = "value") -> None:
+    """Writes each row's ``value_col`` as an unkeyed message (needs the Kafka connector)."""
+    (
+        df.select(F.col(value_col).cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -158,3 +158,26 @@ def test_event_counts_ignore_redelivered_copies_across_batches(spark, scratch):
     again = sorted((r.event_date.isoformat(), r.event_hour, r.evid or "", r.events)
                    for r in events.read_event_counts(spark, store).collect())
     assert again == got
+
+
+def test_stateful_dau_keeps_first_launch_and_drops_only_rows_past_the_watermark(spark, scratch):
+    from shoplens.streaming import stateful
+
+    folder = os.path.join(scratch, "in")
+    table = os.path.join(folder, "startup_logs.parquet")
+    store = dau.DauStore(os.path.join(scratch, "dau"))
+    late = [launch(9, "m5", DAY - 40 * H)]  # more than a day behind the stream's progress
+    for n, rows in enumerate(BATCHES + [late]):
+        land(spark, rows, STARTUP_LOGS, table, n)
+        source = spark.readStream.schema(STARTUP_LOGS).parquet(table)
+        q = stateful.start_stateful_dau(spark, source, store, watermark="1 hour", trigger="available")
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in dau.read_dau(spark, store).collect())
+    everything = landed_table(spark, folder, "startup_logs", STARTUP_LOGS)
+    want = sorted(tuple(r) for r in L.dau_rows(everything).collect())
+    missing = set(want) - set(got)
+    assert set(got) <= set(want)
+    assert {r[0] for r in missing} <= {"m3", "m2", "m5"}  # only rows behind the watermark
+    assert ("m1", DAY + 2 * H) in {(r[0], r[8]) for r in got}
+    dau.backfill_dau(spark, everything, store)
+    assert sorted(tuple(r) for r in dau.read_dau(spark, store).collect()) == want
