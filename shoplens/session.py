@@ -15,15 +15,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, from ``spark.checkpoint.dir``."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared work folder.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    under ``spark.sql.warehouse.dir`` (shared storage on a cluster), which is
+    then registered as the session's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or stream "
-            "checkpoints need a shared folder visible to every executor"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
