@@ -62,10 +62,16 @@ def upsert_dau(spark: SparkSession, folder: str, cut: int | None = None) -> Data
     return dau_stream_job.read_dau(spark, store)
 
 
+def _midpoint(df: DataFrame, column: str) -> int:
+    """Middle of a column's value range (one aggregate); splits a table into two loads."""
+    lo, hi = df.agg(F.min(column), F.max(column)).first()
+    return 0 if lo is None else (lo + hi) // 2
+
+
 def merge_seen_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-day seen set written by merging launches in offset halves (idempotent)."""
+    """The per-day seen set written by merging launches in two loads (idempotent)."""
     valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
-    cut = lower_median(valid.select("msg_offset").distinct(), "msg_offset")
+    cut = _midpoint(valid, "msg_offset")
     path = f"{run_dir(spark, 'seen')}/seen_devices"
     for part in (valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut)):
         union_into(spark, L.seen_devices(part), path, "log_date")
@@ -73,9 +79,9 @@ def merge_seen_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Device history built from the first half of launches, then merged with the rest."""
+    """Device history built from earlier launches, then merged with the later ones."""
     valid = L.valid_launches(read_table(spark, folder, "startup_logs"))
-    cut = lower_median(valid, "msg_offset")
+    cut = _midpoint(valid, "msg_offset")
     path = f"{run_dir(spark, 'first-seen')}/device_history"
     L.device_history(valid.where(F.col("msg_offset") <= cut)).write.parquet(path)
     stored = spark.read.parquet(path)
