@@ -2,8 +2,9 @@
 
 Sale lines are order lines whose order is a kept order (usable, latest message
 per id). Buyer and product attributes are optional (left joins). The product
-table is a fixed catalogue of a few thousand rows and is broadcast; buyers grow
-with the business, so that join is left to the planner and AQE.
+table is a fixed catalogue of a few thousand rows and is broadcast behind a
+row-count check; buyers grow with the business, so that join is left to the
+planner and AQE (which splits a hot buyer's partition).
 """
 
 from __future__ import annotations
@@ -12,14 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import shares_token
+from shoplens.operators.joins import broadcast_if_small
 
-# Upper bound of product rows we accept to broadcast; above it the plan shuffles.
-PRODUCT_BROADCAST_ROWS = 200_000
-
-
-def products(sku_info: DataFrame, broadcast: bool = True) -> DataFrame:
-    """Product attributes, marked for broadcast (the catalogue has a fixed size)."""
-    return F.broadcast(sku_info) if broadcast else sku_info
+def products(sku_info: DataFrame) -> DataFrame:
+    """Product attributes, broadcast when the catalogue is within the size bound."""
+    return broadcast_if_small(sku_info)
 
 
 def sale_lines(

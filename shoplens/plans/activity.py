@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import launches as L
+from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import first_per_key
 from shoplens.operators.reports import HOURS, cumulative_by_hour
 from shoplens.operators.selection import lower_median
@@ -96,7 +97,7 @@ def dau_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def dau_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active devices per province, matching the first launch's area code exactly."""
-    provinces = F.broadcast(
+    provinces = broadcast_if_small(
         read_table(spark, folder, "provinces").select(F.col("area_code").alias("area"), "province_id", "name")
     )
     per_area = (
@@ -222,12 +223,21 @@ def late_launches(spark: SparkSession, folder: str, lateness_ms: int = 3_600_000
     maximum is prefix-scanned over the (small) block table, and inside a block
     a window ordered by offset finishes the scan.
     """
-    valid = _launch_table(spark, folder).select("msg_offset", "mid", "ts").where(L.is_valid_launch())
+    valid = (
+        _launch_table(spark, folder)
+        .select("msg_offset", "mid", "ts")
+        .where(L.is_valid_launch())
+        .dropDuplicates(["msg_offset"])
+    )
     return running_high_mark(valid, lateness_ms)
 
 
 def running_high_mark(valid: DataFrame, lateness_ms: int, blocks: int = 4096) -> DataFrame:
-    """Rows whose ``ts`` is over ``lateness_ms`` below the max ``ts`` of lower offsets."""
+    """Rows whose ``ts`` is over ``lateness_ms`` below the max ``ts`` of lower offsets.
+
+    ``valid`` should hold distinct offsets (copies collapsed map-side first), so
+    each block holds at most its offset width of rows.
+    """
     bounds = valid.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     lo, hi = bounds[0], bounds[1]
     if lo is None:

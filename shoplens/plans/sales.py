@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import orders as O
 from shoplens.operators import sales as S
+from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import top_n_per_group
 from shoplens.sources.tables import read_table
 
@@ -164,7 +165,7 @@ def sales_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per province over all days (all provinces listed), with a colour band."""
     units = _lines(spark, folder).groupBy("province_id").agg(F.sum("sku_num").alias("units"))
     provinces = read_table(spark, folder, "provinces").select("province_id", "name")
-    joined = F.broadcast(provinces).join(units, "province_id", "left")
+    joined = broadcast_if_small(provinces).join(units, "province_id", "left")
     u = F.coalesce(F.col("units"), F.lit(0)).cast("long")
     band = F.least(F.floor(u / F.lit(UNITS_PER_BAND)), F.lit(PROVINCE_BANDS - 1)).cast("int")
     return joined.select("province_id", "name", u.alias("units"), band.alias("band"))
@@ -175,7 +176,7 @@ def gmv_by_province_day(spark: SparkSession, folder: str) -> DataFrame:
     per = _kept(spark, folder, ["province_id", "total_amount", "create_date"]).groupBy("create_date", "province_id").agg(
         F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv")
     )
-    provinces = F.broadcast(read_table(spark, folder, "provinces").select("province_id", "name"))
+    provinces = broadcast_if_small(read_table(spark, folder, "provinces").select("province_id", "name"))
     return per.join(provinces, "province_id", "left").select("create_date", "province_id", "name", "orders", "gmv")
 
 
