@@ -117,7 +117,7 @@ def change_feed_to_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Order messages the capture job published to the order topic."""
-    store = orders.run_change_feed(spark, folder, orders.OrderStore(run_dir(spark, "capture")))
+    store = orders.run_capture(spark, folder, orders.OrderStore(run_dir(spark, "capture")))
     return spark.read.parquet(store.topic).select("seq", "row_index", "order_id", "value")
 
 

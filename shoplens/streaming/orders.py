@@ -99,6 +99,25 @@ def undecodable_entries(entries: DataFrame) -> DataFrame:
     ).select("seq", "exec_ms", "db_name", "table_name", "event_type")
 
 
+def process_capture(spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore) -> None:
+    """One micro-batch of change entries: count undecodable ones, publish inserted orders."""
+    batch = batch.persist()
+    try:
+        write_batch_scoped(undecodable_entries(batch), store.undecodable, batch_id)
+        write_batch_scoped(C.order_messages_from_images(C.order_inserts(batch)), store.topic, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def run_capture(
+    spark: SparkSession, folder: str, store: OrderStore, max_files_per_trigger: int | None = None
+) -> OrderStore:
+    """Publishes the order messages of every change-entry file present, then stops."""
+    source = stream_table(spark, folder, "change_entries", CHANGE_ENTRIES, max_files_per_trigger)
+    run_available(source, lambda df, bid: process_capture(spark, df, bid, store), store.checkpoint)
+    return store
+
+
 def process_change_entries(spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore) -> None:
     """One micro-batch of change entries: publish inserted orders and upsert them."""
     batch = batch.persist()

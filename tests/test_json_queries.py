@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from shoplens.plans import events, intake, orders
+from shoplens.plans import events, intake, jobs, orders
 
 from .conftest import data_dir
 
@@ -32,8 +32,9 @@ def _object(body):
     return obj if isinstance(obj, dict) else None
 
 
+@pytest.mark.parametrize("intake_fn", [intake.log_intake, jobs.log_intake])
 @pytest.mark.parametrize("folder_name", FOLDERS)
-def test_log_intake_stamps_and_routes_every_object(spark, folder_name):
+def test_log_intake_stamps_and_routes_every_object(spark, folder_name, intake_fn):
     folder = os.path.join(data_dir(), folder_name)
     expected = {}
     for r in _table(folder, "log_lines"):
@@ -43,7 +44,7 @@ def test_log_intake_stamps_and_routes_every_object(spark, folder_name):
         topic = "startup" if obj.get("type") == "startup" else "event"
         obj["ts"] = r["received_ms"]
         expected[r["line_id"]] = (topic, _utc_date(r["received_ms"]), obj)
-    got = intake.log_intake(spark, folder).collect()
+    got = intake_fn(spark, folder).collect()
     assert len(got) == len(expected)
     for row in got:
         topic, day, obj = expected[row.line_id]
@@ -91,8 +92,9 @@ def test_parse_event_logs_types_fields(spark, folder_name):
         assert tuple(row)[1:] == expected[row.line_id]
 
 
+@pytest.mark.parametrize("capture", [orders.order_capture, jobs.order_capture])
 @pytest.mark.parametrize("folder_name", FOLDERS)
-def test_order_capture_one_message_per_inserted_image(spark, folder_name):
+def test_order_capture_one_message_per_inserted_image(spark, folder_name, capture):
     folder = os.path.join(data_dir(), folder_name)
     expected = {}
     for e in _table(folder, "change_entries"):
@@ -106,7 +108,7 @@ def test_order_capture_one_message_per_inserted_image(spark, folder_name):
                 cols[c["name"]] = c["value"]
             value = {k: v for k, v in cols.items() if v is not None}
             expected[(e["seq"], i)] = (cols.get("id"), value)
-    got = orders.order_capture(spark, folder).collect()
+    got = capture(spark, folder).collect()
     assert len(got) == len(expected)
     for row in got:
         order_id, value = expected[(row.seq, row.row_index)]

@@ -181,3 +181,32 @@ def test_stateful_dau_keeps_first_launch_and_drops_only_rows_past_the_watermark(
     assert ("m1", DAY + 2 * H) in {(r[0], r[8]) for r in got}
     dau.backfill_dau(spark, everything, store)
     assert sorted(tuple(r) for r in dau.read_dau(spark, store).collect()) == want
+
+
+def test_capture_resumes_after_a_stop_without_repeats(spark, scratch):
+    from shoplens.schemas import CHANGE_ENTRIES
+
+    folder = os.path.join(scratch, "in")
+    table = os.path.join(folder, "change_entries.parquet")
+    store = orders.OrderStore(os.path.join(scratch, "cap"))
+
+    def entry(seq, table_name="order_info", event="INSERT", rows=None):
+        images = rows if rows is not None else [[("id", str(seq)), ("create_time", "2024-03-08 10:00:00")]]
+        return (seq, 0, "ROWDATA", "shop", table_name, event,
+                [{"after": [{"name": n, "value": v} for n, v in img]} for img in images])
+
+    batches = [
+        [entry(1), entry(2, event="UPDATE"), entry(3, "cart_info"), entry(4, rows=[])],
+        [entry(5, rows=[[("id", "5"), ("id", "6"), ("note", None)], [("id", "7")]])],
+    ]
+    for n, rows in enumerate(batches):
+        land(spark, rows, CHANGE_ENTRIES, table, n)
+        orders.run_capture(spark, folder, store)
+    orders.run_capture(spark, folder, store)  # nothing new: no repeats
+    got = sorted((r.seq, r.row_index, r.order_id, r.value) for r in spark.read.parquet(store.topic).collect())
+    assert got == [
+        (1, 0, "1", '{"id":"1","create_time":"2024-03-08 10:00:00"}'),
+        (5, 0, "6", '{"id":"6"}'),
+        (5, 1, "7", '{"id":"7"}'),
+    ]
+    assert [r.seq for r in spark.read.parquet(store.undecodable).collect()] == [4]
