@@ -263,3 +263,24 @@ def running_high_mark(valid: DataFrame, lateness_ms: int, blocks: int = 4096) ->
         .where(F.col("high_mark") - F.col("ts") > F.lit(lateness_ms))
         .select("msg_offset", "mid", "ts", (F.col("high_mark") - F.col("ts")).alias("lateness_ms"))
     )
+
+
+def dau_retention(spark: SparkSession, folder: str, gaps: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Share of each day's active devices that are active again ``k`` days later.
+
+    One row per (log_date, days_later) for each day with active devices and
+    each gap in ``gaps``. The active sets are distinct (device, day) pairs; a
+    device-day is matched with the same device ``k`` days on by an equi-join on
+    (device, target day), so each pair is looked up once.
+    """
+    active = L.seen_devices(L.valid_launches(_launch_table(spark, folder), dedupe=False))
+    targets = active.select(
+        "mid", "log_date", F.explode(F.array(*[F.lit(k) for k in gaps])).alias("days_later")
+    ).withColumn("target", F.date_add("log_date", F.col("days_later")))
+    later = active.select("mid", F.col("log_date").alias("target"), F.lit(True).alias("back"))
+    joined = targets.join(later, ["mid", "target"], "left")
+    return joined.groupBy("log_date", "days_later").agg(
+        F.count("*").alias("active"),
+        F.count("back").alias("retained"),
+        (F.count("back") / F.count("*")).alias("retention"),
+    )

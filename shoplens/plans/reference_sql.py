@@ -425,6 +425,14 @@ SELECT event_date, event_hour, evid, count(*) AS events FROM ev GROUP BY 1, 2, 3
 
 RAW_LAUNCHES = "SELECT msg_offset, mid, uid, appid, area, os, ch, type, vs, ts FROM startup_logs"
 
+DAU_RETENTION = L + """,
+active AS (SELECT DISTINCT mid, log_date FROM valid)
+SELECT a.log_date, k.days_later, count(*) AS active, count(b.mid) AS retained,
+       count(b.mid) / count(*) AS retention
+FROM active a CROSS JOIN (VALUES (1), (7)) k(days_later)
+LEFT JOIN active b ON b.mid = a.mid AND b.log_date = a.log_date + k.days_later
+GROUP BY 1, 2"""
+
 QUERIES: dict[str, str] = {
     "new_devices": NEW_DEVICES,
     "device_first_seen": DEVICE_FIRST_SEEN,
@@ -482,4 +490,5 @@ QUERIES: dict[str, str] = {
     "tap_messages": RAW_LAUNCHES,
     "dau_rows": DAU_TABLE,
     "change_feed_orders": CAPTURED_ORDER_TABLE,
+    "dau_retention": DAU_RETENTION,
 }
