@@ -33,10 +33,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.parquet(path)
 
 
+def balanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Lets AQE size write tasks by the partition columns.
+
+    Rows of one partition value go to few tasks (few files per partition),
+    while a very large partition value is split across several tasks.
+    """
+    return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite exactly the partitions present in ``df``; others stay as they were."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -94,7 +103,7 @@ def merge_into(
         old = stored.where(F.col(partition_col).isin(sorted(touched)))
         merged = pick(old.unionByName(batch_best), list(keys), list(order))
         staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        balanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
         if keys_may_move:
             present = set(_values(staged, partition_col))
@@ -125,7 +134,7 @@ def union_into(spark: SparkSession, rows: DataFrame, path: str, partition_col: s
     old = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns)
     merged = old.unionByName(rows).distinct()
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    balanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     replace_partitions(spark.read.schema(rows.schema).parquet(staging).select(*rows.columns), path, partition_col)
     remove_own_path(spark, staging)
     return sorted(touched)
@@ -139,7 +148,7 @@ def write_batch_scoped(
     Replaying the batch overwrites exactly its own partitions, so the output
     is written once however often the batch runs.
     """
-    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    out = balanced(df.withColumn("batch_id", F.lit(batch_id).cast("long")), *partition_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
