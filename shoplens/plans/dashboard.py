@@ -113,23 +113,26 @@ def realtime_totals(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> D
 
 
 def _daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: launches, dau, new devices, orders, gmv; stacked then summed, no joins."""
-    launches = read_table(spark, folder, "startup_logs")
-    valid = L.valid_launches(launches, dedupe=False)
+    """Per day: launches, dau, new devices, orders, gmv; stacked then summed, no joins.
+
+    All launch figures come from one per-(device, day) aggregate: its row
+    count per day is the DAU, its launch sum the launch count, and each
+    device's earliest day the new-device count. Both consumers share one scan
+    and one shuffle of the launch table (the exchange is reused).
+    """
+    device_days = (
+        L.valid_launches(read_table(spark, folder, "startup_logs"))
+        .groupBy("mid", "log_date")
+        .agg(F.count("*").alias("n"))
+    )
     z = F.lit(0).cast("long")
     nul = F.lit(None).cast("decimal(38,2)")
     launch_counts = (
-        L.valid_launches(launches)
-        .groupBy(F.col("log_date").alias("day"))
-        .agg(F.count("*").alias("launches"))
-        .select("day", "launches", z.alias("dau"), z.alias("new_devices"), z.alias("orders"), nul.alias("gmv"))
-    )
-    dau_counts = (
-        valid.groupBy(F.col("log_date").alias("day"))
-        .agg(F.countDistinct("mid").alias("dau"))
-        .select("day", z.alias("launches"), "dau", z.alias("new_devices"), z.alias("orders"), nul.alias("gmv"))
+        device_days.groupBy(F.col("log_date").alias("day"))
+        .agg(F.sum("n").alias("launches"), F.count("*").alias("dau"))
+        .select("day", "launches", "dau", z.alias("new_devices"), z.alias("orders"), nul.alias("gmv"))
     )
-    new_counts = L.new_per_day(valid, "mid", "new_devices").select(
+    new_counts = L.new_per_day(device_days, "mid", "new_devices").select(
         F.col("log_date").alias("day"), z.alias("launches"), z.alias("dau"), "new_devices", z.alias("orders"), nul.alias("gmv")
     )
     order_counts = (
@@ -138,7 +141,7 @@ def _daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv"))
         .select("day", z.alias("launches"), z.alias("dau"), z.alias("new_devices"), "orders", "gmv")
     )
-    stacked = launch_counts.unionByName(dau_counts).unionByName(new_counts).unionByName(order_counts)
+    stacked = launch_counts.unionByName(new_counts).unionByName(order_counts)
     return stacked.groupBy("day").agg(
         F.sum("launches").alias("launches"),
         F.sum("dau").alias("dau"),
