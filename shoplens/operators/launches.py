@@ -22,6 +22,20 @@ from shoplens.schemas import DAU_COLUMNS, LAUNCH_FIELDS
 LAUNCH_COLUMNS = ["msg_offset"] + LAUNCH_FIELDS + ["ts"]
 
 
+def launches_from_messages(messages: DataFrame, value_col: str = "value", offset_col: str = "msg_offset") -> DataFrame:
+    """Launch records bound from JSON messages of the launch topic.
+
+    Fields match by exact name; a value that does not fit its type is null.
+    The topic offset becomes ``msg_offset``.
+    """
+    from shoplens.schemas import STARTUP_LOGS
+
+    fields = [f for f in STARTUP_LOGS.fields if f.name != "msg_offset"]
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    rec = F.from_json(F.col(value_col), ddl)
+    return messages.select(F.col(offset_col).alias("msg_offset"), *[rec[f.name].alias(f.name) for f in fields])
+
+
 def with_log_time(df: DataFrame, tz: str = "UTC") -> DataFrame:
     """Adds ``log_date`` and ``log_hour`` from ``ts``."""
     return df.withColumn("log_date", ms_to_date(F.col("ts"), tz)).withColumn(

@@ -19,6 +19,17 @@ from shoplens.operators.ranking import last_per_key
 from shoplens.schemas import ORDER_COLUMNS, STORED_ORDER_COLUMNS
 
 
+def orders_from_messages(messages: DataFrame, value_col: str = "value", offset_col: str = "msg_offset") -> DataFrame:
+    """Order messages bound from JSON text: the 18 columns as text, offset kept.
+
+    Every order value travels as a JSON string (the amount included), so the
+    columns are bound as text and typed afterwards by :func:`type_orders`.
+    """
+    ddl = ", ".join(f"{c} string" for c in ORDER_COLUMNS)
+    rec = F.from_json(F.col(value_col), ddl)
+    return messages.select(F.col(offset_col).alias("msg_offset"), *[rec[c].alias(c) for c in ORDER_COLUMNS])
+
+
 def order_reject_reason(df: DataFrame) -> DataFrame:
     """Adds ``reason``: null for a usable order, else the first failing test."""
     reason = (

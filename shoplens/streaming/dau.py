@@ -97,6 +97,15 @@ def run_dau_stream(
     return store
 
 
+def start_dau_stream(
+    spark: SparkSession, launches: DataFrame, store: DauStore, trigger: str = "5 seconds", tz: str = "UTC"
+):
+    """Starts the DAU job on a launch stream (typed columns, e.g. from ``launches_from_messages``)."""
+    from shoplens.streaming.runner import start
+
+    return start(launches, lambda df, bid: process_launches(spark, df, bid, store, tz), store.checkpoint, trigger, "dau")
+
+
 def backfill_dau(
     spark: SparkSession, launches: DataFrame, store: DauStore, start: str | None = None, end: str | None = None
 ) -> list:

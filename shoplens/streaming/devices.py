@@ -65,5 +65,12 @@ def run_new_devices(
     return store
 
 
+def start_new_devices(spark: SparkSession, launches: DataFrame, store: DeviceStore, trigger: str = "5 seconds"):
+    """Starts the new-device job on a launch stream."""
+    from shoplens.streaming.runner import start
+
+    return start(launches, lambda df, bid: process_device_launches(spark, df, bid, store), store.checkpoint, trigger)
+
+
 def read_new_devices(spark: SparkSession, store: DeviceStore) -> DataFrame:
     return spark.read.parquet(store.counts).where(F.col("new_devices") > 0).select("log_date", "new_devices")

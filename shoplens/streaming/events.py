@@ -69,5 +69,12 @@ def run_event_counts(
     return store
 
 
+def start_event_counts(spark: SparkSession, events: DataFrame, store: EventStore, trigger: str = "5 seconds"):
+    """Starts the hourly event-count job on an event stream."""
+    from shoplens.streaming.runner import start
+
+    return start(events, lambda df, bid: process_events(spark, df, bid, store), store.checkpoint, trigger)
+
+
 def read_event_counts(spark: SparkSession, store: EventStore) -> DataFrame:
     return spark.read.parquet(store.counts).select("event_date", "event_hour", "evid", "events")

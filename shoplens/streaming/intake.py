@@ -60,5 +60,12 @@ def run_intake(
     return store
 
 
+def start_intake(spark: SparkSession, log_lines: DataFrame, store: IntakeStore, trigger: str = "5 seconds"):
+    """Starts the intake job on a stream of received lines (``line_id``, ``received_ms``, ``body``)."""
+    from shoplens.streaming.runner import start
+
+    return start(log_lines, lambda df, bid: process_log_lines(spark, df, bid, store), store.checkpoint, trigger, "intake")
+
+
 def read_topics(spark: SparkSession, store: IntakeStore) -> DataFrame:
     return spark.read.parquet(store.topics).select("line_id", "topic", "log_date", "value")

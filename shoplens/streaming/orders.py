@@ -21,7 +21,7 @@ from shoplens.schemas import CHANGE_ENTRIES, ORDER_INFO, STORED_ORDER_COLUMNS
 from shoplens.sources.sinks import live_rows, merge_into, read_stored, write_batch_scoped
 from shoplens.sources.tables import stream_table
 from shoplens.streaming.recount import replace_touched
-from shoplens.streaming.runner import run_available
+from shoplens.streaming.runner import run_available, start
 
 
 @dataclass(frozen=True)
@@ -92,6 +92,18 @@ def run_gmv_stream(
     return store
 
 
+def start_gmv_stream(spark: SparkSession, messages: DataFrame, store: OrderStore, trigger: str = "5 seconds"):
+    """Starts the GMV job on an order-message stream (columns of the order topic)."""
+    return start(messages, lambda df, bid: process_order_messages(spark, df, bid, store), store.checkpoint, trigger, "gmv")
+
+
+def start_change_feed(spark: SparkSession, entries: DataFrame, store: OrderStore, trigger: str = "5 seconds"):
+    """Starts the change-feed job (publish inserted orders and upsert them)."""
+    return start(
+        entries, lambda df, bid: process_change_entries(spark, df, bid, store), store.checkpoint, trigger, "capture"
+    )
+
+
 def undecodable_entries(entries: DataFrame) -> DataFrame:
     """Row-change entries whose after-images cannot be read (missing or empty)."""
     return entries.where(

@@ -80,3 +80,18 @@ def test_subscription_pattern_and_entry_decoding(spark):
 def test_sink_projection_upper_cases(spark):
     df = spark.createDataFrame([("m", 1)], "mid string, ts long")
     assert sink_projection(df, ["ts", "mid"]).columns == ["TS", "MID"]
+
+
+def test_launch_and_order_messages_round_trip(spark, sf001):
+    import os
+
+    from shoplens.operators.launches import launches_from_messages
+    from shoplens.operators.orders import orders_from_messages
+
+    for name, bind in (("startup_logs", launches_from_messages), ("order_info", orders_from_messages)):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        body = [c for c in table.columns if c != "msg_offset"]
+        messages = table.select("msg_offset", F.to_json(F.struct(*body)).alias("value"))
+        back = bind(messages)
+        assert back.columns == table.columns
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
