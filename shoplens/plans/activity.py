@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import launches as L
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import first_per_key
-from shoplens.operators.reports import HOURS, cumulative_by_hour
+from shoplens.operators.reports import cumulative_by_hour
 from shoplens.operators.selection import lower_median
 from shoplens.sources.tables import read_table
 
