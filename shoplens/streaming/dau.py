@@ -2,7 +2,8 @@
 
 Each micro-batch:
 
-1. sets aside launches without a device or time (batch-scoped rejects);
+1. sets aside launches without a device or time (batch-scoped rejects) and
+   records how many launches remain after each dedup step;
 2. keeps each device's earliest launch per day within the batch;
 3. upserts those rows into the DAU table (partitioned by ``log_date``),
    keeping the earlier of the stored and the new row, so a late launch with a
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import launches as L
 from shoplens.schemas import DAU_STORED, STARTUP_LOGS
 from shoplens.sources.sinks import merge_into, read_stored, union_into, write_batch_scoped
+from shoplens.session import path_exists
 from shoplens.sources.tables import stream_table
 from shoplens.streaming.recount import replace_touched
 from shoplens.streaming.runner import run_available
@@ -53,11 +55,33 @@ class DauStore:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def stage_counts(self) -> str:
+        return f"{self.root}/stage_counts"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
+def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore) -> DataFrame:
+    """Rows of a batch at each dedup step: input, not yet seen that day, first per device and day.
+
+    Read before the batch's devices are added to the seen set.
+    """
+    days = [r[0] for r in valid.select("log_date").distinct().collect()]
+    seen = read_stored(spark, store.seen)
+    fresh = valid
+    if seen is not None and days:
+        fresh = valid.join(seen.where(F.col("log_date").isin(days)), ["log_date", "mid"], "left_anti")
+    counts = [
+        valid.agg(F.lit("input").alias("stage"), F.count("*").alias("row_count")),
+        fresh.agg(F.lit("after_seen").alias("stage"), F.count("*").alias("row_count")),
+        fresh.select("mid", "log_date").distinct().agg(F.lit("after_first").alias("stage"), F.count("*").alias("row_count")),
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def recount_hourly(spark: SparkSession, store: DauStore, days: list) -> None:
     """First launches per (day, hour) for ``days``, from the DAU table."""
     dau = read_stored(spark, store.dau, DAU_STORED)
@@ -71,12 +95,22 @@ def recount_hourly(spark: SparkSession, store: DauStore, days: list) -> None:
     replace_touched(spark, hourly, store.hourly, "log_date", days)
 
 
-def process_launches(spark: SparkSession, batch: DataFrame, batch_id: int, store: DauStore, tz: str = "UTC") -> None:
+def process_launches(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    store: DauStore,
+    tz: str = "UTC",
+    record_stages: bool = True,
+) -> None:
     """One micro-batch of raw launch messages into the DAU tables."""
     batch = batch.persist()
     try:
         write_batch_scoped(L.launch_rejects(batch), store.rejects, batch_id)
-        valid = L.valid_launches(batch, tz, dedupe=False)
+        valid = L.valid_launches(batch, tz, dedupe=True)
+        # Counted before the seen set changes; a replayed batch keeps its first counts.
+        if record_stages and not path_exists(spark, f"{store.stage_counts}/batch_id={batch_id}"):
+            write_batch_scoped(stage_counts(spark, valid, store), store.stage_counts, batch_id)
         firsts = L.first_launches(valid, keep_offset=True)
         days = merge_into(
             spark, firsts, store.dau, ["mid", "log_date"], ["ts", "msg_offset"], "log_date",

@@ -61,6 +61,9 @@ def test_dau_stream_equals_batch_answer_across_batches_and_restarts(spark, scrat
     assert sorted(tuple(r) for r in rejects) == [(2, "missing_mid"), (3, "missing_ts")]
     seen = spark.read.parquet(store.seen).count()
     assert seen == len(want)
+    stages = {(r.batch_id, r.stage): r.row_count for r in spark.read.parquet(store.stage_counts).collect()}
+    # batch 1: m1 and the redelivered m2 launch were seen on their day in batch 0
+    assert [stages[(1, s)] for s in ("input", "after_seen", "after_first")] == [3, 1, 1]
 
 
 def test_replaying_a_launch_batch_changes_nothing(spark, scratch):
