@@ -1,10 +1,12 @@
 """Hourly event counts per kind kept current from the event stream.
 
-Copies of a message share its offset and time, so they fall on the same day.
-Each micro-batch drops offsets already stored for the batch's days (an anti
-join pruned to those day partitions), stores the new distinct events under
-batch-scoped partitions, and recounts the touched days. A replayed batch
-ignores its own earlier output and rewrites it identically.
+Copies of a message share its offset (and its time). Distinct events are
+stored partitioned by offset block, so a micro-batch, whose offsets fall in a
+few blocks (new offsets are contiguous, redelivered ones repeat old offsets),
+checks for earlier copies by reading only those blocks. Each batch stores its
+new events and its count deltas under its batch id; the hourly counts of a
+touched day are the sum of that day's deltas. A replayed batch ignores its own
+earlier output and rewrites it identically, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from shoplens.sources.sinks import read_stored, replace_partitions, write_batch_
 from shoplens.sources.tables import stream_table
 from shoplens.streaming.runner import run_available
 
+# Offsets per storage block of the distinct-event store.
+OFFSET_BLOCK = 1_000_000
+
 
 @dataclass(frozen=True)
 class EventStore:
@@ -29,6 +34,10 @@ class EventStore:
     def events(self) -> str:
         return f"{self.root}/distinct_events"
 
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/count_deltas"
+
     @property
     def counts(self) -> str:
         return f"{self.root}/event_counts"
@@ -38,25 +47,38 @@ class EventStore:
         return f"{self.root}/_checkpoint"
 
 
-def process_events(spark: SparkSession, batch: DataFrame, batch_id: int, store: EventStore) -> None:
-    ev = E.valid_events(batch, ["evid"]).select("msg_offset", "event_date", "event_hour", "evid").persist()
+def process_events(
+    spark: SparkSession, batch: DataFrame, batch_id: int, store: EventStore, block: int = OFFSET_BLOCK
+) -> None:
+    ev = (
+        E.valid_events(batch, ["evid"])
+        .select("msg_offset", "event_date", "event_hour", "evid")
+        .withColumn("offset_block", F.floor(F.col("msg_offset") / F.lit(block)))
+        .persist()
+    )
     try:
-        days = sorted(r[0] for r in ev.select("event_date").distinct().collect())
-        if not days:
+        blocks = [r[0] for r in ev.select("offset_block").distinct().collect()]
+        if not blocks:
             return
         stored = read_stored(spark, store.events)
         new = ev
         if stored is not None:
-            earlier = stored.where(F.col("event_date").isin(days) & (F.col("batch_id") != F.lit(batch_id)))
-            new = ev.join(earlier.select("msg_offset", "event_date"), ["msg_offset", "event_date"], "left_anti")
-        write_batch_scoped(new, store.events, batch_id, ["event_date"])
-        counts = (
-            spark.read.parquet(store.events)
-            .where(F.col("event_date").isin(days))
-            .groupBy("event_date", "event_hour", "evid")
-            .agg(F.count("*").alias("events"))
-        )
-        replace_partitions(counts, store.counts, "event_date")
+            earlier = stored.where(F.col("offset_block").isin(blocks) & (F.col("batch_id") != F.lit(batch_id)))
+            new = ev.join(earlier.select("msg_offset"), ["msg_offset"], "left_anti")
+        new = new.persist()
+        write_batch_scoped(new, store.events, batch_id, ["offset_block"])
+        deltas = new.groupBy("event_date", "event_hour", "evid").agg(F.count("*").alias("events"))
+        write_batch_scoped(deltas, store.deltas, batch_id)
+        days = [r[0] for r in new.select("event_date").distinct().collect()]
+        new.unpersist()
+        if days:
+            counts = (
+                spark.read.parquet(store.deltas)
+                .where(F.col("event_date").isin(days))
+                .groupBy("event_date", "event_hour", "evid")
+                .agg(F.sum("events").alias("events"))
+            )
+            replace_partitions(counts, store.counts, "event_date")
     finally:
         ev.unpersist()
 
