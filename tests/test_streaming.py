@@ -213,3 +213,14 @@ def test_capture_resumes_after_a_stop_without_repeats(spark, scratch):
         (5, 1, "7", '{"id":"7"}'),
     ]
     assert [r.seq for r in spark.read.parquet(store.undecodable).collect()] == [4]
+
+
+def test_event_counts_with_small_offset_blocks(spark, scratch):
+    store = events.EventStore(os.path.join(scratch, "ev"))
+    first = [event(0, DAY + H), event(1, DAY + H), event(2, DAY + 2 * H), event(3, DAY + 3 * H)]
+    second = [event(1, DAY + H), event(3, DAY + 3 * H), event(4, DAY + 3 * H), event(5, DAY - 30 * H)]
+    events.process_events(spark, spark.createDataFrame(first, EVENT_LOGS), 0, store, block=2)
+    events.process_events(spark, spark.createDataFrame(second, EVENT_LOGS), 1, store, block=2)
+    events.process_events(spark, spark.createDataFrame(second, EVENT_LOGS), 1, store, block=2)
+    got = sorted((r.event_date.isoformat(), r.event_hour, r.events) for r in events.read_event_counts(spark, store).collect())
+    assert got == [("2024-03-06", "18", 1), ("2024-03-08", "01", 2), ("2024-03-08", "02", 1), ("2024-03-08", "03", 2)]
