@@ -224,3 +224,22 @@ def test_event_counts_with_small_offset_blocks(spark, scratch):
     events.process_events(spark, spark.createDataFrame(second, EVENT_LOGS), 1, store, block=2)
     got = sorted((r.event_date.isoformat(), r.event_hour, r.events) for r in events.read_event_counts(spark, store).collect())
     assert got == [("2024-03-06", "18", 1), ("2024-03-08", "01", 2), ("2024-03-08", "02", 1), ("2024-03-08", "03", 2)]
+
+
+def test_stateful_dau_state_shrinks_when_days_close(spark, scratch):
+    from shoplens.streaming import stateful
+
+    folder = os.path.join(scratch, "in")
+    table = os.path.join(folder, "startup_logs.parquet")
+    day1 = [launch(i, f"d{i}", DAY + i * 60_000) for i in range(6)]
+    day3 = [launch(100 + i, f"d{i}", DAY + 49 * H + i) for i in range(2)]
+    land(spark, day1, STARTUP_LOGS, table, 0)
+    land(spark, day3, STARTUP_LOGS, table, 1)
+    source = spark.readStream.schema(STARTUP_LOGS).option("maxFilesPerTrigger", "1").parquet(table)
+    store = dau.DauStore(os.path.join(scratch, "dau"))
+    q = stateful.start_stateful_dau(spark, source, store, watermark="1 hour", trigger="available")
+    q.awaitTermination()
+    state_rows = [p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]]
+    assert max(state_rows) >= 6
+    assert state_rows[-1] == 2  # the first day's six devices were evicted
+    assert dau.read_dau(spark, store).count() == 8
