@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.timecols import ms_to_date, ms_to_hour
 from shoplens.operators import launches as L
 from shoplens.operators import orders as O
 from shoplens.operators import reports as R
@@ -37,10 +38,14 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_device_firsts(spark: SparkSession, folder: str) -> DataFrame:
-    """First launch of each device on its first-ever day (for new-device series)."""
-    dau = _dau(spark, folder, ["mid"] + HOUR_COLUMNS)
-    firsts = L.first_days(dau.select("mid", "log_date"))
-    return dau.join(firsts, "mid").where(F.col("log_date") == F.col("first_date")).drop("first_date")
+    """Each device's earliest launch ever, with its date and hour.
+
+    That launch is also the first launch of the device's first day, so the
+    new-device series needs one aggregate per device and no join.
+    """
+    valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    firsts = valid.groupBy("mid").agg(F.min("ts").alias("ts"))
+    return firsts.select("mid", ms_to_date(F.col("ts")).alias("log_date"), ms_to_hour(F.col("ts")).alias("log_hour"))
 
 
 def dau_total(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
