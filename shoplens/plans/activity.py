@@ -232,20 +232,30 @@ def late_launches(spark: SparkSession, folder: str, lateness_ms: int = 3_600_000
     return running_high_mark(valid, lateness_ms)
 
 
-def running_high_mark(valid: DataFrame, lateness_ms: int, blocks: int = 4096) -> DataFrame:
+# Rows per offset block of the running-maximum scan, and the block count limits.
+ROWS_PER_BLOCK = 250_000
+MIN_BLOCKS = 64
+MAX_BLOCKS = 4_000_000
+
+
+def running_high_mark(valid: DataFrame, lateness_ms: int) -> DataFrame:
     """Rows whose ``ts`` is over ``lateness_ms`` below the max ``ts`` of lower offsets.
 
-    ``valid`` should hold distinct offsets (copies collapsed map-side first), so
-    each block holds at most its offset width of rows.
+    ``valid`` should hold distinct offsets (copies collapsed map-side first).
+    Offsets are cut into equal-width blocks, about ``ROWS_PER_BLOCK`` rows each:
+    the block maxima are prefix-scanned in one small window (one row per block),
+    then a window inside each block, partitioned by block, finishes the scan.
+    The join of the two shares the block partitioning, so only the small block
+    table moves.
     """
-    bounds = valid.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    lo, hi = bounds[0], bounds[1]
+    bounds = valid.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first()
+    lo, hi, n = bounds[0], bounds[1], bounds[2]
     if lo is None:
         return valid.select("msg_offset", "mid", "ts", F.lit(0).cast("long").alias("lateness_ms")).limit(0)
+    blocks = min(MAX_BLOCKS, max(MIN_BLOCKS, n // ROWS_PER_BLOCK + 1))
     width = max(1, (hi - lo) // blocks + 1)
     blocked = valid.withColumn("block", F.floor((F.col("msg_offset") - F.lit(lo)) / F.lit(width)))
     block_max = blocked.groupBy("block").agg(F.max("ts").alias("block_max"))
-    # At most `blocks` rows: the prefix scan over blocks fits one task by construction.
     before = block_max.withColumn(
         "before_block",
         F.max("block_max").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
@@ -255,7 +265,7 @@ def running_high_mark(valid: DataFrame, lateness_ms: int, blocks: int = 4096) ->
         blocked.withColumn("prev_offset", F.lag("msg_offset").over(in_block))
         .withColumn("inside", F.max("ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("prev_offset").isNull() | (F.col("prev_offset") != F.col("msg_offset")))
-        .join(F.broadcast(before), "block", "left")
+        .join(before, "block", "left")
     )
     high = F.greatest(F.col("before_block"), F.col("inside"))
     return (
@@ -263,24 +273,3 @@ def running_high_mark(valid: DataFrame, lateness_ms: int, blocks: int = 4096) ->
         .where(F.col("high_mark") - F.col("ts") > F.lit(lateness_ms))
         .select("msg_offset", "mid", "ts", (F.col("high_mark") - F.col("ts")).alias("lateness_ms"))
     )
-
-
-def dau_retention(spark: SparkSession, folder: str, gaps: tuple[int, ...] = (1, 7)) -> DataFrame:
-    """Share of each day's active devices that are active again ``k`` days later.
-
-    One row per (log_date, days_later) for each day with active devices and
-    each gap in ``gaps``. The active sets are distinct (device, day) pairs; a
-    device-day is matched with the same device ``k`` days on by an equi-join on
-    (device, target day), so each pair is looked up once.
-    """
-    active = L.seen_devices(L.valid_launches(_launch_table(spark, folder), dedupe=False))
-    targets = active.select(
-        "mid", "log_date", F.explode(F.array(*[F.lit(k) for k in gaps])).alias("days_later")
-    ).withColumn("target", F.date_add("log_date", F.col("days_later")))
-    later = active.select("mid", F.col("log_date").alias("target"), F.lit(True).alias("back"))
-    joined = targets.join(later, ["mid", "target"], "left")
-    return joined.groupBy("log_date", "days_later").agg(
-        F.count("*").alias("active"),
-        F.count("back").alias("retained"),
-        (F.count("back") / F.count("*")).alias("retention"),
-    )

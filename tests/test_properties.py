@@ -165,3 +165,26 @@ def test_empty_day_gives_zero_and_null(spark):
     assert dashboard.gmv_total(spark, folder, d="1999-01-01").first().gmv is None
     cum = activity.cumulative_dau(spark, folder, d="1999-01-01").collect()
     assert len(cum) == 24 and all(r.dau_so_far == 0 for r in cum)
+
+
+def test_running_high_mark_by_brute_force(spark):
+    import random
+
+    from shoplens.plans.activity import running_high_mark
+
+    rng = random.Random(7)
+    # made-up offsets and times, with gaps and repeated offsets (copies)
+    rows, t = [], 1_000_000
+    for off in sorted(rng.sample(range(0, 5000), 600)):
+        t += rng.randint(-5_000_000, 3_000_000)
+        rows.append((off, f"m{off % 7}", t))
+        if rng.random() < 0.05:
+            rows.append((off, f"m{off % 7}", t))
+    df = spark.createDataFrame(rows, "msg_offset long, mid string, ts long").dropDuplicates(["msg_offset"])
+    want, high = [], None
+    for off, mid, ts in sorted(set(rows)):
+        if high is not None and high - ts > 3_600_000:
+            want.append((off, mid, ts, high - ts))
+        high = ts if high is None else max(high, ts)
+    got = sorted(tuple(r) for r in running_high_mark(df, 3_600_000).collect())
+    assert got == want
