@@ -102,8 +102,15 @@ def process_launches(
     store: DauStore,
     tz: str = "UTC",
     record_stages: bool = True,
+    rule: str = "earliest",
 ) -> None:
-    """One micro-batch of raw launch messages into the DAU tables."""
+    """One micro-batch of raw launch messages into the DAU tables.
+
+    ``rule='earliest'`` keeps each device's lowest ``(ts, msg_offset)`` launch
+    per day; ``rule='first_arrival'`` keeps the lowest offset (the first message
+    to arrive), whose row never changes once stored.
+    """
+    order = ["ts", "msg_offset"] if rule == "earliest" else ["msg_offset", "ts"]
     batch = batch.persist()
     try:
         write_batch_scoped(L.launch_rejects(batch), store.rejects, batch_id)
@@ -111,10 +118,9 @@ def process_launches(
         # Counted before the seen set changes; a replayed batch keeps its first counts.
         if record_stages and not path_exists(spark, f"{store.stage_counts}/batch_id={batch_id}"):
             write_batch_scoped(stage_counts(spark, valid, store), store.stage_counts, batch_id)
-        firsts = L.first_launches(valid, keep_offset=True)
+        firsts = L.first_launches(valid, keep_offset=True) if rule == "earliest" else L.first_arrivals_with_offset(valid)
         days = merge_into(
-            spark, firsts, store.dau, ["mid", "log_date"], ["ts", "msg_offset"], "log_date",
-            keep="first", schema=DAU_STORED,
+            spark, firsts, store.dau, ["mid", "log_date"], order, "log_date", keep="first", schema=DAU_STORED,
         )
         union_into(spark, L.seen_devices(valid), store.seen, "log_date")
         recount_hourly(spark, store, days)

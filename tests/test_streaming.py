@@ -243,3 +243,13 @@ def test_stateful_dau_state_shrinks_when_days_close(spark, scratch):
     assert max(state_rows) >= 6
     assert state_rows[-1] == 2  # the first day's six devices were evicted
     assert dau.read_dau(spark, store).count() == 8
+
+
+def test_first_arrival_rule_keeps_the_first_stored_row(spark, scratch):
+    store = dau.DauStore(os.path.join(scratch, "dau"))
+    for n, rows in enumerate(BATCHES):
+        dau.process_launches(spark, spark.createDataFrame(rows, STARTUP_LOGS), n, store, rule="first_arrival")
+    got = {(r.mid, r.log_date.isoformat()): r.ts for r in dau.read_dau(spark, store).collect()}
+    assert got[("m1", "2024-03-08")] == DAY + 5 * H  # arrived first, kept although a later message is earlier
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], STARTUP_LOGS)
+    assert len(got) == L.dau_rows(everything).count()
