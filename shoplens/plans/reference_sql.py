@@ -425,6 +425,13 @@ SELECT event_date, event_hour, evid, count(*) AS events FROM ev GROUP BY 1, 2, 3
 
 RAW_LAUNCHES = "SELECT msg_offset, mid, uid, appid, area, os, ch, type, vs, ts FROM startup_logs"
 
+REALTIME_HOURS_RESPONSE = LD + """
+SELECT
+  (SELECT map_from_entries(list({'k': log_hour, 'v': CAST(n AS DOUBLE)} ORDER BY log_hour))
+   FROM (SELECT log_hour, count(*) AS n FROM dau WHERE log_date = DATE '2024-03-08' GROUP BY 1)) AS today,
+  (SELECT map_from_entries(list({'k': log_hour, 'v': CAST(n AS DOUBLE)} ORDER BY log_hour))
+   FROM (SELECT log_hour, count(*) AS n FROM dau WHERE log_date = DATE '2024-03-07' GROUP BY 1)) AS yesterday"""
+
 DAU_RETENTION = L + """,
 active AS (SELECT DISTINCT mid, log_date FROM valid)
 SELECT a.log_date, k.days_later, count(*) AS active, count(b.mid) AS retained,
@@ -491,4 +498,5 @@ QUERIES: dict[str, str] = {
     "dau_rows": DAU_TABLE,
     "change_feed_orders": CAPTURED_ORDER_TABLE,
     "dau_retention": DAU_RETENTION,
+    "realtime_hours_response": REALTIME_HOURS_RESPONSE,
 }
