@@ -75,9 +75,13 @@ def merge_into(
     keep: str = "last",
     keys_may_move: bool = False,
     schema: StructType | None = None,
+    partitions: Sequence | None = None,
 ) -> list:
     """Upsert ``batch`` into the table at ``path``; returns the touched partitions.
 
+    ``partitions`` may pass the batch's partition values when the caller
+    already knows them (saves one pass over the batch).
+
     ``keep='first'`` keeps the row with the smallest ``order`` per key,
     ``'last'`` the largest. With ``keys_may_move`` a key whose partition value
     changed is removed from its old partition too (one extra semi join on the
@@ -89,7 +93,7 @@ def merge_into(
     pick = first_per_key if keep == "first" else last_per_key
     batch_best = pick(batch, list(keys), list(order)).persist()
     try:
-        touched = set(_values(batch_best, partition_col))
+        touched = set(partitions) if partitions is not None else set(_values(batch_best, partition_col))
         if not touched:
             return []
         stored = read_stored(spark, path, schema)
@@ -119,12 +123,15 @@ def merge_into(
         batch_best.unpersist()
 
 
-def union_into(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> list:
+def union_into(
+    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, partitions: Sequence | None = None
+) -> list:
     """Adds ``rows`` to a set-valued table: touched partitions become the distinct union.
 
-    Adding the same rows again leaves the table unchanged.
+    Adding the same rows again leaves the table unchanged. ``partitions`` may
+    pass the rows' partition values when the caller knows them.
     """
-    touched = _values(rows, partition_col)
+    touched = list(partitions) if partitions is not None else _values(rows, partition_col)
     if not touched:
         return []
     stored = read_stored(spark, path, rows.schema)

@@ -64,12 +64,13 @@ class DauStore:
         return f"{self.root}/_checkpoint"
 
 
-def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore) -> DataFrame:
+def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore, days: list | None = None) -> DataFrame:
     """Rows of a batch at each dedup step: input, not yet seen that day, first per device and day.
 
     Read before the batch's devices are added to the seen set.
     """
-    days = [r[0] for r in valid.select("log_date").distinct().collect()]
+    if days is None:
+        days = [r[0] for r in valid.select("log_date").distinct().collect()]
     seen = read_stored(spark, store.seen)
     fresh = valid
     if seen is not None and days:
@@ -92,7 +93,8 @@ def recount_hourly(spark: SparkSession, store: DauStore, days: list) -> None:
         .groupBy("log_date", "log_hour")
         .agg(F.count("*").alias("dau"))
     )
-    replace_touched(spark, hourly, store.hourly, "log_date", days)
+    # DAU rows are never removed, so every touched day keeps rows.
+    replace_touched(spark, hourly, store.hourly, "log_date", days, may_empty=False)
 
 
 def process_launches(
@@ -112,19 +114,26 @@ def process_launches(
     """
     order = ["ts", "msg_offset"] if rule == "earliest" else ["msg_offset", "ts"]
     batch = batch.persist()
+    valid = None
     try:
         write_batch_scoped(L.launch_rejects(batch), store.rejects, batch_id)
-        valid = L.valid_launches(batch, tz, dedupe=True)
+        valid = L.valid_launches(batch, tz, dedupe=True).persist()
+        days = sorted(r[0] for r in valid.select("log_date").distinct().collect())
+        if not days:
+            return
         # Counted before the seen set changes; a replayed batch keeps its first counts.
         if record_stages and not path_exists(spark, f"{store.stage_counts}/batch_id={batch_id}"):
-            write_batch_scoped(stage_counts(spark, valid, store), store.stage_counts, batch_id)
+            write_batch_scoped(stage_counts(spark, valid, store, days), store.stage_counts, batch_id)
         firsts = L.first_launches(valid, keep_offset=True) if rule == "earliest" else L.first_arrivals_with_offset(valid)
-        days = merge_into(
-            spark, firsts, store.dau, ["mid", "log_date"], order, "log_date", keep="first", schema=DAU_STORED,
+        merge_into(
+            spark, firsts, store.dau, ["mid", "log_date"], order, "log_date",
+            keep="first", schema=DAU_STORED, partitions=days,
         )
-        union_into(spark, L.seen_devices(valid), store.seen, "log_date")
+        union_into(spark, L.seen_devices(valid), store.seen, "log_date", partitions=days)
         recount_hourly(spark, store, days)
     finally:
+        if valid is not None:
+            valid.unpersist()
         batch.unpersist()
 
 

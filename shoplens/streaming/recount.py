@@ -22,11 +22,19 @@ def replace_touched(
     path: str,
     partition_col: str,
     touched: Sequence,
+    may_empty: bool = True,
 ) -> None:
-    """Writes ``summary`` rows of the touched partitions, marking empty ones."""
+    """Writes ``summary`` rows of the touched partitions, marking empty ones.
+
+    ``may_empty=False`` skips the check when every touched partition is known
+    to keep rows.
+    """
     if not touched:
         return
     rows = summary.where(F.col(partition_col).isin(list(touched)))
+    if not may_empty:
+        replace_partitions(rows, path, partition_col)
+        return
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
     empty = [v for v in touched if v not in present]
     if empty:

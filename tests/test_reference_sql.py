@@ -26,12 +26,15 @@ def query_fn(name):
     raise KeyError(name)
 
 
-def _has_plan(name):
-    return any(hasattr(m, name) for m in MODULES)
+# Queries that exist only as table-writing jobs; test_jobs.py compares those.
+JOB_ONLY = {
+    "dau_stream", "dau_backfill", "upsert_dau", "stream_hourly_dau", "gmv_stream", "stream_hourly_gmv",
+    "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages",
+}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(n for n in QUERIES if _has_plan(n)))
+@pytest.mark.parametrize("name", sorted(n for n in QUERIES if n not in JOB_ONLY))
 def test_matches_reference_sql(spark, name, folder_name):
     import os
 
