@@ -2,8 +2,8 @@
 
 Each micro-batch:
 
-1. sets aside launches without a device or time (batch-scoped rejects) and
-   records how many launches remain after each dedup step;
+1. sets aside launches without a device or time (batch-scoped rejects) and,
+   when asked, records how many launches remain after each dedup step;
 2. keeps each device's earliest launch per day within the batch;
 3. upserts those rows into the DAU table (partitioned by ``log_date``),
    keeping the earlier of the stored and the new row, so a late launch with a
@@ -103,21 +103,23 @@ def process_launches(
     batch_id: int,
     store: DauStore,
     tz: str = "UTC",
-    record_stages: bool = True,
+    record_stages: bool = False,
     rule: str = "earliest",
 ) -> None:
     """One micro-batch of raw launch messages into the DAU tables.
 
     ``rule='earliest'`` keeps each device's lowest ``(ts, msg_offset)`` launch
     per day; ``rule='first_arrival'`` keeps the lowest offset (the first message
-    to arrive), whose row never changes once stored.
+    to arrive), whose row never changes once stored. ``record_stages`` also
+    writes the batch's row counts after each dedup step (one more join).
     """
     order = ["ts", "msg_offset"] if rule == "earliest" else ["msg_offset", "ts"]
     batch = batch.persist()
     valid = None
     try:
         write_batch_scoped(L.launch_rejects(batch), store.rejects, batch_id)
-        valid = L.valid_launches(batch, tz, dedupe=True).persist()
+        # Copies cannot change a first launch or the seen set; only stage counts need them removed.
+        valid = L.valid_launches(batch, tz, dedupe=record_stages).persist()
         days = sorted(r[0] for r in valid.select("log_date").distinct().collect())
         if not days:
             return

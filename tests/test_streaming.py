@@ -44,12 +44,19 @@ def landed_table(spark, folder, name, schema):
 
 
 def test_dau_stream_equals_batch_answer_across_batches_and_restarts(spark, scratch):
+    from shoplens.schemas import STARTUP_LOGS as SCHEMA
+    from shoplens.streaming.runner import run_available
+
     folder = os.path.join(scratch, "in")
     table = os.path.join(folder, "startup_logs.parquet")
     store = dau.DauStore(os.path.join(scratch, "dau"))
     for n, rows in enumerate(BATCHES):
         land(spark, rows, STARTUP_LOGS, table, n)
-        dau.run_dau_stream(spark, folder, store)  # a fresh query each time: restart from checkpoint
+        source = spark.readStream.schema(SCHEMA).parquet(table)
+        # a fresh query each time: restart from checkpoint
+        run_available(
+            source, lambda df, bid: dau.process_launches(spark, df, bid, store, record_stages=True), store.checkpoint
+        )
     got = sorted(tuple(r) for r in dau.read_dau(spark, store).collect())
     want = sorted(tuple(r) for r in L.dau_rows(landed_table(spark, folder, "startup_logs", STARTUP_LOGS)).collect())
     assert got == want
