@@ -56,3 +56,16 @@ def test_daily_kpis_reuse_one_launch_shuffle(spark):
     text = plan_text(df)
     assert "isFinalPlan=true" in text
     assert "ReusedExchange" in text
+
+
+def test_first_launch_pick_aggregates_before_the_shuffle(spark):
+    text = plan_text(activity.dau_rows(spark, os.path.join(data_dir(), "sf0.01")))
+    # The partial pick runs map-side, so a hot device reaches the shuffle as one row per task.
+    assert text.index("partial_min(") < text.index("hashpartitioning(mid")
+
+
+def test_sales_breakdowns_prune_unused_columns(spark):
+    text = plan_text(sales.top_skus_by_day(spark, os.path.join(data_dir(), "sf0.01")))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
+    assert all("delivery_address" not in s for s in schemas)
+    assert any("sku_num" in s and "order_price" not in s for s in schemas), schemas
