@@ -18,3 +18,47 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key is hot when it holds at least 1/HOT_PARTS of a side's rows, so at most
+# HOT_PARTS keys can be hot.
+HOT_PARTS = 64
+
+
+def hot_keys(big: DataFrame, keys: list[str], parts: int = HOT_PARTS) -> list[tuple]:
+    """Non-null keys holding at least ``1/parts`` of ``big``'s rows (at most ``parts``)."""
+    n = big.count()
+    if n == 0:
+        return []
+    counts = big.where(_all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_c"))
+    hot = counts.where(F.col("_c") * F.lit(parts) >= F.lit(n)).limit(parts).collect()
+    return [tuple(r[k] for k in keys) for r in hot]
+
+
+def _all_present(keys: list[str]):
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return cond
+
+
+def join_hot_split(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str, parts: int = HOT_PARTS
+) -> DataFrame:
+    """``big.join(small, keys, how)`` that stays balanced when a few keys dominate ``big``.
+
+    ``small`` must hold at most one row per key (a dimension or a distinct set).
+    Rows of hot keys are joined map-side against the matching ``small`` rows,
+    which number at most ``parts`` and are broadcast; all other rows take the
+    ordinary shuffle join. ``how`` is one of inner, left, left_semi, left_anti.
+    """
+    hot = hot_keys(big, keys, parts)
+    if not hot:
+        return big.join(small, keys, how)
+    spark = big.sparkSession
+    hot_df = F.broadcast(spark.createDataFrame(hot, big.select(*keys).schema))
+    big_hot = big.join(hot_df, keys, "left_semi")
+    big_cold = big.join(hot_df, keys, "left_anti")
+    small_hot = F.broadcast(small.join(hot_df, keys, "left_semi"))
+    return big_cold.join(small, keys, how).unionByName(big_hot.join(small_hot, keys, how))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import MS_PER_DAY, ms_to_date, ms_to_hour
+from shoplens.operators.joins import join_hot_split
 from shoplens.operators.ranking import first_per_key
 from shoplens.schemas import DAU_COLUMNS, LAUNCH_FIELDS
 
@@ -165,13 +166,13 @@ def exclude_seen_as_of(batch: DataFrame, seen: DataFrame, as_of: str) -> DataFra
     processing day behaves just after midnight.
     """
     seen_today = seen.where(F.col("log_date") == F.lit(as_of).cast("date")).select("mid").distinct()
-    return batch.join(seen_today, on="mid", how="left_anti")
+    return join_hot_split(batch, seen_today, ["mid"], "left_anti")
 
 
 def exclude_seen_by_day(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Drops batch launches whose device was already seen on the launch's own day."""
     seen_days = seen.select("mid", "log_date").distinct()
-    return batch.join(seen_days, on=["mid", "log_date"], how="left_anti")
+    return join_hot_split(batch, seen_days, ["mid", "log_date"], "left_anti")
 
 
 def seen_devices(launches: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Sale lines are order lines whose order is a kept order (usable, latest message
 per id). Buyer and product attributes are optional (left joins). The product
 table is a fixed catalogue of a few thousand rows and is broadcast behind a
-row-count check; buyers grow with the business, so that join is left to the
-planner and AQE (which splits a hot buyer's partition).
+row-count check. Orders and buyers grow with the business: those joins
+shuffle, and a hot order or buyer is split off and joined map-side
+(``joins.join_hot_split``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import shares_token
-from shoplens.operators.joins import broadcast_if_small
+from shoplens.operators.joins import broadcast_if_small, join_hot_split
 
 def products(sku_info: DataFrame) -> DataFrame:
     """Product attributes, broadcast when the catalogue is within the size bound."""
@@ -34,12 +35,15 @@ def sale_lines(
     orders = kept.select(
         F.col("id").alias("order_id"), "user_id", "province_id", F.col("create_date").alias("dt")
     )
-    lines = order_detail.select(
-        "order_detail_id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"
-    ).join(orders, "order_id", "inner")
+    lines = join_hot_split(
+        order_detail.select("order_detail_id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
+        orders,
+        ["order_id"],
+        "inner",
+    )
     if user_info is not None:
         users = user_info.select("user_id", "user_gender", "user_age", "user_level")
-        lines = lines.join(users, "user_id", "left")
+        lines = join_hot_split(lines, users, ["user_id"], "left")
     if sku_info is not None:
         prods = sku_info.select(
             "sku_id",
