@@ -26,13 +26,25 @@ HOT_PARTS = 64
 
 
 def hot_keys(big: DataFrame, keys: list[str], parts: int = HOT_PARTS) -> list[tuple]:
-    """Non-null keys holding at least ``1/parts`` of ``big``'s rows (at most ``parts``)."""
-    n = big.count()
-    if n == 0:
-        return []
-    counts = big.where(_all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_c"))
-    hot = counts.where(F.col("_c") * F.lit(parts) >= F.lit(n)).limit(parts).collect()
-    return [tuple(r[k] for k in keys) for r in hot]
+    """Non-null keys holding at least ``1/parts`` of ``big``'s rows (at most ``parts``).
+
+    One job: the ``parts`` most frequent keys and the row total come from the
+    same grouped count (its shuffle is reused), so ``big`` is scanned once and
+    at most ``parts + 1`` rows reach the driver.
+    """
+    counts = big.groupBy(*keys).agg(F.count("*").alias("_c"))
+    top = (
+        counts.where(_all_present(keys))
+        .orderBy(F.desc("_c"))
+        .limit(parts)
+        .select(*keys, "_c", F.lit(None).cast("long").alias("_n"))
+    )
+    total = counts.agg(F.sum("_c").alias("_n")).select(
+        *[F.lit(None).cast(big.schema[k].dataType).alias(k) for k in keys], F.lit(None).cast("long").alias("_c"), "_n"
+    )
+    rows = top.unionByName(total).collect()
+    n = next((r["_n"] for r in rows if r["_n"] is not None), 0) or 0
+    return [tuple(r[k] for k in keys) for r in rows if r["_c"] is not None and r["_c"] * parts >= n > 0]
 
 
 def _all_present(keys: list[str]):
