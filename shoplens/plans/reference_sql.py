@@ -118,6 +118,12 @@ SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
   SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY msg_offset) AS rn FROM valid
 ) WHERE rn = 1"""
 
+DAU_FIRST_BATCH_RULE = L + """
+SELECT batch_no, mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY batch_no, ts, msg_offset) AS rn
+  FROM (SELECT *, msg_offset // 500 AS batch_no FROM valid)
+) WHERE rn = 1"""
+
 _CUT = """
 cut AS (SELECT msg_offset AS c FROM (
   SELECT msg_offset, row_number() OVER (ORDER BY msg_offset) AS rn, count(*) OVER () AS n FROM valid
@@ -498,5 +504,6 @@ QUERIES: dict[str, str] = {
     "dau_rows": DAU_TABLE,
     "change_feed_orders": CAPTURED_ORDER_TABLE,
     "dau_retention": DAU_RETENTION,
+    "dau_first_batch_rule": DAU_FIRST_BATCH_RULE,
     "realtime_hours_response": REALTIME_HOURS_RESPONSE,
 }
