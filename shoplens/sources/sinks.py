@@ -76,11 +76,14 @@ def merge_into(
     keys_may_move: bool = False,
     schema: StructType | None = None,
     partitions: Sequence | None = None,
+    before_write=None,
 ) -> list:
     """Upsert ``batch`` into the table at ``path``; returns the touched partitions.
 
     ``partitions`` may pass the batch's partition values when the caller
-    already knows them (saves one pass over the batch).
+    already knows them (saves one pass over the batch). ``before_write`` is
+    called with the touched partitions before anything is written (a job can
+    record them so that a replay after a crash still sees them).
 
     ``keep='first'`` keeps the row with the smallest ``order`` per key,
     ``'last'`` the largest. With ``keys_may_move`` a key whose partition value
@@ -98,12 +101,16 @@ def merge_into(
             return []
         stored = read_stored(spark, path, schema)
         if stored is None:
+            if before_write is not None:
+                before_write(sorted(touched))
             replace_partitions(batch_best, path, partition_col)
             return sorted(touched)
         stored = live_rows(stored.select(*batch_best.columns), keys)
         if keys_may_move:
             moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
             touched |= set(_values(moved, partition_col))
+        if before_write is not None:
+            before_write(sorted(touched))
         old = stored.where(F.col(partition_col).isin(sorted(touched)))
         merged = pick(old.unionByName(batch_best), list(keys), list(order))
         staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
@@ -179,3 +186,21 @@ def publish_kafka(df: DataFrame, servers: str, topic: str, value_col: str = "val
         .option("topic", topic)
         .save()
     )
+
+
+def touched_log(spark: SparkSession, path: str, batch_id: int, values: Sequence, column: str) -> list:
+    """Records a batch's touched partition values; returns them with any recorded earlier.
+
+    A batch replayed after a crash learns the partitions its first attempt
+    touched (for example the old day of a key that moved), so summaries of
+    those partitions are recounted too.
+    """
+    mine = f"{path.rstrip('/')}/batch_id={batch_id}"
+    earlier = []
+    if path_exists(spark, mine):
+        earlier = [r[0] for r in spark.read.parquet(mine).select(column).collect()]
+    union = sorted(set(earlier) | set(values))
+    if union and set(union) != set(earlier):
+        rows = spark.createDataFrame([(v,) for v in union], f"{column} date")
+        write_batch_scoped(rows, path, batch_id)
+    return union

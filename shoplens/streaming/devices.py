@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import launches as L
 from shoplens.schemas import STARTUP_LOGS
-from shoplens.sources.sinks import live_rows, merge_into, read_stored
+from shoplens.sources.sinks import live_rows, merge_into, read_stored, touched_log
 from shoplens.sources.tables import stream_table
 from shoplens.streaming.recount import replace_touched
 from shoplens.streaming.runner import run_available
@@ -34,6 +34,10 @@ class DeviceStore:
     def counts(self) -> str:
         return f"{self.root}/new_devices"
 
+    @property
+    def touched(self) -> str:
+        return f"{self.root}/_touched_days"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -42,8 +46,10 @@ class DeviceStore:
 def process_device_launches(spark: SparkSession, batch: DataFrame, batch_id: int, store: DeviceStore) -> None:
     valid = L.valid_launches(batch, dedupe=False)
     firsts = L.first_days(valid, "mid")
-    days = merge_into(
-        spark, firsts, store.first_seen, ["mid"], ["first_date"], "first_date", keep="first", keys_may_move=True
+    days: list = []
+    merge_into(
+        spark, firsts, store.first_seen, ["mid"], ["first_date"], "first_date", keep="first", keys_may_move=True,
+        before_write=lambda touched: days.extend(touched_log(spark, store.touched, batch_id, touched, "first_date")),
     )
     stored = read_stored(spark, store.first_seen)
     if stored is None or not days:

@@ -5,7 +5,9 @@ masks the rest, and upserts them into the order table (partitioned by
 ``create_date``) keyed by order id, the latest message winning. An id re-sent
 with another creation day leaves its old day. Hourly order value is then
 recounted for the touched days, so a re-sent id counts once, in the hour of
-its kept row. Nothing is dropped for lateness.
+its kept row. Nothing is dropped for lateness. The touched days are recorded
+before the order table is rewritten, so a batch replayed after a crash
+recounts every day its first attempt changed.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import changes as C
 from shoplens.operators import orders as O
 from shoplens.schemas import CHANGE_ENTRIES, ORDER_INFO, STORED_ORDER_COLUMNS
-from shoplens.sources.sinks import live_rows, merge_into, read_stored, write_batch_scoped
+from shoplens.sources.sinks import live_rows, merge_into, read_stored, touched_log, write_batch_scoped
 from shoplens.sources.tables import stream_table
 from shoplens.streaming.recount import replace_touched
 from shoplens.streaming.runner import run_available, start
@@ -50,6 +52,10 @@ class OrderStore:
     def undecodable(self) -> str:
         return f"{self.root}/undecodable"
 
+    @property
+    def touched(self) -> str:
+        return f"{self.root}/_touched_days"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -75,10 +81,12 @@ def process_order_messages(spark: SparkSession, batch: DataFrame, batch_id: int,
     try:
         write_batch_scoped(O.order_rejects(batch), store.rejects, batch_id)
         parsed = O.parse_orders(batch)
-        days = merge_into(
-            spark, parsed, store.orders, ["id"], ["msg_offset"], "create_date", keep="last", keys_may_move=True
+        recorded: list = []
+        merge_into(
+            spark, parsed, store.orders, ["id"], ["msg_offset"], "create_date", keep="last", keys_may_move=True,
+            before_write=lambda days: recorded.extend(touched_log(spark, store.touched, batch_id, days, "create_date")),
         )
-        recount_hourly_gmv(spark, store, days)
+        recount_hourly_gmv(spark, store, recorded)
     finally:
         batch.unpersist()
 
@@ -140,10 +148,12 @@ def process_change_entries(spark: SparkSession, batch: DataFrame, batch_id: int,
         rows = C.order_rows_from_images(images)
         write_batch_scoped(O.order_rejects(rows), store.rejects, batch_id)
         typed = O.type_orders(O.usable_orders(rows), keep=("seq", "row_index"))
-        days = merge_into(
-            spark, typed, store.orders, ["id"], ["seq", "row_index"], "create_date", keep="last", keys_may_move=True
+        recorded: list = []
+        merge_into(
+            spark, typed, store.orders, ["id"], ["seq", "row_index"], "create_date", keep="last", keys_may_move=True,
+            before_write=lambda days: recorded.extend(touched_log(spark, store.touched, batch_id, days, "create_date")),
         )
-        recount_hourly_gmv(spark, store, days)
+        recount_hourly_gmv(spark, store, recorded)
         images.unpersist()
     finally:
         batch.unpersist()

@@ -260,3 +260,23 @@ def test_first_arrival_rule_keeps_the_first_stored_row(spark, scratch):
     assert got[("m1", "2024-03-08")] == DAY + 5 * H  # arrived first, kept although a later message is earlier
     everything = spark.createDataFrame([r for b in BATCHES for r in b], STARTUP_LOGS)
     assert len(got) == L.dau_rows(everything).count()
+
+
+def test_replay_after_a_crash_recounts_the_day_an_order_left(spark, scratch, monkeypatch):
+    import pytest
+
+    store = orders.OrderStore(os.path.join(scratch, "gmv"))
+    first = spark.createDataFrame([order(0, "a", "2024-03-07 10:00:00"), order(1, "b", "2024-03-07 11:00:00")], ORDER_INFO)
+    moved = spark.createDataFrame([order(2, "a", "2024-03-08 09:00:00")], ORDER_INFO)
+    orders.process_order_messages(spark, first, 0, store)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the recount")
+
+    monkeypatch.setattr(orders, "recount_hourly_gmv", stop)
+    with pytest.raises(RuntimeError):
+        orders.process_order_messages(spark, moved, 1, store)
+    monkeypatch.undo()
+    orders.process_order_messages(spark, moved, 1, store)
+    hourly = {(r.create_date.isoformat(), r.create_hour): r.orders for r in orders.read_hourly_gmv(spark, store).collect()}
+    assert hourly == {("2024-03-07", "11"): 1, ("2024-03-08", "09"): 1}
