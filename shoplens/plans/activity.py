@@ -14,6 +14,7 @@ from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import first_per_key
 from shoplens.operators.reports import cumulative_by_hour
 from shoplens.operators.selection import lower_median
+from shoplens.sources.sinks import replace_partitions
 from shoplens.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-08"
@@ -294,3 +295,22 @@ def dau_retention(spark: SparkSession, folder: str, gaps: tuple[int, ...] = (1,
         F.count("back").alias("retained"),
         (F.count("back") / F.count("*")).alias("retention"),
     )
+
+
+def write_hour_sketches(spark: SparkSession, folder: str, path: str, days: list[str] | None = None) -> None:
+    """Stores one device sketch per (day, hour) in a day-partitioned table.
+
+    Only the given days (or all) are rewritten, so a daily job adds the new
+    day and long histories are never rescanned for estimates.
+    """
+    valid = L.valid_launches(_launch_table(spark, folder), dedupe=False, days=days)
+    sketches = valid.groupBy("log_date", "log_hour").agg(F.hll_sketch_agg("mid", SKETCH_LG_K).alias("sketch"))
+    replace_partitions(sketches, path, "log_date")
+
+
+def approx_active_over_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
+    """Estimated distinct devices active on any day in ``[start, end]``, from stored sketches."""
+    stored = spark.read.parquet(path).where(
+        (F.col("log_date") >= F.lit(start).cast("date")) & (F.col("log_date") <= F.lit(end).cast("date"))
+    )
+    return stored.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("devices_estimate"))

@@ -188,3 +188,20 @@ def test_running_high_mark_by_brute_force(spark):
         high = ts if high is None else max(high, ts)
     got = sorted(tuple(r) for r in running_high_mark(df, 3_600_000).collect())
     assert got == want
+
+
+def test_stored_sketches_estimate_actives_over_a_range(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators import launches as L
+    from shoplens.sources.tables import read_table
+
+    folder = _folder("sf0.01")
+    path = os.path.join(scratch, "sketches")
+    activity.write_hour_sketches(spark, folder, path, days=["2024-03-01", "2024-03-02"])
+    activity.write_hour_sketches(spark, folder, path)
+    activity.write_hour_sketches(spark, folder, path, days=["2024-03-03"])
+    est = activity.approx_active_over_range(spark, path, "2024-03-01", "2024-03-07").first()[0]
+    valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    exact = valid.where(F.col("log_date").between("2024-03-01", "2024-03-07")).select("mid").distinct().count()
+    assert abs(est - exact) <= 0.05 * exact
