@@ -67,5 +67,26 @@ def start_intake(spark: SparkSession, log_lines: DataFrame, store: IntakeStore,
     return start(log_lines, lambda df, bid: process_log_lines(spark, df, bid, store), store.checkpoint, trigger, "intake")
 
 
+def launches_from_archive(spark: SparkSession, archive: str, days: list[str] | None = None) -> DataFrame:
+    """Launch records read back from the archive, for rebuilding DAU days.
+
+    Archive lines are stamped JSON bodies; launch lines are those whose
+    ``type`` is exactly 'startup', and ``ts`` is the intake stamp. The archive
+    keeps no topic offset, so ``msg_offset`` is a hash of the line: it only
+    breaks ties between launches of one device at the same millisecond.
+    ``days`` limits the read to those archive partitions.
+    """
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.launches import launches_from_messages
+
+    lines = spark.read.text(archive)
+    if days:
+        lines = lines.where(F.col("log_date").isin(*[F.lit(d).cast("date") for d in days]))
+    messages = lines.select(F.col("value"), F.xxhash64("value").alias("msg_offset"))
+    launches = launches_from_messages(messages)
+    return launches.where(F.col("type") == F.lit("startup"))
+
+
 def read_topics(spark: SparkSession, store: IntakeStore) -> DataFrame:
     return spark.read.parquet(store.topics).select("line_id", "topic", "log_date", "value")

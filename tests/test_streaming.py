@@ -280,3 +280,26 @@ def test_replay_after_a_crash_recounts_the_day_an_order_left(spark, scratch, mon
     orders.process_order_messages(spark, moved, 1, store)
     hourly = {(r.create_date.isoformat(), r.create_hour): r.orders for r in orders.read_hourly_gmv(spark, store).collect()}
     assert hourly == {("2024-03-07", "11"): 1, ("2024-03-08", "09"): 1}
+
+
+def test_backfill_from_the_intake_archive_rebuilds_dau(spark, scratch):
+    import json
+
+    from shoplens.schemas import LOG_LINES
+    from shoplens.streaming import intake
+
+    # made-up collector input: launches, an event, a client ts that the stamp replaces, a broken body
+    bodies = [
+        {"type": "startup", "mid": "m1", "uid": "1", "os": "ios", "appid": "shop", "area": "a", "ch": "c", "vs": "1"},
+        {"type": "startup", "mid": "m1", "uid": "1", "os": "ios", "appid": "shop", "area": "a", "ch": "c", "vs": "1", "ts": 5},
+        {"type": "event", "mid": "m1", "evid": "coupon", "pgid": 1, "npgid": 2, "itemid": 3},
+        {"type": "startup", "mid": "m2", "uid": None, "os": "android", "appid": "shop", "area": "b", "ch": "d", "vs": "2"},
+    ]
+    rows = [(i, DAY + i * H, json.dumps(b)) for i, b in enumerate(bodies)] + [(9, DAY, '{"type": "startup"')]
+    store = intake.IntakeStore(os.path.join(scratch, "intake"))
+    intake.process_log_lines(spark, spark.createDataFrame(rows, LOG_LINES), 0, store)
+    launches = intake.launches_from_archive(spark, store.archive)
+    dstore = dau.DauStore(os.path.join(scratch, "dau"))
+    dau.backfill_dau(spark, launches, dstore)
+    got = sorted((r.mid, r.log_date.isoformat(), r.ts, r.log_hour) for r in dau.read_dau(spark, dstore).collect())
+    assert got == [("m1", "2024-03-08", DAY, "00"), ("m2", "2024-03-08", DAY + 3 * H, "03")]
