@@ -198,3 +198,35 @@ def category_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(S.line_amount()).cast("decimal(38,2)").alias("amount"),
         F.count("*").alias("lines"),
     )
+
+
+def sale_detail_response(
+    spark: SparkSession,
+    folder: str,
+    d: str = DEFAULT_DAY,
+    keyword: str = DEFAULT_KEYWORD,
+    offset: int = 0,
+    size: int = 20,
+) -> DataFrame:
+    """One row answering a sales search: total, age bands, gender shares and a page of lines.
+
+    ``age_bands``, ``genders`` and ``detail`` are arrays (bands in their fixed
+    order, genders by code, lines by position).
+    """
+    from shoplens.operators.reports import single_row
+
+    page = sale_detail_search(spark, folder, d, keyword, offset, size)
+    total = _matches(spark, folder, d, keyword).agg(F.count("*").alias("total"))
+    detail = page.agg(F.sort_array(F.collect_list(F.struct(*[c for c in page.columns if c != "total"]))).alias("detail"))
+    bands = age_band_share(spark, folder, d, keyword).withColumn(
+        "order", F.array_position(F.array(*[F.lit(b) for b in BANDS]), F.col("band"))
+    )
+    band_arr = bands.agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.struct("order", "band", "lines", "share_pct"))),
+            lambda x: F.struct(x["band"].alias("band"), x["lines"].alias("lines"), x["share_pct"].alias("share_pct")),
+        ).alias("age_bands")
+    )
+    genders = gender_share(spark, folder, d, keyword)
+    gender_arr = genders.agg(F.sort_array(F.collect_list(F.struct("user_gender", "lines", "share_pct"))).alias("genders"))
+    return single_row(total, band_arr, gender_arr, detail)

@@ -205,3 +205,29 @@ def test_stored_sketches_estimate_actives_over_a_range(spark, scratch):
     valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
     exact = valid.where(F.col("log_date").between("2024-03-01", "2024-03-07")).select("mid").distinct().count()
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_sale_detail_response_agrees_with_its_parts(spark):
+    from shoplens.plans import sales
+
+    folder = _folder("sf0.01")
+    r = sales.sale_detail_response(spark, folder, offset=3, size=5).collect()
+    assert len(r) == 1
+    r = r[0]
+    page = sales.sale_detail_search(spark, folder, offset=3, size=5).collect()
+    assert r.total == page[0].total
+    assert [x.order_detail_id for x in r.detail] == [p.order_detail_id for p in sorted(page, key=lambda p: p.position)]
+    assert [b.band for b in r.age_bands] == ["<20", "20-29", ">=30"]
+    bands = {b.band: b.lines for b in sales.age_band_share(spark, folder).collect()}
+    assert {b.band: b.lines for b in r.age_bands} == bands
+    assert {g.user_gender: g.lines for g in r.genders} == {
+        g.user_gender: g.lines for g in sales.gender_share(spark, folder).collect()
+    }
+
+
+def test_sale_detail_response_for_a_day_without_sales(spark):
+    from shoplens.plans import sales
+
+    r = sales.sale_detail_response(spark, _folder("sf0.01"), d="1999-01-01").first()
+    assert r.total == 0 and r.detail == [] and r.genders == []
+    assert [(b.band, b.lines, b.share_pct) for b in r.age_bands] == [("<20", 0, None), ("20-29", 0, None), (">=30", 0, None)]
