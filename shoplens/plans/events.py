@@ -41,3 +41,46 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def parse_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed behaviour events straight from the intake's raw log bodies."""
     return E.events_from_log_lines(read_table(spark, folder, "log_lines"))
+
+
+def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed-in users per day who clicked an item, then also carted, then also ordered.
+
+    A user reaches a step on a day when they did it and every earlier step that
+    day: ``clicked`` counts users with a ``clickItem`` event, ``carted`` those
+    of them with an ``addCart`` event, ``ordered`` those of them with a kept
+    order created that day. Step flags of events and orders are stacked and
+    folded per (day, user) in one aggregate, so no join is needed.
+    """
+    from shoplens.operators import orders as O
+
+    ev = (
+        E.valid_events(read_table(spark, folder, "event_logs"), ["uid", "evid"])
+        .where(F.col("uid").isNotNull() & F.col("evid").isin("clickItem", "addCart"))
+        .select(
+            F.col("event_date").alias("day"),
+            "uid",
+            (F.col("evid") == "clickItem").alias("click"),
+            (F.col("evid") == "addCart").alias("cart"),
+            F.lit(False).alias("order"),
+        )
+    )
+    od = (
+        O.kept_orders(read_table(spark, folder, "order_info"), ["user_id", "create_date"])
+        .where(F.col("user_id").isNotNull())
+        .select(
+            F.col("create_date").alias("day"),
+            F.col("user_id").alias("uid"),
+            F.lit(False).alias("click"),
+            F.lit(False).alias("cart"),
+            F.lit(True).alias("order"),
+        )
+    )
+    per_user = ev.unionByName(od).groupBy("day", "uid").agg(
+        F.bool_or("click").alias("c"), F.bool_or("cart").alias("a"), F.bool_or("order").alias("o")
+    )
+    return per_user.groupBy("day").agg(
+        F.count_if(F.col("c")).alias("clicked"),
+        F.count_if(F.col("c") & F.col("a")).alias("carted"),
+        F.count_if(F.col("c") & F.col("a") & F.col("o")).alias("ordered"),
+    )

@@ -438,6 +438,23 @@ SELECT
   (SELECT map_from_entries(list({'k': log_hour, 'v': CAST(n AS DOUBLE)} ORDER BY log_hour))
    FROM (SELECT log_hour, count(*) AS n FROM dau WHERE log_date = DATE '2024-03-07' GROUP BY 1)) AS yesterday"""
 
+FUNNEL_BY_DAY = _with(USABLE_ORDERS, KEPT_ORDERS) + f""",
+ev AS (
+  SELECT DISTINCT msg_offset, uid, evid, {_DATE.format(ts="ts")} AS day
+  FROM event_logs WHERE ts IS NOT NULL AND uid IS NOT NULL AND evid IN ('clickItem', 'addCart')
+),
+days AS (SELECT DISTINCT day, uid FROM ev UNION SELECT DISTINCT create_date, user_id FROM kept WHERE user_id IS NOT NULL),
+flags AS (
+  SELECT d.day, d.uid,
+    EXISTS (SELECT 1 FROM ev WHERE ev.day = d.day AND ev.uid = d.uid AND evid = 'clickItem') AS c,
+    EXISTS (SELECT 1 FROM ev WHERE ev.day = d.day AND ev.uid = d.uid AND evid = 'addCart') AS a,
+    EXISTS (SELECT 1 FROM kept k WHERE k.create_date = d.day AND k.user_id = d.uid) AS o
+  FROM days d
+)
+SELECT day, count(*) FILTER (WHERE c) AS clicked, count(*) FILTER (WHERE c AND a) AS carted,
+       count(*) FILTER (WHERE c AND a AND o) AS ordered
+FROM flags GROUP BY day"""
+
 DAU_RETENTION = L + """,
 active AS (SELECT DISTINCT mid, log_date FROM valid)
 SELECT a.log_date, k.days_later, count(*) AS active, count(b.mid) AS retained,
@@ -504,6 +521,7 @@ QUERIES: dict[str, str] = {
     "dau_rows": DAU_TABLE,
     "change_feed_orders": CAPTURED_ORDER_TABLE,
     "dau_retention": DAU_RETENTION,
+    "funnel_by_day": FUNNEL_BY_DAY,
     "dau_first_batch_rule": DAU_FIRST_BATCH_RULE,
     "realtime_hours_response": REALTIME_HOURS_RESPONSE,
 }
