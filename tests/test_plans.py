@@ -21,6 +21,7 @@ QUERIES = sorted(
     for name, fn in inspect.getmembers(m, inspect.isfunction)
     if fn.__module__ == m.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+    and all(p.default is not inspect.Parameter.empty for p in list(inspect.signature(fn).parameters.values())[2:])
 )
 
 
