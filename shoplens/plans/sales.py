@@ -211,22 +211,53 @@ def sale_detail_response(
     """One row answering a sales search: total, age bands, gender shares and a page of lines.
 
     ``age_bands``, ``genders`` and ``detail`` are arrays (bands in their fixed
-    order, genders by code, lines by position).
+    order, genders by code, lines by position). All parts derive from one
+    matched-lines plan, so its joins are planned (and their shuffles reused)
+    once.
     """
+    from pyspark.sql import Window
+
     from shoplens.operators.reports import single_row
 
-    page = sale_detail_search(spark, folder, d, keyword, offset, size)
-    total = _matches(spark, folder, d, keyword).agg(F.count("*").alias("total"))
-    detail = page.agg(F.sort_array(F.collect_list(F.struct(*[c for c in page.columns if c != "total"]))).alias("detail"))
-    bands = age_band_share(spark, folder, d, keyword).withColumn(
-        "order", F.array_position(F.array(*[F.lit(b) for b in BANDS]), F.col("band"))
+    matched = _matches(spark, folder, d, keyword).select(
+        "order_detail_id", "sku_name", "user_gender", "user_age", "sku_num"
     )
-    band_arr = bands.agg(
+    band = S.age_band()
+    counts = matched.agg(
+        F.count("*").alias("total"),
+        *[F.count_if(band == F.lit(b)).alias(f"b{i}") for i, b in enumerate(BANDS)],
+    )
+    banded = F.col("b0") + F.col("b1") + F.col("b2")
+    totals = counts.select(
+        "total",
+        F.array(
+            *[
+                F.struct(
+                    F.lit(b).alias("band"),
+                    F.col(f"b{i}").alias("lines"),
+                    F.when(banded > 0, F.col(f"b{i}") * F.lit(100.0) / banded).alias("share_pct"),
+                )
+                for i, b in enumerate(BANDS)
+            ]
+        ).alias("age_bands"),
+    )
+    per_gender = matched.where(F.col("user_gender").isNotNull()).groupBy("user_gender").agg(F.count("*").alias("lines"))
+    genders = per_gender.agg(
+        F.sum("lines").alias("n"), F.sort_array(F.collect_list(F.struct("user_gender", "lines"))).alias("g")
+    ).select(
         F.transform(
-            F.sort_array(F.collect_list(F.struct("order", "band", "lines", "share_pct"))),
-            lambda x: F.struct(x["band"].alias("band"), x["lines"].alias("lines"), x["share_pct"].alias("share_pct")),
-        ).alias("age_bands")
+            "g",
+            lambda x: F.struct(
+                x["user_gender"].alias("user_gender"),
+                x["lines"].alias("lines"),
+                (x["lines"] * F.lit(100.0) / F.col("n")).alias("share_pct"),
+            ),
+        ).alias("genders")
+    )
+    page = matched.orderBy("order_detail_id").offset(offset).limit(size)
+    ranked = page.select(
+        (F.row_number().over(Window.orderBy("order_detail_id")) + F.lit(offset)).cast("long").alias("position"),
+        "order_detail_id", "sku_name", "user_gender", "user_age", "sku_num",
     )
-    genders = gender_share(spark, folder, d, keyword)
-    gender_arr = genders.agg(F.sort_array(F.collect_list(F.struct("user_gender", "lines", "share_pct"))).alias("genders"))
-    return single_row(total, band_arr, gender_arr, detail)
+    detail = ranked.agg(F.sort_array(F.collect_list(F.struct(*ranked.columns))).alias("detail"))
+    return single_row(totals, genders, detail)
