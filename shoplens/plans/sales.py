@@ -71,17 +71,19 @@ def sale_detail_search(
     matched = _matches(spark, folder, d, keyword).select(
         "order_detail_id", "sku_name", "user_gender", "user_age", "sku_num"
     )
-    total = matched.count()
     page = matched.orderBy("order_detail_id").offset(offset).limit(size)
-    w = Window.orderBy("order_detail_id")
-    return page.select(
-        (F.row_number().over(w) + F.lit(offset)).cast("long").alias("position"),
-        "order_detail_id",
-        "sku_name",
-        "user_gender",
-        "user_age",
-        "sku_num",
-        F.lit(total).cast("long").alias("total"),
+    ranked = page.select(
+        (F.row_number().over(Window.orderBy("order_detail_id")) + F.lit(offset)).cast("long").alias("position"),
+        "order_detail_id", "sku_name", "user_gender", "user_age", "sku_num",
+        F.lit(None).cast("long").alias("total"),
+    )
+    total = matched.agg(F.count("*").alias("total")).select(
+        *[F.lit(None).cast(ranked.schema[c].dataType).alias(c) for c in ranked.columns if c != "total"], "total"
+    )
+    # At most size + 1 rows: the page and the one-row total, so one task spreads the total.
+    stacked = ranked.unionByName(total)
+    return stacked.withColumn("total", F.max("total").over(Window.partitionBy())).where(
+        F.col("position").isNotNull()
     )
 
 
