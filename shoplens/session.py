@@ -7,6 +7,8 @@ sub-folder so that runs never see each other's files.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,15 +19,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
-    under ``spark.sql.warehouse.dir`` (shared storage on a cluster), which is
-    then registered as the session's checkpoint folder.
+    It is named by ``spark.checkpoint.dir``. Only a session that runs in one local
+    process may leave that unset; it gets a temporary folder of its own.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
         path = sc.getCheckpointDir()
     return path.rstrip("/")
 
@@ -52,6 +54,21 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def child_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly under ``path`` whose names start with ``prefix``, oldest first."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [s for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+    return [s.getPath().toString() for s in sorted(found, key=lambda s: s.getModificationTime())]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself in the same run (staging output)."""
     fs, hpath = _fs_path(spark, path)

@@ -7,6 +7,10 @@ starting with ``_`` are invisible to readers) and swaps the touched partitions
 in with dynamic partition overwrite. Re-applying a batch yields the same table,
 so a replayed micro-batch changes nothing. It assumes one writer per table.
 
+The swap deletes a partition before its new files move in. A job stopped in
+between leaves its complete staging folder behind, and the next merge into the
+table applies that first (``finish_swaps``), so no stored row is lost.
+
 A table format with ``MERGE INTO`` (Delta, Iceberg) can replace this module
 without touching the jobs: they only call ``merge_into`` and
 ``replace_partitions``.
@@ -22,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplens.operators.ranking import first_per_key, last_per_key
-from shoplens.session import path_exists, remove_own_path
+from shoplens.session import child_dirs, path_exists, remove_own_path, touch
+
+STAGING = "_staging-"
+APPLIED = "_APPLIED"
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -52,6 +59,30 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def swap_in(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, also=None) -> None:
+    """Replace the partitions in ``rows``, which may be read from the table itself, by way of a staging folder.
+
+    ``also`` gets the staged rows and returns what is swapped in.
+    """
+    staging = f"{path.rstrip('/')}/{STAGING}{uuid.uuid4().hex[:12]}"
+    balanced(rows, partition_col).write.partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
+    replace_partitions(also(staged) if also else staged, path, partition_col)
+    remove_own_path(spark, staging)
+
+
+def finish_swaps(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
+    """Apply staging folders that a stopped job had written in full but not swapped in, or not removed.
+
+    Staging folders without Spark's success file never reached the table and are passed over.
+    """
+    for staging in child_dirs(spark, path, STAGING):
+        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{APPLIED}"):
+            staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
+            replace_partitions(staged, path, partition_col)
+            touch(spark, f"{staging}/{APPLIED}")
+
+
 def _values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
@@ -99,7 +130,8 @@ def merge_into(
         touched = set(partitions) if partitions is not None else set(_values(batch_best, partition_col))
         if not touched:
             return []
-        stored = read_stored(spark, path, schema)
+        finish_swaps(spark, path, batch_best.schema, partition_col)
+        stored = read_stored(spark, path, schema or batch_best.schema)
         if stored is None:
             if before_write is not None:
                 before_write(sorted(touched))
@@ -113,18 +145,16 @@ def merge_into(
             before_write(sorted(touched))
         old = stored.where(F.col(partition_col).isin(sorted(touched)))
         merged = pick(old.unionByName(batch_best), list(keys), list(order))
-        staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-        balanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
-        if keys_may_move:
-            present = set(_values(staged, partition_col))
-            empty = sorted(touched - present)
-            if empty:
-                markers = spark.createDataFrame([(v,) for v in empty], staged.select(partition_col).schema)
-                fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema if f.name != partition_col]
-                staged = staged.unionByName(markers.select(*fill, partition_col).select(*staged.columns))
-        replace_partitions(staged, path, partition_col)
-        remove_own_path(spark, staging)
+
+        def with_markers(staged: DataFrame) -> DataFrame:
+            empty = sorted(touched - set(_values(staged, partition_col))) if keys_may_move else []
+            if not empty:
+                return staged
+            markers = spark.createDataFrame([(v,) for v in empty], staged.select(partition_col).schema)
+            fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema if f.name != partition_col]
+            return staged.unionByName(markers.select(*fill, partition_col).select(*staged.columns))
+
+        swap_in(spark, merged, path, partition_col, with_markers)
         return sorted(touched)
     finally:
         batch_best.unpersist()
@@ -141,16 +171,14 @@ def union_into(
     touched = list(partitions) if partitions is not None else _values(rows, partition_col)
     if not touched:
         return []
+    finish_swaps(spark, path, rows.schema, partition_col)
     stored = read_stored(spark, path, rows.schema)
     if stored is None:
         replace_partitions(rows.distinct(), path, partition_col)
         return sorted(touched)
     old = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns)
     merged = old.unionByName(rows).distinct()
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    balanced(merged, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    replace_partitions(spark.read.schema(rows.schema).parquet(staging).select(*rows.columns), path, partition_col)
-    remove_own_path(spark, staging)
+    swap_in(spark, merged, path, partition_col)
     return sorted(touched)
 
 
