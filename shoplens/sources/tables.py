@@ -7,7 +7,8 @@ callers select and filter and let the scan read only what they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -60,8 +61,18 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def message_id() -> Column:
+    """One number for a Kafka message: unique over all partitions of a topic, and rising with its timestamp.
+
+    Offsets repeat from partition to partition. The number holds the milliseconds, then the
+    partition and the end of the offset, which tells apart 4,096 messages of one millisecond in
+    each of 1,024 partitions.
+    """
+    return F.expr("shiftleft(unix_millis(timestamp), 22) | shiftleft(bigint(partition) & 1023, 12) | (offset & 4095)")
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
-    """Messages of a Kafka topic as ``value STRING`` (needs the Kafka connector).
+    """Messages of a Kafka topic as ``value STRING`` and ``msg_offset`` (needs the Kafka connector).
 
     Offsets come from the query checkpoint; ``starting`` only applies to a new query.
     """
@@ -71,7 +82,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .load()
-        .selectExpr("CAST(value AS STRING) AS value", "offset AS msg_offset")
+        .selectExpr("CAST(value AS STRING) AS value", "timestamp", "partition", "offset")
+        .select("value", message_id().alias("msg_offset"))
     )
 
 
