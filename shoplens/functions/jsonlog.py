@@ -13,21 +13,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELDS_TYPE = "map<string,variant>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _object(body: Column, kind: str) -> Column:
+    """The body read as ``kind``; null unless the whole text is one JSON object.
+
+    The parser stops after the first value, so the body is read as a member that
+    another one follows: text behind the object makes that one unreadable.
+    """
+    record = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"whole":1}')), f"body {kind}, whole int", STRICT)
+    return F.when(record["whole"] == 1, record["body"])
 
 
 def object_fields(body: Column) -> Column:
     """Top-level fields of a JSON object body; null when the body is not an object."""
-    return F.from_json(body, FIELDS_TYPE)
+    return _object(body, FIELDS_TYPE)
 
 
 def is_object(body: Column) -> Column:
     """True when the body is a JSON object (cheap form: values kept as text)."""
-    return F.from_json(body, "map<string,string>").isNotNull()
+    return _object(body, "map<string,string>").isNotNull()
 
 
 def typed_record(body: Column, ddl: str) -> Column:
     """The body bound to a struct schema given as DDL; unfit values become null."""
-    return F.from_json(body, ddl)
+    return F.from_json(body, ddl, STRICT)
 
 
 def stamp(fields: Column, received_ms: Column) -> Column:

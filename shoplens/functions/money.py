@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 
 
 def is_amount_ok(amount: Column) -> Column:
-    """Null, or a decimal number once surrounding spaces are trimmed."""
-    return amount.isNull() | F.trim(amount).rlike(DECIMAL_PATTERN)
+    """Null, or a decimal number that fits the amount type once surrounding spaces are trimmed."""
+    return amount.isNull() | (F.trim(amount).rlike(DECIMAL_PATTERN) & to_amount(amount).isNotNull())
 
 
 def to_amount(amount: Column) -> Column:

@@ -19,7 +19,7 @@ MS_PER_HOUR = 3_600_000
 # Exact shape of an order creation time: yyyy-MM-dd HH:mm:ss with real field ranges.
 ORDER_TIME_PATTERN = (
     r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
-    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 )
 
 
