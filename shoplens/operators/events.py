@@ -17,14 +17,20 @@ EVENT_INT_FIELDS = ["pgid", "npgid", "itemid"]
 EVENT_RECORD_DDL = ", ".join([f"{f} string" for f in EVENT_TEXT_FIELDS] + [f"{f} int" for f in EVENT_INT_FIELDS])
 
 
-def valid_events(event_logs: DataFrame, columns: list[str] | None = None, tz: str = "UTC") -> DataFrame:
+def valid_events(
+    event_logs: DataFrame, columns: list[str] | None = None, tz: str = "UTC", dedupe: bool = True
+) -> DataFrame:
     """Distinct messages with a time, plus ``event_date`` and ``event_hour``.
 
+    ``dedupe=False`` leaves redelivered copies in, for results that they cannot change.
+
     ``columns`` prunes the scan to what the caller needs (``msg_offset`` and
     ``ts`` are always kept).
     """
     keep = ["msg_offset", "ts"] + [c for c in (columns or []) if c not in ("msg_offset", "ts")]
-    df = event_logs.select(*keep).where(F.col("ts").isNotNull()).dropDuplicates(["msg_offset"])
+    df = event_logs.select(*keep).where(F.col("ts").isNotNull())
+    if dedupe:
+        df = df.dropDuplicates(["msg_offset"])
     return df.withColumn("event_date", ms_to_date(F.col("ts"), tz)).withColumn(
         "event_hour", ms_to_hour(F.col("ts"), tz)
     )

@@ -4,7 +4,7 @@ Sale lines are order lines whose order is a kept order (usable, latest message
 per id). Buyer and product attributes are optional (left joins). The product
 table is a fixed catalogue of a few thousand rows and is broadcast behind a
 row-count check. Orders and buyers grow with the business: those joins
-shuffle, and a hot order or buyer is split off and joined map-side
+shuffle, and a hot buyer is split off and joined map-side
 (``joins.join_hot_split``).
 """
 
@@ -35,11 +35,9 @@ def sale_lines(
     orders = kept.select(
         F.col("id").alias("order_id"), "user_id", "province_id", F.col("create_date").alias("dt")
     )
-    lines = join_hot_split(
-        order_detail.select("order_detail_id", "order_id", "sku_id", "sku_name", "order_price", "sku_num"),
-        orders,
-        ["order_id"],
-        "inner",
+    # An order has few lines, so its id is never a hot key.
+    lines = order_detail.select("order_detail_id", "order_id", "sku_id", "sku_name", "order_price", "sku_num").join(
+        orders, "order_id"
     )
     if user_info is not None:
         users = user_info.select("user_id", "user_gender", "user_age", "user_level")
@@ -61,15 +59,11 @@ def line_amount() -> F.Column:
     return (F.col("order_price") * F.col("sku_num")).cast("decimal(38,2)")
 
 
-def keyword_lines(lines: DataFrame, d: str, keyword: str) -> DataFrame:
-    """Lines of day ``d`` whose own ``sku_name`` shares a token with ``keyword``.
-
-    An empty keyword (no tokens) matches every line of the day.
-    """
-    day_lines = lines.where(F.col("dt") == F.lit(d).cast("date"))
+def keyword_lines(lines: DataFrame, keyword: str | None) -> DataFrame:
+    """Lines whose own ``sku_name`` shares a token with ``keyword``; an empty keyword matches every line."""
     if keyword is None or keyword.strip() == "":
-        return day_lines
-    return day_lines.where(shares_token(F.col("sku_name"), keyword))
+        return lines
+    return lines.where(shares_token(F.col("sku_name"), keyword))
 
 
 def age_band() -> F.Column:

@@ -282,18 +282,21 @@ def dau_retention(spark: SparkSession, folder: str, gaps: tuple[int, ...] = (1,
     One row per (log_date, days_later) for each day with active devices and
     each gap in ``gaps``. The active sets are distinct (device, day) pairs; a
     device-day is matched with the same device ``k`` days on by an equi-join on
-    (device, target day), so each pair is looked up once.
+    (device, target day), so each pair is looked up once. Days whose target lies
+    past the last day with launches have no retention yet: null.
     """
     active = L.seen_devices(L.valid_launches(_launch_table(spark, folder), dedupe=False))
     targets = active.select(
         "mid", "log_date", F.explode(F.array(*[F.lit(k) for k in gaps])).alias("days_later")
     ).withColumn("target", F.date_add("log_date", F.col("days_later")))
     later = active.select("mid", F.col("log_date").alias("target"), F.lit(True).alias("back"))
+    last = active.agg(F.max("log_date")).first()[0]
+    known = F.date_add("log_date", F.col("days_later")) <= F.lit(last)
     joined = targets.join(later, ["mid", "target"], "left")
-    return joined.groupBy("log_date", "days_later").agg(
-        F.count("*").alias("active"),
-        F.count("back").alias("retained"),
-        (F.count("back") / F.count("*")).alias("retention"),
+    return joined.groupBy("log_date", "days_later").agg(F.count("*").alias("active"), F.count("back").alias("back")).select(
+        "log_date", "days_later", "active",
+        F.when(known, F.col("back")).alias("retained"),
+        F.when(known, F.col("back") / F.col("active")).alias("retention"),
     )
 
 

@@ -91,13 +91,13 @@ def gmv_hourly_comparison(spark: SparkSession, folder: str, d: str = DEFAULT_DAY
 
 
 def realtime_hours_response(
-    spark: SparkSession, folder: str, d: str = DEFAULT_DAY, metric: str = "dau"
+    spark: SparkSession, folder: str, d: str = DEFAULT_DAY, id: str = "dau"
 ) -> DataFrame:
     """One row of sparse hour -> value maps for ``d`` and the day before.
 
-    ``metric`` is 'dau', 'order_amount' or 'new_mid'; anything else raises.
+    ``id`` names the metric: 'dau', 'order_amount' or 'new_mid'; anything else raises.
     """
-    return R.hour_maps(_pair(spark, folder, metric, d))
+    return R.hour_maps(_pair(spark, folder, id, d))
 
 
 def realtime_totals(spark: SparkSession, folder: str, d: str = DEFAULT_DAY) -> DataFrame:
@@ -182,11 +182,9 @@ def day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     ).select("day", "m.metric", "m.v")
     prev = long.select(F.date_add("day", 1).alias("day"), "metric", F.col("v").alias("p"))
     joined = long.join(prev, ["day", "metric"], "left")
-    # Decimal arithmetic so that half-up rounding sees the exact quotient.
-    change = F.when(
-        F.col("p").isNotNull() & (F.col("p") != 0),
-        F.round((F.col("v") - F.col("p")) * F.lit(100) / F.col("p"), 2).cast("double"),
-    )
+    # Whole numbers of cents, so the exact quotient is rounded once, half away from zero.
+    hundredths = F.expr("(20000 * abs(v - p) + abs(p)) div (2 * abs(p))")
+    change = F.when(F.col("p") != 0, F.signum(F.col("v") - F.col("p")) * F.signum("p") * hundredths / 100)
     return joined.select(
         "day",
         "metric",

@@ -55,7 +55,7 @@ def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators import orders as O
 
     ev = (
-        E.valid_events(read_table(spark, folder, "event_logs"), ["uid", "evid"])
+        E.valid_events(read_table(spark, folder, "event_logs"), ["uid", "evid"], dedupe=False)
         .where(F.col("uid").isNotNull() & F.col("evid").isin("clickItem", "addCart"))
         .select(
             F.col("event_date").alias("day"),

@@ -150,13 +150,13 @@ def parse_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/orders")
 
 
-def parse_startup_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed launches written with their rejects; returns the parsed table."""
+def parse_startup_logs(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
+    """Parsed launches written with their rejects; dates and hours are those of ``tz``. Returns the parsed table."""
     root = run_dir(spark, "parse-launches")
     launches = read_table(spark, folder, "startup_logs")
     L.launch_rejects(launches).write.parquet(f"{root}/rejects")
     cols = L.LAUNCH_COLUMNS + ["log_date", "log_hour"]
-    L.valid_launches(launches).select(*cols).write.partitionBy("log_date").parquet(f"{root}/launches")
+    L.valid_launches(launches, tz).select(*cols).write.partitionBy("log_date").parquet(f"{root}/launches")
     return spark.read.parquet(f"{root}/launches").select(*cols)
 
 

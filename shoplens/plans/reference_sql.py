@@ -457,8 +457,9 @@ FROM flags GROUP BY day"""
 
 DAU_RETENTION = L + """,
 active AS (SELECT DISTINCT mid, log_date FROM valid)
-SELECT a.log_date, k.days_later, count(*) AS active, count(b.mid) AS retained,
-       count(b.mid) / count(*) AS retention
+SELECT a.log_date, k.days_later, count(*) AS active,
+       CASE WHEN a.log_date + k.days_later <= (SELECT max(log_date) FROM active) THEN count(b.mid) END AS retained,
+       CASE WHEN a.log_date + k.days_later <= (SELECT max(log_date) FROM active) THEN count(b.mid) / count(*) END AS retention
 FROM active a CROSS JOIN (VALUES (1), (7)) k(days_later)
 LEFT JOIN active b ON b.mid = a.mid AND b.log_date = a.log_date + k.days_later
 GROUP BY 1, 2"""

@@ -54,7 +54,10 @@ def sale_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, folder: str, d: str, keyword: str) -> DataFrame:
-    return S.keyword_lines(_lines(spark, folder, users=True), d, keyword)
+    """The day's matching lines with their buyers; both filters come before any join."""
+    kept = _kept(spark, folder, ["user_id", "province_id", "create_date"]).where(F.col("create_date") == F.lit(d).cast("date"))
+    details = S.keyword_lines(read_table(spark, folder, "order_detail"), keyword)
+    return S.sale_lines(details, kept, read_table(spark, folder, "user_info"))
 
 
 def sale_detail_search(

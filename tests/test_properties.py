@@ -133,7 +133,7 @@ def test_search_pages_tile_the_ranking(spark):
 @pytest.mark.parametrize("metric,by_hour", [("dau", "dau_by_hour"), ("order_amount", "gmv_by_hour")])
 def test_hour_maps_match_hourly_reports(spark, metric, by_hour):
     folder = _folder("sf0.01")
-    resp = dashboard.realtime_hours_response(spark, folder, metric=metric).first()
+    resp = dashboard.realtime_hours_response(spark, folder, id=metric).first()
     rows = getattr(dashboard, by_hour)(spark, folder).collect()
     assert resp.today == {r[0]: float(r[1]) for r in rows}
     prev = getattr(dashboard, by_hour)(spark, folder, d="2024-03-07").collect()
@@ -142,14 +142,14 @@ def test_hour_maps_match_hourly_reports(spark, metric, by_hour):
 
 def test_new_mid_hours_sum_to_new_devices(spark):
     folder = _folder("sf0.01")
-    resp = dashboard.realtime_hours_response(spark, folder, metric="new_mid").first()
+    resp = dashboard.realtime_hours_response(spark, folder, id="new_mid").first()
     cards = {r.id: r.value for r in dashboard.realtime_totals(spark, folder).collect()}
     assert sum(resp.today.values()) == cards["new_mid"]
 
 
 def test_unknown_metric_is_an_error(spark):
     with pytest.raises(ValueError):
-        dashboard.realtime_hours_response(spark, _folder("sf0.01"), metric="visits")
+        dashboard.realtime_hours_response(spark, _folder("sf0.01"), id="visits")
 
 
 def test_hourly_comparison_sums_to_daily_totals(spark):
