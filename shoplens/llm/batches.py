@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as a Python worker lives on between tasks beside its executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in order, cut so that ``column`` holds about ``most`` bytes in a slice.
 
@@ -24,6 +32,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        give_back_memory()
 
 
 def binary_slices(data: np.ndarray, ends: np.ndarray) -> pa.Array:

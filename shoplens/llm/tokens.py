@@ -3,7 +3,7 @@
 A tokenizer that splits at white space gives a text the ids of its words in a
 row. A batch of texts is cut into words, the different words among them are
 looked up or encoded, and their ids are laid out in text order by Arrow. The
-store of known words is bounded and emptied when full; it never changes a result.
+store of known words is bounded and never changes a result.
 """
 
 from __future__ import annotations
@@ -40,18 +40,21 @@ class WordIds:
     def __init__(self, path: str, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._max_words = max_words
 
     def ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._max_words:
-            self._known = {}
-        known = self._known
-        parts = {w: _parts(w) for w in words if w not in known}
-        new = list({p for ps in parts.values() for p in ps if p not in known})
+        if len(self._recent) > self._max_words // 2:  # words not seen since the last turn are forgotten
+            self._recent, self._older = {}, self._recent
+        known, older = self._recent, self._older
+        parts = [_parts(w) for w in words]
+        new = {p for ps in parts for p in ps if p not in known}
+        known.update((p, older[p]) for p in new if p in older)
+        new = [p for p in new if p not in older]
         coded = self._tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
         known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
-        return [known[w] if w in known else b"".join([known[p] for p in parts[w]]) for w in words]
+        return [known[ps[0]] if len(ps) == 1 else known[ps[0]] + known[ps[1]] for ps in parts]
 
 
 @lru_cache(maxsize=2)
