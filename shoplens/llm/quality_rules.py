@@ -151,7 +151,7 @@ def _shares(batch: pa.RecordBatch) -> pa.RecordBatch:
         often = np.repeat(times, at[each + 1] - at[each])
         found, where = np.unique(np.concatenate([own[each].astype(np.int64), three]), return_inverse=True)
         features.append(found.astype(np.int32))
-        shares.append(np.bincount(where, np.concatenate([times / max(times.sum(), 1), often / max(often.sum(), 1)]), len(found)))
+        shares.append(np.bincount(where, np.concatenate([times / max(times.sum(), 1), often / max(often.sum(), 1)]), len(found)).astype(np.float32))
     return pa.RecordBatch.from_arrays([batch["doc_id"], batch["good"], pa.array(features), pa.array(shares)], ["doc_id", "good", "features", "shares"])
 
 
@@ -165,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ngra
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") <= TRAINING_CHARS)
     found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text").mapInArrow(
         lambda batches: map(_shares, slices(batches, "text")),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, good boolean, features array<int>, shares array<double>",
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, good boolean, features array<int>, shares array<float>",
     )
     table = found.toArrow().sort_by("doc_id")
     lists = table["features"].combine_chunks()
