@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import documents as D
 from shoplens.operators import launches as L
+from shoplens.operators import messages as M
 from shoplens.operators import orders as O
 from shoplens.operators.selection import lower_median
 from shoplens.plans import sales as sales_plans
@@ -21,7 +22,7 @@ from shoplens.session import run_dir
 from shoplens.sources.sinks import merge_into, union_into
 from shoplens.sources.tables import read_table
 from shoplens.streaming import dau as dau_stream_job
-from shoplens.streaming import devices, events, intake, orders, tap
+from shoplens.streaming import coupons, devices, events, intake, mirror, orders, publish, tap
 
 # Hash buckets of the document collection (documents have no date to partition by).
 DOC_BUCKETS = 16
@@ -189,3 +190,37 @@ def append_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'movies')}/appended"
     D.appended(read_table(spark, folder, "movie_writes")).write.mode("append").parquet(path)
     return spark.read.parquet(path).select("write_seq", "doc_id", "movie_name")
+
+
+def order_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's order table as it stands after every insert, update and delete of the change feed."""
+    root = run_dir(spark, "order-mirror")
+    mirror.run_order_mirror(spark, folder, root)
+    return mirror.read_mirror(spark, root)
+
+
+def coupon_alerts(spark: SparkSession, folder: str, min_users: int = 3) -> DataFrame:
+    """Devices on which at least ``min_users`` users collected coupons within an hour, found while events stream in."""
+    root = run_dir(spark, "coupon-alerts")
+    coupons.run_coupon_alerts(spark, folder, root, min_users)
+    return coupons.read_alerts(spark, root)
+
+
+def publish_topics(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
+    """Every stamped app log and inserted order sent to its topic, on the brokers ``servers`` if given."""
+    root = run_dir(spark, "publish")
+    publish.run_publish(spark, folder, root, servers)
+    return publish.read_sent(spark, root)
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines and inserted orders that intake refuses, stored with the reason and their original text.
+
+    Change entries that can't be read are stored beside them, in ``undecodable``.
+    """
+    root = run_dir(spark, "rejected")
+    entries = read_table(spark, folder, "change_entries")
+    orders.undecodable_entries(entries).write.parquet(f"{root}/undecodable")
+    refused = M.refused_logs(read_table(spark, folder, "log_lines")).unionByName(M.refused_orders(entries))
+    refused.write.parquet(f"{root}/messages")
+    return spark.read.parquet(f"{root}/messages")

@@ -205,15 +205,9 @@ def sink_projection(df: DataFrame, columns: Sequence[str], upper: bool = True) -
     return df.select(*[F.col(c).alias(c.upper() if upper else c) for c in columns])
 
 
-def publish_kafka(df: DataFrame, servers: str, topic: str, value_col: str = "value") -> None:
-    """Writes each row's ``value_col`` as an unkeyed message (needs the Kafka connector)."""
-    (
-        df.select(F.col(value_col).cast("string").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .save()
-    )
+def publish_kafka(messages: DataFrame, servers: str) -> None:
+    """Sends each row's ``value`` without a key to the topic it names in ``topic`` (needs the Kafka connector)."""
+    messages.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
 def touched_log(spark: SparkSession, path: str, batch_id: int, values: Sequence, column: str) -> list:
