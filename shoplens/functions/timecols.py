@@ -58,3 +58,10 @@ def order_date(text: Column) -> Column:
 def order_hour(text: Column) -> Column:
     """Two-digit hour cut from an order time string."""
     return F.substring(text, 12, 2)
+
+
+def order_millis(text: Column) -> Column:
+    """Epoch ms of an order time string read as UTC, whatever the session's zone."""
+    part = lambda start: F.substring(text, start, 2).cast("long")
+    seconds = F.unix_date(order_date(text)).cast("long") * 86_400 + part(12) * 3_600 + part(15) * 60 + part(18)
+    return seconds * 1000

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import launches as L
+from shoplens.operators.delays import exact_percentiles
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import first_per_key
 from shoplens.operators.reports import cumulative_by_hour
 from shoplens.operators.selection import lower_median
+from shoplens.operators.sessions import sessions_per_day
 from shoplens.sources.sinks import replace_partitions
 from shoplens.sources.tables import read_table
 
@@ -152,23 +154,22 @@ def first_arrival_dau(spark: SparkSession, folder: str) -> DataFrame:
     return L.first_arrivals(valid)
 
 
-def dau_first_batch_rule(spark: SparkSession, folder: str, batch_offsets: int = 500) -> DataFrame:
+def dau_first_batch_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Daily active devices as a micro-batch stream without cross-batch correction keeps them.
 
-    Messages arrive in offset order and are cut into micro-batches of
-    ``batch_offsets`` consecutive offsets. A device's row for a day is the
-    earliest launch within the first batch that holds any launch of that device
-    and day; an earlier launch arriving in a later batch does not replace it.
-    The seen set is keyed by the launch's own day.
+    ``launch_arrivals`` tells which micro-batch took each message. A device's row for a day is the
+    earliest launch within the first batch that holds any launch of that device and day; an
+    earlier launch arriving in a later batch does not replace it. The seen set is keyed by the
+    launch's own day.
     """
     valid = L.valid_launches(_launch_table(spark, folder), dedupe=False)
-    batched = valid.withColumn("batch_no", F.floor(F.col("msg_offset") / F.lit(batch_offsets)))
+    batches = read_table(spark, folder, "launch_arrivals").select("msg_offset", "batch_id")
     picked = first_per_key(
-        batched.select("batch_no", *L.LAUNCH_COLUMNS, "log_date", "log_hour"),
+        valid.join(batches, "msg_offset").select("batch_id", *L.LAUNCH_COLUMNS, "log_date", "log_hour"),
         ["mid", "log_date"],
-        ["batch_no", "ts", "msg_offset"],
+        ["batch_id", "ts", "msg_offset"],
     )
-    return picked.select("batch_no", *L.LAUNCH_COLUMNS[1:], "log_date", "log_hour")
+    return picked.select("batch_id", *L.LAUNCH_COLUMNS[1:], "log_date", "log_hour")
 
 
 def _split(spark: SparkSession, folder: str, cut: int | None):
@@ -317,3 +318,20 @@ def approx_active_over_range(spark: SparkSession, path: str, start: str, end: st
         (F.col("log_date") >= F.lit(start).cast("date")) & (F.col("log_date") <= F.lit(end).cast("date"))
     )
     return stored.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("devices_estimate"))
+
+
+def sessions_per_device(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each device and day; a silence of more than ``gap_minutes`` ends a session."""
+    valid = L.valid_launches(read_table(spark, folder, "startup_logs"))
+    return sessions_per_day(valid, gap_minutes * 60_000)
+
+
+def launch_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 95th percentile and maximum of the time that launches of each day took to reach the topic."""
+    valid = L.valid_launches(read_table(spark, folder, "startup_logs")).select("msg_offset", "ts", "log_date")
+    arrivals = read_table(spark, folder, "launch_arrivals").select("msg_offset", "arrived_ms")
+    delays = valid.join(arrivals, "msg_offset").select("log_date", (F.col("arrived_ms") - F.col("ts")).alias("delay"))
+    found = exact_percentiles(delays, "log_date", "delay", {"median_ms": 50, "p95_ms": 95}, width=60_000)
+    return found.select(
+        "log_date", F.col("n").alias("launches"), "median_ms", "p95_ms", F.col("largest").alias("max_ms")
+    )

@@ -119,9 +119,9 @@ SELECT mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
 ) WHERE rn = 1"""
 
 DAU_FIRST_BATCH_RULE = L + """
-SELECT batch_no, mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
-  SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY batch_no, ts, msg_offset) AS rn
-  FROM (SELECT *, msg_offset // 500 AS batch_no FROM valid)
+SELECT batch_id, mid, uid, appid, area, os, ch, type, vs, ts, log_date, log_hour FROM (
+  SELECT *, row_number() OVER (PARTITION BY mid, log_date ORDER BY batch_id, ts, msg_offset) AS rn
+  FROM valid JOIN launch_arrivals USING (msg_offset)
 ) WHERE rn = 1"""
 
 _CUT = """
@@ -384,6 +384,15 @@ HOURLY_ORDER_VALUE = OK + """
 SELECT create_date, create_hour, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS gmv
 FROM kept GROUP BY 1, 2"""
 
+_COLUMNS_BY_NAME = ",\n".join(
+    f"    list_filter(after, lambda c: c.name = '{c}')[-1].value AS {c}"
+    for c in [
+        "id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status", "payment_way",
+        "user_id", "img_url", "total_amount", "expire_time", "delivery_address", "create_time", "operate_time",
+        "tracking_no", "parent_order_id", "out_trade_no", "trade_body",
+    ]
+)
+
 _CAPTURED = """
 WITH images AS (
   SELECT seq, generate_subscripts(rows, 1) - 1 AS row_index, unnest(rows).after AS after
@@ -392,14 +401,7 @@ WITH images AS (
 ),
 cols AS (
   SELECT seq, row_index,
-""" + ",\n".join(
-    f"    list_filter(after, lambda c: c.name = '{c}')[-1].value AS {c}"
-    for c in [
-        "id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status", "payment_way",
-        "user_id", "img_url", "total_amount", "expire_time", "delivery_address", "create_time", "operate_time",
-        "tracking_no", "parent_order_id", "out_trade_no", "trade_body",
-    ]
-) + """
+""" + _COLUMNS_BY_NAME + """
   FROM images
 ),
 usable AS (
@@ -464,6 +466,94 @@ FROM active a CROSS JOIN (VALUES (1), (7)) k(days_later)
 LEFT JOIN active b ON b.mid = a.mid AND b.log_date = a.log_date + k.days_later
 GROUP BY 1, 2"""
 
+SESSIONS_PER_DEVICE = f"""
+WITH {VALID_LAUNCHES},
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid, log_date ORDER BY ts, msg_offset) > 1800000, true) AS starts
+  FROM valid
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY mid, log_date ORDER BY ts, msg_offset) AS session FROM marked
+),
+sessions AS (
+  SELECT mid, log_date, session, count(*) AS n, max(ts) - min(ts) AS span FROM numbered GROUP BY ALL
+)
+SELECT mid, log_date, count(*) AS sessions, CAST(sum(n) AS BIGINT) AS launches, max(span) AS longest_ms
+FROM sessions GROUP BY mid, log_date"""
+
+LAUNCH_DELAY_DAILY = f"""
+WITH {VALID_LAUNCHES},
+placed AS (
+  SELECT log_date, a.arrived_ms - v.ts AS delay,
+         row_number() OVER (PARTITION BY log_date ORDER BY a.arrived_ms - v.ts) AS place,
+         count(*) OVER (PARTITION BY log_date) AS n
+  FROM valid v JOIN launch_arrivals a USING (msg_offset)
+)
+SELECT log_date, count(*) AS launches, min(delay) FILTER (place * 100 >= n * 50) AS median_ms,
+       min(delay) FILTER (place * 100 >= n * 95) AS p95_ms, max(delay) AS max_ms
+FROM placed GROUP BY log_date"""
+
+BOUGHT_TOGETHER = f"""
+WITH {USABLE_ORDERS}, {KEPT_ORDERS},
+sold AS (SELECT DISTINCT order_id, sku_id FROM order_detail WHERE order_id IN (SELECT id FROM kept)),
+per_sku AS (SELECT sku_id, count(*) AS n FROM sold GROUP BY sku_id),
+pairs AS (
+  SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS n
+  FROM sold a JOIN sold b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY ALL
+)
+SELECT sku_a, sku_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM sold) / (a.n * b.n) AS lift
+FROM pairs p JOIN per_sku a ON a.sku_id = sku_a JOIN per_sku b ON b.sku_id = sku_b"""
+
+NET_SALES_DAILY = f"""
+WITH {USABLE_ORDERS}, {KEPT_ORDERS},
+sold AS (
+  SELECT k.create_date AS dt, d.sku_num, coalesce(d.order_price, 0) AS price,
+         least(d.sku_num, coalesce((SELECT sum(refund_num) FROM order_refunds r
+           WHERE r.order_detail_id = d.order_detail_id AND r.refund_status = 'done'), 0)) AS back
+  FROM order_detail d JOIN kept k ON d.order_id = k.id
+)
+SELECT dt, CAST(sum(sku_num) AS BIGINT) AS units, CAST(sum(back) AS BIGINT) AS returned_units,
+       sum(price * sku_num) AS gross_amount, sum(price * back) AS refund_amount,
+       sum(price * sku_num) - sum(price * back) AS net_amount
+FROM sold GROUP BY dt"""
+
+GMV_BY_CHANNEL = f"""
+WITH {USABLE_ORDERS}, {KEPT_ORDERS}, {VALID_LAUNCHES},
+credited AS (
+  SELECT k.id, k.create_date, k.total_amount, max((v.ts, v.msg_offset)) AS last
+  FROM kept k LEFT JOIN valid v ON v.uid = k.user_id AND v.ts <= epoch_ms(CAST(k.create_time AS TIMESTAMP))
+  GROUP BY ALL
+)
+SELECT create_date, v.ch, count(*) AS orders, sum(total_amount) AS gmv
+FROM credited c LEFT JOIN valid v ON v.msg_offset = c.last[2] GROUP BY create_date, v.ch"""
+
+COUPON_ALERTS = """
+WITH coupons AS (
+  SELECT DISTINCT msg_offset, mid, uid, ts FROM event_logs
+  WHERE evid = 'coupon' AND mid IS NOT NULL AND uid IS NOT NULL AND ts IS NOT NULL
+),
+placed AS (SELECT *, (ts // 600000 - unnest(range(6))) * 600000 AS window_start FROM coupons)
+SELECT mid, window_start, count(DISTINCT uid) AS users, count(*) AS coupons
+FROM placed GROUP BY mid, window_start HAVING count(DISTINCT uid) >= 3"""
+
+
+ORDER_MIRROR = """
+WITH images AS (
+  SELECT seq, event_type, generate_subscripts(rows, 1) AS row_index, unnest(rows).after AS after
+  FROM change_entries
+  WHERE entry_type = 'ROWDATA' AND db_name = 'shop' AND table_name = 'order_info'
+    AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+),
+cols AS (
+  SELECT seq, event_type, row_index,
+""" + _COLUMNS_BY_NAME + """
+  FROM images
+)
+SELECT * EXCLUDE (seq, event_type, row_index) REPLACE (substr(consignee_tel, 1, 4) || '********' AS consignee_tel), seq
+FROM (SELECT * FROM cols QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_index DESC) = 1)
+WHERE event_type <> 'DELETE'"""
+
 QUERIES: dict[str, str] = {
     "new_devices": NEW_DEVICES,
     "device_first_seen": DEVICE_FIRST_SEEN,
@@ -525,4 +615,11 @@ QUERIES: dict[str, str] = {
     "funnel_by_day": FUNNEL_BY_DAY,
     "dau_first_batch_rule": DAU_FIRST_BATCH_RULE,
     "realtime_hours_response": REALTIME_HOURS_RESPONSE,
+    "sessions_per_device": SESSIONS_PER_DEVICE,
+    "launch_delay_daily": LAUNCH_DELAY_DAILY,
+    "bought_together": BOUGHT_TOGETHER,
+    "net_sales_daily": NET_SALES_DAILY,
+    "gmv_by_channel": GMV_BY_CHANNEL,
+    "coupon_alerts": COUPON_ALERTS,
+    "order_mirror": ORDER_MIRROR,
 }

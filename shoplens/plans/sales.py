@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.timecols import order_millis
+from shoplens.operators import launches as L
 from shoplens.operators import orders as O
 from shoplens.operators import sales as S
+from shoplens.operators.attribution import with_last_launch_channel
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import top_n_per_group
 from shoplens.sources.tables import read_table
@@ -266,3 +269,70 @@ def sale_detail_response(
     )
     detail = ranked.agg(F.sort_array(F.collect_list(F.struct(*ranked.columns))).alias("detail"))
     return single_row(totals, genders, detail)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products sold in the same order, and how much more often than by chance.
+
+    Orders with the same products are counted together before their pairs are formed, so a
+    common basket is spread out once. An order's products are few, whatever the size of the tables.
+    """
+    kept = O.kept_orders(read_table(spark, folder, "order_info"), []).select(F.col("id").alias("order_id"))
+    lines = read_table(spark, folder, "order_detail").select("order_id", "sku_id").join(kept, "order_id")
+    baskets = (
+        lines.groupBy("order_id").agg(F.array_sort(F.collect_set("sku_id")).alias("skus"))
+        .groupBy("skus").agg(F.count("*").alias("orders"))
+    )
+    per_sku = baskets.select(F.explode("skus").alias("sku"), "orders").groupBy("sku").agg(F.sum("orders").alias("n"))
+    pairs = (
+        baskets.where(F.size("skus") > 1)
+        .select("orders", "skus", F.posexplode("skus").alias("i", "sku_a"))
+        .select("orders", "sku_a", F.explode(F.slice("skus", F.col("i") + 2, F.size("skus"))).alias("sku_b"))
+        .groupBy("sku_a", "sku_b")
+        .agg(F.sum("orders").alias("orders_together"))
+    )
+    total = baskets.agg(F.sum("orders")).scalar()
+    together = pairs.join(per_sku.select(F.col("sku").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a").join(
+        per_sku.select(F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b"
+    )
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def net_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value sold per day of the order, before and after finished refunds.
+
+    A line gives back at most the units it sold; a line without a price counts as free.
+    """
+    kept = O.kept_orders(read_table(spark, folder, "order_info"), ["create_date"])
+    returned = (
+        read_table(spark, folder, "order_refunds").where(F.col("refund_status") == "done")
+        .groupBy("order_detail_id").agg(F.sum("refund_num").alias("given_back"))
+    )
+    lines = (
+        read_table(spark, folder, "order_detail")
+        .select("order_detail_id", "order_id", "sku_num", F.coalesce("order_price", F.lit(0)).alias("price"))
+        .join(kept.select(F.col("id").alias("order_id"), F.col("create_date").alias("dt")), "order_id")
+        .join(returned, "order_detail_id", "left")
+        .withColumn("back", F.least(F.coalesce("given_back", F.lit(0)), "sku_num"))
+    )
+    money = lambda units: F.sum((F.col("price") * F.col(units)).cast("decimal(28,2)")).cast("decimal(38,2)")
+    sums = lines.groupBy("dt").agg(
+        F.sum("sku_num").alias("units"),
+        F.sum("back").alias("returned_units"),
+        money("sku_num").alias("gross_amount"),
+        money("back").alias("refund_amount"),
+    )
+    return sums.withColumn("net_amount", (F.col("gross_amount") - F.col("refund_amount")).cast("decimal(38,2)"))
+
+
+def gmv_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value per day and channel through which the buyer last opened the app."""
+    kept = O.kept_orders(
+        read_table(spark, folder, "order_info"), ["user_id", "total_amount", "create_time", "create_date"]
+    ).select("user_id", "total_amount", "create_date", order_millis(F.col("create_time")).alias("ordered_ms"))
+    launches = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    credited = with_last_launch_channel(kept, launches.select("uid", "ts", "msg_offset", "ch"))
+    return credited.groupBy("create_date", "ch").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv")
+    )

@@ -12,7 +12,7 @@ from shoplens.session import ensure_checkpoint_dir
 
 TABLES = [
     "log_lines", "startup_logs", "event_logs", "change_entries", "order_info", "order_detail",
-    "user_info", "sku_info", "provinces", "student_docs", "movie_writes",
+    "user_info", "sku_info", "provinces", "student_docs", "movie_writes", "launch_arrivals", "order_refunds",
 ]
 
 

@@ -16,7 +16,7 @@ JOB_NAMES = [
     "dau_stream", "dau_backfill", "upsert_dau", "stream_hourly_dau", "gmv_stream", "stream_hourly_gmv",
     "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages",
     "device_first_seen", "merge_seen_devices", "parse_orders", "parse_startup_logs", "sale_detail",
-    "upsert_documents",
+    "upsert_documents", "coupon_alerts", "order_mirror",
 ]
 
 

@@ -58,10 +58,11 @@ def test_first_batch_rule_by_brute_force(spark, folder_name):
     import datetime
 
     folder = _folder(folder_name)
-    size = 500
+    arrivals = pq.read_table(os.path.join(folder, "launch_arrivals.parquet")).to_pylist()
+    batch_of = {a["msg_offset"]: a["batch_id"] for a in arrivals}
     batches = {}
     for r in _valid_launches(folder):
-        batches.setdefault(r["msg_offset"] // size, []).append(r)
+        batches.setdefault(batch_of[r["msg_offset"]], []).append(r)
     kept = {}
     for b in sorted(batches):
         best = {}
@@ -73,7 +74,7 @@ def test_first_batch_rule_by_brute_force(spark, folder_name):
             if key not in best or (r["ts"], r["msg_offset"]) < (best[key]["ts"], best[key]["msg_offset"]):
                 best[key] = r
         kept.update(best)
-    got = activity.dau_first_batch_rule(spark, folder, batch_offsets=size).collect()
+    got = activity.dau_first_batch_rule(spark, folder).collect()
     assert len(got) == len(kept)
     for row in got:
         assert kept[(row.mid, row.log_date)]["ts"] == row.ts

@@ -29,7 +29,8 @@ def query_fn(name):
 # Queries that exist only as table-writing jobs; test_jobs.py compares those.
 JOB_ONLY = {
     "dau_stream", "dau_backfill", "upsert_dau", "stream_hourly_dau", "gmv_stream", "stream_hourly_gmv",
-    "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages",
+    "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages", "coupon_alerts",
+    "order_mirror",
 }
 
 
