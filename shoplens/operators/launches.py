@@ -149,16 +149,6 @@ def first_arrivals(launches: DataFrame) -> DataFrame:
     return picked.select(*DAU_COLUMNS)
 
 
-def first_arrivals_with_offset(launches: DataFrame) -> DataFrame:
-    """:func:`first_arrivals` with ``msg_offset`` kept (for merging into a stored table)."""
-    picked = first_per_key(
-        launches.select(*LAUNCH_COLUMNS, "log_date", "log_hour"),
-        ["mid", "log_date"],
-        ["msg_offset"],
-    )
-    return picked.select("msg_offset", *DAU_COLUMNS)
-
-
 def exclude_seen_as_of(batch: DataFrame, seen: DataFrame, as_of: str) -> DataFrame:
     """Drops batch launches of devices in the seen set of wall-clock day ``as_of``.
 
@@ -180,11 +170,6 @@ def seen_devices(launches: DataFrame) -> DataFrame:
     return launches.select("log_date", "mid").distinct()
 
 
-def merge_seen(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Union of a stored seen set and new devices; adding the same rows is a no-op."""
-    return stored.select("log_date", "mid").unionByName(new.select("log_date", "mid")).distinct()
-
-
 def device_history(launches: DataFrame) -> DataFrame:
     """Per device: first and last launch time, first date and launch count.
 

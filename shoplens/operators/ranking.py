@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
     payload = [c for c in df.columns if c not in keys and c not in order]
+    if not order and not payload:
+        return df.distinct()
     packed = F.struct(*[F.col(c) for c in list(order) + payload]).alias("_row")
     agg = F.max(packed) if largest else F.min(packed)
     picked = df.groupBy(*keys).agg(agg.alias("_row"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import documents as D
 from shoplens.operators import launches as L
@@ -17,15 +18,16 @@ from shoplens.operators import messages as M
 from shoplens.operators import orders as O
 from shoplens.operators.selection import lower_median
 from shoplens.plans import sales as sales_plans
-from shoplens.schemas import DAU_STORED
 from shoplens.session import run_dir
-from shoplens.sources.sinks import merge_into, union_into
+from shoplens.sources.appended import AppendedTable
 from shoplens.sources.tables import read_table
 from shoplens.streaming import dau as dau_stream_job
 from shoplens.streaming import coupons, devices, events, intake, mirror, orders, publish, tap
 
-# Hash buckets of the document collection (documents have no date to partition by).
-DOC_BUCKETS = 16
+SEEN_DEVICES = StructType([StructField("log_date", DateType()), StructField("mid", StringType())])
+MOVIES = StructType(
+    [StructField("doc_id", StringType()), StructField("movie_name", StringType()), StructField("write_seq", LongType())]
+)
 
 
 def dau_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,10 +58,8 @@ def upsert_dau(spark: SparkSession, folder: str, cut: int | None = None) -> Data
     if cut is None:
         cut = lower_median(valid.select("msg_offset").distinct(), "msg_offset")
     store = dau_stream_job.DauStore(run_dir(spark, "dau-upsert"))
-    keys, order = ["mid", "log_date"], ["ts", "msg_offset"]
-    for part in (valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut)):
-        firsts = L.first_launches(part, keep_offset=True)
-        merge_into(spark, firsts, store.dau, keys, order, "log_date", keep="first", schema=DAU_STORED)
+    for load, part in enumerate((valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut))):
+        store.dau.append(part, load)
     return dau_stream_job.read_dau(spark, store)
 
 
@@ -73,10 +73,10 @@ def merge_seen_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The per-day seen set written by merging launches in two loads (idempotent)."""
     valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
     cut = _midpoint(valid, "msg_offset")
-    path = f"{run_dir(spark, 'seen')}/seen_devices"
-    for part in (valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut)):
-        union_into(spark, L.seen_devices(part), path, "log_date")
-    return spark.read.parquet(path).select("log_date", "mid")
+    seen = AppendedTable(f"{run_dir(spark, 'seen')}/seen_devices", SEEN_DEVICES, ["log_date", "mid"], [], day="log_date")
+    for load, part in enumerate((valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut))):
+        seen.append(part, load)
+    return seen.read(spark)
 
 
 def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,12 +170,10 @@ def sale_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The movie collection keyed by id, written in hash buckets by merging all writes."""
-    path = f"{run_dir(spark, 'movies')}/collection"
-    writes = read_table(spark, folder, "movie_writes")
-    docs = D.upserted(writes).withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(DOC_BUCKETS)))
-    merge_into(spark, docs, path, ["doc_id"], ["write_seq"], "bucket", keep="last")
-    return spark.read.parquet(path).select("doc_id", "movie_name", "write_seq")
+    """The movie collection keyed by id; later writes are added to it, and readers take the last one per id."""
+    movies = AppendedTable(f"{run_dir(spark, 'movies')}/collection", MOVIES, ["doc_id"], ["write_seq"])
+    movies.append(D.upserted(read_table(spark, folder, "movie_writes")), 0)
+    return movies.read(spark)
 
 
 def index_movie_writes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import reports as R
-from shoplens.schemas import DAU_STORED
-from shoplens.sources.sinks import live_rows
-from shoplens.streaming.devices import DeviceStore
+from shoplens.streaming.devices import DeviceStore, read_new_devices
 from shoplens.streaming.dau import DauStore
-from shoplens.streaming.orders import OrderStore
+from shoplens.streaming.orders import OrderStore, read_orders
 
 DEFAULT_DAY = "2024-03-08"
 
@@ -29,11 +27,11 @@ def _days(d: str) -> list:
 
 
 def _dau(spark: SparkSession, store: DauStore) -> DataFrame:
-    return spark.read.schema(DAU_STORED).parquet(store.dau)
+    return store.dau.read(spark)
 
 
 def _orders(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return live_rows(spark.read.parquet(store.orders), ["id"])
+    return read_orders(spark, store)
 
 
 def dau_total(spark: SparkSession, store: DauStore, d: str = DEFAULT_DAY) -> DataFrame:
@@ -77,7 +75,7 @@ def realtime_totals(
     dau = dau_total(spark, dau_store, d).select(
         F.lit(1).alias("position"), F.lit("dau").alias("id"), F.col("dau").cast("double").alias("value")
     )
-    counts = spark.read.parquet(device_store.counts).where(F.col("new_devices") > 0)
+    counts = read_new_devices(spark, device_store)
     new = counts.where(F.col("log_date") == F.lit(d).cast("date")).agg(
         F.coalesce(F.sum("new_devices"), F.lit(0)).cast("double").alias("value")
     ).select(F.lit(2).alias("position"), F.lit("new_mid").alias("id"), "value")

@@ -91,4 +91,7 @@ DAU_STORED = StructType([StructField("msg_offset", LongType())] + DAU_TABLE.fiel
 
 STORED_ORDER_COLUMNS = ORDER_COLUMNS + ["create_date", "create_hour"]
 
-AMOUNT = DecimalType(18, 2)
+STORED_ORDER = StructType(
+    [StructField(c, DecimalType(18, 2) if c == "total_amount" else StringType()) for c in ORDER_COLUMNS]
+    + [StructField("create_date", DateType()), StructField("create_hour", StringType())]
+)

@@ -63,19 +63,6 @@ def child_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [s.getPath().toString() for s in sorted(found, key=lambda s: s.getModificationTime())]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs_path(spark, path)
-    fs.create(hpath, True).close()
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself in the same run (staging output)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only when none is set.
 

@@ -1,43 +1,24 @@
-"""Parquet sinks: partition replace and keyed upsert without a table format.
-
-``merge_into`` upserts a batch into a partitioned Parquet table: it reads only
-the partitions the batch touches (partition pruning), unions the batch, keeps
-one row per key, writes the result to a staging folder inside the table (names
-starting with ``_`` are invisible to readers) and swaps the touched partitions
-in with dynamic partition overwrite. Re-applying a batch yields the same table,
-so a replayed micro-batch changes nothing. It assumes one writer per table.
-
-The swap deletes a partition before its new files move in. A job stopped in
-between leaves its complete staging folder behind, and the next merge into the
-table applies that first (``finish_swaps``), so no stored row is lost.
-
-A table format with ``MERGE INTO`` (Delta, Iceberg) can replace this module
-without touching the jobs: they only call ``merge_into`` and
-``replace_partitions``.
+"""Parquet sinks for streaming and batch jobs: whole partitions, micro-batch outputs and topics.
+
+Keyed tables that batches add to are in ``sources.appended``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplens.operators.ranking import first_per_key, last_per_key
-from shoplens.session import child_dirs, path_exists, remove_own_path, touch
-
-STAGING = "_staging-"
-APPLIED = "_APPLIED"
+from shoplens.session import path_exists
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored table, or None when nothing was written yet."""
     if not path_exists(spark, path):
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def balanced(df: DataFrame, *cols: str) -> DataFrame:
@@ -59,129 +40,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def swap_in(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, also=None) -> None:
-    """Replace the partitions in ``rows``, which may be read from the table itself, by way of a staging folder.
-
-    ``also`` gets the staged rows and returns what is swapped in.
-    """
-    staging = f"{path.rstrip('/')}/{STAGING}{uuid.uuid4().hex[:12]}"
-    balanced(rows, partition_col).write.partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
-    replace_partitions(also(staged) if also else staged, path, partition_col)
-    remove_own_path(spark, staging)
-
-
-def finish_swaps(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> None:
-    """Apply staging folders that a stopped job had written in full but not swapped in, or not removed.
-
-    Staging folders without Spark's success file never reached the table and are passed over.
-    """
-    for staging in child_dirs(spark, path, STAGING):
-        if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}/{APPLIED}"):
-            staged = spark.read.schema(schema).parquet(staging).select(*schema.names)
-            replace_partitions(staged, path, partition_col)
-            touch(spark, f"{staging}/{APPLIED}")
-
-
-def _values(df: DataFrame, col: str) -> list:
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
-def live_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows without the partition markers (rows whose keys are all null)."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else (cond | c)
-    return df.where(cond)
-
-
-def merge_into(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    partition_col: str,
-    keep: str = "last",
-    keys_may_move: bool = False,
-    schema: StructType | None = None,
-    partitions: Sequence | None = None,
-    before_write=None,
-) -> list:
-    """Upsert ``batch`` into the table at ``path``; returns the touched partitions.
-
-    ``partitions`` may pass the batch's partition values when the caller
-    already knows them (saves one pass over the batch). ``before_write`` is
-    called with the touched partitions before anything is written (a job can
-    record them so that a replay after a crash still sees them).
-
-    ``keep='first'`` keeps the row with the smallest ``order`` per key,
-    ``'last'`` the largest. With ``keys_may_move`` a key whose partition value
-    changed is removed from its old partition too (one extra semi join on the
-    keys); a partition left without rows keeps a marker row with null keys so
-    that the overwrite still replaces it (read through :func:`live_rows`).
-    Columns in ``order`` are stored with the rows so that later merges can
-    compare.
-    """
-    pick = first_per_key if keep == "first" else last_per_key
-    batch_best = pick(batch, list(keys), list(order)).persist()
-    try:
-        touched = set(partitions) if partitions is not None else set(_values(batch_best, partition_col))
-        if not touched:
-            return []
-        finish_swaps(spark, path, batch_best.schema, partition_col)
-        stored = read_stored(spark, path, schema or batch_best.schema)
-        if stored is None:
-            if before_write is not None:
-                before_write(sorted(touched))
-            replace_partitions(batch_best, path, partition_col)
-            return sorted(touched)
-        stored = live_rows(stored.select(*batch_best.columns), keys)
-        if keys_may_move:
-            moved = stored.join(batch_best.select(*keys).distinct(), list(keys), "left_semi")
-            touched |= set(_values(moved, partition_col))
-        if before_write is not None:
-            before_write(sorted(touched))
-        old = stored.where(F.col(partition_col).isin(sorted(touched)))
-        merged = pick(old.unionByName(batch_best), list(keys), list(order))
-
-        def with_markers(staged: DataFrame) -> DataFrame:
-            empty = sorted(touched - set(_values(staged, partition_col))) if keys_may_move else []
-            if not empty:
-                return staged
-            markers = spark.createDataFrame([(v,) for v in empty], staged.select(partition_col).schema)
-            fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema if f.name != partition_col]
-            return staged.unionByName(markers.select(*fill, partition_col).select(*staged.columns))
-
-        swap_in(spark, merged, path, partition_col, with_markers)
-        return sorted(touched)
-    finally:
-        batch_best.unpersist()
-
-
-def union_into(
-    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, partitions: Sequence | None = None
-) -> list:
-    """Adds ``rows`` to a set-valued table: touched partitions become the distinct union.
-
-    Adding the same rows again leaves the table unchanged. ``partitions`` may
-    pass the rows' partition values when the caller knows them.
-    """
-    touched = list(partitions) if partitions is not None else _values(rows, partition_col)
-    if not touched:
-        return []
-    finish_swaps(spark, path, rows.schema, partition_col)
-    stored = read_stored(spark, path, rows.schema)
-    if stored is None:
-        replace_partitions(rows.distinct(), path, partition_col)
-        return sorted(touched)
-    old = stored.where(F.col(partition_col).isin(sorted(touched))).select(*rows.columns)
-    merged = old.unionByName(rows).distinct()
-    swap_in(spark, merged, path, partition_col)
-    return sorted(touched)
-
-
 def write_batch_scoped(
     df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = (), fmt: str = "parquet"
 ) -> None:
@@ -208,21 +66,3 @@ def sink_projection(df: DataFrame, columns: Sequence[str], upper: bool = True) -
 def publish_kafka(messages: DataFrame, servers: str) -> None:
     """Sends each row's ``value`` without a key to the topic it names in ``topic`` (needs the Kafka connector)."""
     messages.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
-
-
-def touched_log(spark: SparkSession, path: str, batch_id: int, values: Sequence, column: str) -> list:
-    """Records a batch's touched partition values; returns them with any recorded earlier.
-
-    A batch replayed after a crash learns the partitions its first attempt
-    touched (for example the old day of a key that moved), so summaries of
-    those partitions are recounted too.
-    """
-    mine = f"{path.rstrip('/')}/batch_id={batch_id}"
-    earlier = []
-    if path_exists(spark, mine):
-        earlier = [r[0] for r in spark.read.parquet(mine).select(column).collect()]
-    union = sorted(set(earlier) | set(values))
-    if union and set(union) != set(earlier):
-        rows = spark.createDataFrame([(v,) for v in union], f"{column} date")
-        write_batch_scoped(rows, path, batch_id)
-    return union

@@ -5,51 +5,58 @@ Each micro-batch:
 1. sets aside launches without a device or time (batch-scoped rejects) and,
    when asked, records how many launches remain after each dedup step;
 2. keeps each device's earliest launch per day within the batch;
-3. upserts those rows into the DAU table (partitioned by ``log_date``),
-   keeping the earlier of the stored and the new row, so a late launch with a
-   lower ``ts`` replaces the stored one;
-4. adds the batch's devices to the per-day seen set;
-5. recounts first launches per hour for the touched days.
-
-The DAU table itself is the cross-batch state: nothing is dropped for
-lateness, and replaying a batch rewrites the same rows. ``backfill_dau``
-rebuilds chosen days from all stored launches (for example from the archive
-after an outage).
+3. adds those rows to the DAU table (partitioned by ``log_date``), whose readers
+   take the earliest row per device and day, so a late launch with a lower
+   ``ts`` replaces the stored one;
+4. recounts first launches per hour for the touched days.
+
+The DAU table itself is the cross-batch state, and its keys are the devices seen
+per day: nothing is dropped for lateness, no stored day is rewritten, and a
+replayed batch stores the same rows again. ``backfill_dau`` rebuilds chosen days
+from all stored launches (for example from the archive after an outage).
 """
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.operators import launches as L
-from shoplens.schemas import DAU_STORED, STARTUP_LOGS
-from shoplens.sources.sinks import merge_into, read_stored, union_into, write_batch_scoped
-from shoplens.session import path_exists
+from shoplens.schemas import DAU_COLUMNS, DAU_STORED, STARTUP_LOGS
+from shoplens.sources.appended import AppendedTable
+from shoplens.sources.sinks import write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import replace_touched
+from shoplens.streaming.recount import day_rows, read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available
 
 
+HOUR_LINE = StructType([StructField("log_hour", StringType()), StructField("dau", LongType())])
+
+
 @dataclass(frozen=True)
 class DauStore:
-    """Folders of the DAU job under one root."""
+    """Tables and folders of the DAU job under one root.
 
-    root: str
+    ``rule="earliest"`` keeps each device's lowest ``(ts, msg_offset)`` launch per day;
+    ``rule="first_arrival"`` keeps the lowest offset (the first message to arrive), whose row
+    never changes once stored.
+    """
 
-    @property
-    def dau(self) -> str:
-        return f"{self.root}/dau"
+    root: str
+    rule: str = "earliest"
 
     @property
-    def seen(self) -> str:
-        return f"{self.root}/seen_devices"
+    def dau(self) -> AppendedTable:
+        order = ["ts", "msg_offset"] if self.rule == "earliest" else ["msg_offset", "ts"]
+        return AppendedTable(f"{self.root}/dau", DAU_STORED, ["mid", "log_date"], order, keep="first", day="log_date")
 
     @property
-    def hourly(self) -> str:
-        return f"{self.root}/dau_hourly"
+    def hourly(self) -> AppendedTable:
+        return summary_table(f"{self.root}/dau_hourly", "log_date", HOUR_LINE)
 
     @property
     def rejects(self) -> str:
@@ -64,17 +71,14 @@ class DauStore:
         return f"{self.root}/_checkpoint"
 
 
-def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore, days: list | None = None) -> DataFrame:
-    """Rows of a batch at each dedup step: input, not yet seen that day, first per device and day.
+def seen_devices(spark: SparkSession, store: DauStore, days: list | None = None, before: int | None = None) -> DataFrame:
+    """Devices already counted per day, on ``days`` only and by batches earlier than ``before`` if given."""
+    return store.dau.rows(spark, days, before).select("log_date", "mid").distinct()
 
-    Read before the batch's devices are added to the seen set.
-    """
-    if days is None:
-        days = [r[0] for r in valid.select("log_date").distinct().collect()]
-    seen = read_stored(spark, store.seen)
-    fresh = valid
-    if seen is not None and days:
-        fresh = valid.join(seen.where(F.col("log_date").isin(days)), ["log_date", "mid"], "left_anti")
+
+def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore, days: list, batch_id: int) -> DataFrame:
+    """Rows of a batch at each dedup step: input, not yet seen that day, first per device and day."""
+    fresh = L.exclude_seen_by_day(valid, seen_devices(spark, store, days, before=batch_id))
     counts = [
         valid.agg(F.lit("input").alias("stage"), F.count("*").alias("row_count")),
         fresh.agg(F.lit("after_seen").alias("stage"), F.count("*").alias("row_count")),
@@ -83,18 +87,17 @@ def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore, days: l
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def recount_hourly(spark: SparkSession, store: DauStore, days: list) -> None:
+def hourly_counts(spark: SparkSession, store: DauStore, days: list) -> DataFrame:
     """First launches per (day, hour) for ``days``, from the DAU table."""
-    dau = read_stored(spark, store.dau, DAU_STORED)
-    if dau is None or not days:
-        return
-    hourly = (
-        dau.where(F.col("log_date").isin(days))
-        .groupBy("log_date", "log_hour")
-        .agg(F.count("*").alias("dau"))
-    )
-    # DAU rows are never removed, so every touched day keeps rows.
-    replace_touched(spark, hourly, store.hourly, "log_date", days, may_empty=False)
+    return store.dau.read(spark, days).groupBy("log_date", "log_hour").agg(F.count("*").alias("dau"))
+
+
+def store_first_launches(spark: SparkSession, valid: DataFrame, batch_id: int, store: DauStore) -> None:
+    """Adds the first of a micro-batch's launches per device and day to the DAU table; recounts the hours of those days."""
+    store.dau.compact_before(spark, batch_id)
+    store.dau.append(valid, batch_id)
+    days = store.dau.days_of(spark, batch_id)
+    store_summary(spark, store.hourly, hourly_counts(spark, store, days), days, batch_id)
 
 
 def process_launches(
@@ -104,38 +107,21 @@ def process_launches(
     store: DauStore,
     tz: str = "UTC",
     record_stages: bool = False,
-    rule: str = "earliest",
 ) -> None:
     """One micro-batch of raw launch messages into the DAU tables.
 
-    ``rule='earliest'`` keeps each device's lowest ``(ts, msg_offset)`` launch
-    per day; ``rule='first_arrival'`` keeps the lowest offset (the first message
-    to arrive), whose row never changes once stored. ``record_stages`` also
-    writes the batch's row counts after each dedup step (one more join).
+    ``record_stages`` also writes the batch's row counts after each dedup step (one more join).
     """
-    order = ["ts", "msg_offset"] if rule == "earliest" else ["msg_offset", "ts"]
     batch = batch.persist()
-    valid = None
     try:
         write_batch_scoped(L.launch_rejects(batch), store.rejects, batch_id)
-        # Copies cannot change a first launch or the seen set; only stage counts need them removed.
-        valid = L.valid_launches(batch, tz, dedupe=record_stages).persist()
-        days = sorted(r[0] for r in valid.select("log_date").distinct().collect())
-        if not days:
-            return
-        # Counted before the seen set changes; a replayed batch keeps its first counts.
-        if record_stages and not path_exists(spark, f"{store.stage_counts}/batch_id={batch_id}"):
-            write_batch_scoped(stage_counts(spark, valid, store, days), store.stage_counts, batch_id)
-        firsts = L.first_launches(valid, keep_offset=True) if rule == "earliest" else L.first_arrivals_with_offset(valid)
-        merge_into(
-            spark, firsts, store.dau, ["mid", "log_date"], order, "log_date",
-            keep="first", schema=DAU_STORED, partitions=days,
-        )
-        union_into(spark, L.seen_devices(valid), store.seen, "log_date", partitions=days)
-        recount_hourly(spark, store, days)
+        # Copies cannot change a first launch; only stage counts need them removed.
+        valid = L.valid_launches(batch, tz, dedupe=record_stages)
+        if record_stages:
+            days = [r[0] for r in valid.select("log_date").distinct().collect()]
+            write_batch_scoped(stage_counts(spark, valid, store, days, batch_id), store.stage_counts, batch_id)
+        store_first_launches(spark, valid, batch_id, store)
     finally:
-        if valid is not None:
-            valid.unpersist()
         batch.unpersist()
 
 
@@ -162,33 +148,24 @@ def backfill_dau(
 ) -> list:
     """Rebuilds the DAU partitions of days in ``[start, end]`` from all stored launches.
 
-    Only those partitions are overwritten; a rerun writes the same table.
+    Other days stay as they are; a rerun leaves the same table. Run it while the stream is stopped.
     """
     valid = L.valid_launches(launches, dedupe=False)
     if start:
         valid = valid.where(F.col("log_date") >= F.lit(start).cast("date"))
     if end:
         valid = valid.where(F.col("log_date") <= F.lit(end).cast("date"))
-    rows = L.first_launches(valid, keep_offset=True).persist()
-    try:
-        days = sorted(r[0] for r in rows.select("log_date").distinct().collect())
-        if days:
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "log_date"
-            ).parquet(store.dau)
-            recount_hourly(spark, store, days)
-        return days
-    finally:
-        rows.unpersist()
+    days = store.dau.replace_days(spark, valid)
+    if days:
+        store.hourly.replace_days(spark, day_rows(spark, store.hourly, hourly_counts(spark, store, days), days, -1))
+    return [datetime.date.fromisoformat(d) for d in days]
 
 
 def read_dau(spark: SparkSession, store: DauStore) -> DataFrame:
     """The DAU table with its public columns."""
-    from shoplens.schemas import DAU_COLUMNS
-
-    return spark.read.schema(DAU_STORED).parquet(store.dau).select(*DAU_COLUMNS)
+    return store.dau.read(spark).select(*DAU_COLUMNS)
 
 
 def read_hourly(spark: SparkSession, store: DauStore) -> DataFrame:
     """First launches per (day, hour) as kept by the job."""
-    return spark.read.parquet(store.hourly).where(F.col("dau").isNotNull()).select("log_date", "log_hour", "dau")
+    return read_summary(spark, store.hourly).select("log_date", "log_hour", "dau")

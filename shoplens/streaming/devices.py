@@ -1,9 +1,9 @@
 """New devices per day kept current from the launch stream.
 
 The job keeps each device's first day in a table partitioned by that day.
-Each micro-batch merges the batch's earliest day per device (keeping the
-earlier day; a late launch on an earlier day moves the device there) and
-recounts the touched days. The table survives restarts, so first-seen history
+Each micro-batch adds the devices it shows to be new or to have come earlier
+(a late launch on an earlier day moves the device there) and recounts the
+changed days. The table survives restarts, so first-seen history
 is never rebuilt from the stream.
 """
 
@@ -13,30 +13,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import launches as L
 from shoplens.schemas import STARTUP_LOGS
-from shoplens.sources.sinks import live_rows, merge_into, read_stored, touched_log
+from shoplens.sources.appended import AppendedTable, MovingTable
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import replace_touched
+from shoplens.streaming.recount import read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available
 
 
+FIRST_SEEN = StructType([StructField("mid", StringType()), StructField("first_date", DateType())])
+DAY_LINE = StructType([StructField("new_devices", LongType())])
+
+
 @dataclass(frozen=True)
 class DeviceStore:
     root: str
 
     @property
-    def first_seen(self) -> str:
-        return f"{self.root}/first_seen"
+    def first_seen(self) -> MovingTable:
+        return MovingTable(f"{self.root}/first_seen", FIRST_SEEN, "mid", ["first_date"], "first_date", keep="first")
 
     @property
-    def counts(self) -> str:
-        return f"{self.root}/new_devices"
-
-    @property
-    def touched(self) -> str:
-        return f"{self.root}/_touched_days"
+    def counts(self) -> AppendedTable:
+        return summary_table(f"{self.root}/new_devices", "log_date", DAY_LINE)
 
     @property
     def checkpoint(self) -> str:
@@ -44,23 +45,14 @@ class DeviceStore:
 
 
 def process_device_launches(spark: SparkSession, batch: DataFrame, batch_id: int, store: DeviceStore) -> None:
-    valid = L.valid_launches(batch, dedupe=False)
-    firsts = L.first_days(valid, "mid")
-    days: list = []
-    merge_into(
-        spark, firsts, store.first_seen, ["mid"], ["first_date"], "first_date", keep="first", keys_may_move=True,
-        before_write=lambda touched: days.extend(touched_log(spark, store.touched, batch_id, touched, "first_date")),
-    )
-    stored = read_stored(spark, store.first_seen)
-    if stored is None or not days:
-        return
+    seen = L.valid_launches(batch, dedupe=False).withColumnRenamed("log_date", "first_date")
+    days = store.first_seen.append(spark, seen, batch_id)
     counts = (
-        live_rows(stored, ["mid"])
-        .where(F.col("first_date").isin(days))
+        store.first_seen.read(spark, days)
         .groupBy(F.col("first_date").alias("log_date"))
         .agg(F.count("*").alias("new_devices"))
     )
-    replace_touched(spark, counts, store.counts, "log_date", days)
+    store_summary(spark, store.counts, counts, days, batch_id)
 
 
 def run_new_devices(
@@ -79,4 +71,5 @@ def start_new_devices(spark: SparkSession, launches: DataFrame, store: DeviceSto
 
 
 def read_new_devices(spark: SparkSession, store: DeviceStore) -> DataFrame:
-    return spark.read.parquet(store.counts).where(F.col("new_devices") > 0).select("log_date", "new_devices")
+    """New devices per day as kept by the job."""
+    return read_summary(spark, store.counts).select("log_date", "new_devices")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.operators import events as E
 from shoplens.schemas import EVENT_LOGS
@@ -25,6 +26,9 @@ from shoplens.streaming.runner import run_available
 # Offsets per storage block of the distinct-event store.
 OFFSET_BLOCK = 1_000_000
 
+# What the check for earlier copies reads of the distinct-event store.
+STORED_PLACES = StructType([StructField(c, LongType()) for c in ("msg_offset", "offset_block", "batch_id")])
+
 
 @dataclass(frozen=True)
 class EventStore:
@@ -60,7 +64,7 @@ def process_events(
         blocks = [r[0] for r in ev.select("offset_block").distinct().collect()]
         if not blocks:
             return
-        stored = read_stored(spark, store.events)
+        stored = read_stored(spark, store.events, STORED_PLACES)
         new = ev
         if stored is not None:
             earlier = stored.where(F.col("offset_block").isin(blocks) & (F.col("batch_id") != F.lit(batch_id)))
@@ -68,7 +72,7 @@ def process_events(
         new = new.persist()
         write_batch_scoped(new, store.events, batch_id, ["offset_block"])
         deltas = new.groupBy("event_date", "event_hour", "evid").agg(F.count("*").alias("events"))
-        write_batch_scoped(deltas, store.deltas, batch_id)
+        write_batch_scoped(deltas, store.deltas, batch_id, ["event_date"])
         days = [r[0] for r in new.select("event_date").distinct().collect()]
         new.unpersist()
         if days:

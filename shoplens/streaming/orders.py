@@ -1,13 +1,12 @@
 """Order value kept current from the order topic or straight from the change feed.
 
 Each micro-batch sets aside unusable messages with their reason, types and
-masks the rest, and upserts them into the order table (partitioned by
-``create_date``) keyed by order id, the latest message winning. An id re-sent
-with another creation day leaves its old day. Hourly order value is then
-recounted for the touched days, so a re-sent id counts once, in the hour of
-its kept row. Nothing is dropped for lateness. The touched days are recorded
-before the order table is rewritten, so a batch replayed after a crash
-recounts every day its first attempt changed.
+masks the rest, and adds them to the order table (partitioned by
+``create_date``), which has one row per order id, the latest message winning.
+An id re-sent with another creation day leaves its old day. Hourly order value
+is then recounted for the changed days, so a re-sent id counts once, in the hour
+of its kept row. Nothing is dropped for lateness. No stored day is rewritten, and
+a batch replayed after a crash changes the same days as its first attempt.
 """
 
 from __future__ import annotations
@@ -16,29 +15,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import changes as C
 from shoplens.operators import orders as O
-from shoplens.schemas import CHANGE_ENTRIES, ORDER_INFO, STORED_ORDER_COLUMNS
-from shoplens.sources.sinks import live_rows, merge_into, read_stored, touched_log, write_batch_scoped
+from shoplens.schemas import CHANGE_ENTRIES, ORDER_INFO, STORED_ORDER, STORED_ORDER_COLUMNS
+from shoplens.sources.appended import AppendedTable, MovingTable
+from shoplens.sources.sinks import write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import replace_touched
+from shoplens.streaming.recount import read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available, start
 
 
+# Where a message stands: its topic offset, or its change entry and the row in it.
+TOPIC_ORDER = (StructField("msg_offset", LongType()),)
+FEED_ORDER = (StructField("seq", LongType()), StructField("row_index", IntegerType()))
+
+HOUR_LINE = StructType(
+    [StructField("create_hour", StringType()), StructField("orders", LongType()), StructField("gmv", DecimalType(38, 2))]
+)
+
+
 @dataclass(frozen=True)
 class OrderStore:
-    """Folders of an order job under one root."""
+    """Tables and folders of an order job under one root."""
 
     root: str
 
-    @property
-    def orders(self) -> str:
-        return f"{self.root}/orders"
+    def orders(self, order: tuple[StructField, ...] = ()) -> MovingTable:
+        """The order table; writers name the columns in ``order`` that tell which message is later."""
+        schema = StructType([*order, *STORED_ORDER.fields])
+        return MovingTable(f"{self.root}/orders", schema, "id", [f.name for f in order], "create_date")
 
     @property
-    def hourly(self) -> str:
-        return f"{self.root}/gmv_hourly"
+    def hourly(self) -> AppendedTable:
+        return summary_table(f"{self.root}/gmv_hourly", "create_date", HOUR_LINE)
 
     @property
     def rejects(self) -> str:
@@ -52,27 +63,19 @@ class OrderStore:
     def undecodable(self) -> str:
         return f"{self.root}/undecodable"
 
-    @property
-    def touched(self) -> str:
-        return f"{self.root}/_touched_days"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def recount_hourly_gmv(spark: SparkSession, store: OrderStore, days: list) -> None:
+def recount_hourly_gmv(spark: SparkSession, store: OrderStore, days: list, batch_id: int) -> None:
     """Orders and value per (day, hour) for ``days``, from the order table."""
-    stored = read_stored(spark, store.orders)
-    if stored is None or not days:
-        return
-    orders = live_rows(stored, ["id"])
     hourly = (
-        orders.where(F.col("create_date").isin(days))
+        store.orders().read(spark, days)
         .groupBy("create_date", "create_hour")
         .agg(F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv"))
     )
-    replace_touched(spark, hourly, store.hourly, "create_date", days)
+    store_summary(spark, store.hourly, hourly, days, batch_id)
 
 
 def process_order_messages(spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore) -> None:
@@ -80,13 +83,8 @@ def process_order_messages(spark: SparkSession, batch: DataFrame, batch_id: int,
     batch = batch.persist()
     try:
         write_batch_scoped(O.order_rejects(batch), store.rejects, batch_id)
-        parsed = O.parse_orders(batch)
-        recorded: list = []
-        merge_into(
-            spark, parsed, store.orders, ["id"], ["msg_offset"], "create_date", keep="last", keys_may_move=True,
-            before_write=lambda days: recorded.extend(touched_log(spark, store.touched, batch_id, days, "create_date")),
-        )
-        recount_hourly_gmv(spark, store, recorded)
+        days = store.orders(TOPIC_ORDER).append(spark, O.parse_orders(batch), batch_id)
+        recount_hourly_gmv(spark, store, days, batch_id)
     finally:
         batch.unpersist()
 
@@ -148,12 +146,8 @@ def process_change_entries(spark: SparkSession, batch: DataFrame, batch_id: int,
         rows = C.order_rows_from_images(images)
         write_batch_scoped(O.order_rejects(rows), store.rejects, batch_id)
         typed = O.type_orders(O.usable_orders(rows), keep=("seq", "row_index"))
-        recorded: list = []
-        merge_into(
-            spark, typed, store.orders, ["id"], ["seq", "row_index"], "create_date", keep="last", keys_may_move=True,
-            before_write=lambda days: recorded.extend(touched_log(spark, store.touched, batch_id, days, "create_date")),
-        )
-        recount_hourly_gmv(spark, store, recorded)
+        days = store.orders(FEED_ORDER).append(spark, typed, batch_id)
+        recount_hourly_gmv(spark, store, days, batch_id)
         images.unpersist()
     finally:
         batch.unpersist()
@@ -170,13 +164,9 @@ def run_change_feed(
 
 def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
     """The order table with its public columns."""
-    return live_rows(spark.read.parquet(store.orders), ["id"]).select(*STORED_ORDER_COLUMNS)
+    return store.orders().read(spark).select(*STORED_ORDER_COLUMNS)
 
 
 def read_hourly_gmv(spark: SparkSession, store: OrderStore) -> DataFrame:
     """Orders and value per creation hour as kept by the job."""
-    return (
-        spark.read.parquet(store.hourly)
-        .where(F.col("orders").isNotNull())
-        .select("create_date", "create_hour", "orders", "gmv")
-    )
+    return read_summary(spark, store.hourly).select("create_date", "create_hour", "orders", "gmv")

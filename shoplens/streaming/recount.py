@@ -1,9 +1,7 @@
-"""Rebuilding the summary partitions a micro-batch touched.
+"""Summaries of days, counted anew by each micro-batch that changes a day.
 
-A summary partition is recomputed from its detail table (partition pruning
-reads only the touched days) and swapped in with dynamic overwrite. A touched
-day whose detail rows all moved away gets a marker row with a null measure so
-the overwrite still replaces it; readers drop such rows.
+One stored row holds all lines of a day's summary, and the row of the latest batch counts. A line
+that no longer applies (the hour of an order that moved) is gone with the row that held it.
 """
 
 from __future__ import annotations
@@ -12,33 +10,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, LongType, StructField, StructType
 
-from shoplens.sources.sinks import replace_partitions
-
-
-def replace_touched(
-    spark: SparkSession,
-    summary: DataFrame,
-    path: str,
-    partition_col: str,
-    touched: Sequence,
-    may_empty: bool = True,
-) -> None:
-    """Writes ``summary`` rows of the touched partitions, marking empty ones.
-
-    ``may_empty=False`` skips the check when every touched partition is known
-    to keep rows.
-    """
-    if not touched:
-        return
-    rows = summary.where(F.col(partition_col).isin(list(touched)))
-    if not may_empty:
-        replace_partitions(rows, path, partition_col)
-        return
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    empty = [v for v in touched if v not in present]
-    if empty:
-        markers = spark.createDataFrame([(v,) for v in empty], summary.select(partition_col).schema)
-        fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in summary.schema if f.name != partition_col]
-        rows = rows.unionByName(markers.select(*fill, partition_col).select(*summary.columns))
-    replace_partitions(rows, path, partition_col)
+from shoplens.sources.appended import AppendedTable
+
+
+def summary_table(root: str, day: str, line: StructType) -> AppendedTable:
+    """Where summaries of the days in column ``day`` are kept, each made of lines of type ``line``."""
+    fields = [StructField(day, DateType()), StructField("stored_by", LongType()), StructField("lines", ArrayType(line))]
+    return AppendedTable(root, StructType(fields), [day], ["stored_by"], day=day)
+
+
+def day_rows(spark: SparkSession, table: AppendedTable, summary: DataFrame, days: Sequence, batch_id: int) -> DataFrame:
+    """One row for each of ``days`` with its lines in ``summary`` (at most a few dozen), or none."""
+    line = table.schema["lines"].dataType.elementType
+    lines = summary.select(table.day, F.struct(*[F.col(f.name).cast(f.dataType) for f in line]).cast(line).alias("line"))
+    listed = spark.createDataFrame([(str(d),) for d in days], "day string").select(
+        F.col("day").cast("date").alias(table.day), F.lit(None).cast(line).alias("line")
+    )
+    return lines.unionByName(listed).groupBy(table.day).agg(F.collect_list("line").alias("lines")).withColumn(
+        "stored_by", F.lit(batch_id).cast("long")
+    )
+
+
+def store_summary(spark: SparkSession, table: AppendedTable, summary: DataFrame, days: Sequence, batch_id: int) -> None:
+    """Store what ``summary`` says about ``days``."""
+    if days:
+        table.compact_before(spark, batch_id)
+        table.append(day_rows(spark, table, summary, days, batch_id), batch_id, unique=True)
+
+
+def read_summary(spark: SparkSession, table: AppendedTable) -> DataFrame:
+    """The latest lines of every day."""
+    return table.read(spark).select(table.day, F.inline("lines"))

@@ -4,13 +4,13 @@ The launch stream gets an event time from ``ts`` and a watermark. Launches are
 grouped by device and a one-day tumbling window (aligned to midnight of the
 chosen zone by shifting the event time), and the state keeps the smallest
 ``(ts, msg_offset)`` row per group. In ``update`` mode each micro-batch emits
-the groups whose first launch changed; a ``foreachBatch`` sink upserts them
-into the DAU table. Once the watermark passes the end of a day, that day's
+the groups whose first launch changed; a ``foreachBatch`` sink adds them
+to the DAU table. Once the watermark passes the end of a day, that day's
 state is dropped, so state stays bounded by the devices of the open days.
 
 Launches later than the watermark are dropped by the stream; the backfill job
 (``dau.backfill_dau``) rebuilds those days from the archive. The table-as-state
-job in ``dau.py`` needs no backfill but rewrites touched days each batch.
+job in ``dau.py`` needs no backfill but rereads touched days each batch.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.timecols import MS_PER_DAY, local_millis, ms_to_hour
 from shoplens.operators import launches as L
-from shoplens.schemas import DAU_STORED, LAUNCH_FIELDS
-from shoplens.sources.sinks import merge_into
-from shoplens.streaming.dau import DauStore, recount_hourly
+from shoplens.schemas import LAUNCH_FIELDS
+from shoplens.streaming.dau import DauStore, store_first_launches
 
 
 def first_launch_updates(launches: DataFrame, watermark: str = "1 hour", tz: str = "UTC") -> DataFrame:
@@ -48,15 +47,6 @@ def first_launch_updates(launches: DataFrame, watermark: str = "1 hour", tz: str
     )
 
 
-def upsert_updates(spark: SparkSession, updates: DataFrame, batch_id: int, store: DauStore) -> None:
-    """Merges one micro-batch of changed first launches into the DAU table."""
-    days = merge_into(
-        spark, updates, store.dau, ["mid", "log_date"], ["ts", "msg_offset"], "log_date",
-        keep="first", schema=DAU_STORED,
-    )
-    recount_hourly(spark, store, days)
-
-
 def start_stateful_dau(
     spark: SparkSession,
     launches: DataFrame,
@@ -69,7 +59,7 @@ def start_stateful_dau(
     writer = (
         first_launch_updates(launches, watermark, tz)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: upsert_updates(spark, df, bid, store))
+        .foreachBatch(lambda df, bid: store_first_launches(spark, df, bid, store))
         .option("checkpointLocation", f"{store.root}/_checkpoint_stateful")
     )
     if trigger == "available":

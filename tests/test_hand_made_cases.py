@@ -7,13 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.functions.jsonlog import is_object, object_fields
 from shoplens.functions.money import is_amount_ok
 from shoplens.functions.timecols import is_order_time
 from shoplens.plans import activity, dashboard, events, sales
 from shoplens.schemas import ORDER_INFO, STARTUP_LOGS
-from shoplens.sources import sinks
+from shoplens.sources.appended import MovingTable
 from shoplens.sources.tables import message_id
 
 DAY = lambda d: datetime.date(2024, 3, d)
@@ -90,32 +91,19 @@ def test_messages_of_all_partitions_are_told_apart(spark):
     assert len({r.id for r in found}) == 12 and [r.timestamp for r in found] == sorted(r[2] for r in rows)
 
 
-@pytest.mark.parametrize("stop", ["first write", "before the swap", "amid the swap", "before the clean-up"])
-def test_stored_rows_survive_a_stop(spark, scratch, monkeypatch, stop):
-    path, schema = f"{scratch}/table", "id string, seq long, day date"
-    first = spark.createDataFrame([(str(i), i, DAY(8 + i % 2)) for i in range(6)], schema)
-    later = spark.createDataFrame([("9", 9, DAY(8)), ("0", 10, DAY(9))], schema)
-    merge = lambda rows: sinks.merge_into(spark, rows, path, ["id"], ["seq"], "day", keys_may_move=True)
-    if stop == "first write":
-        os.makedirs(f"{path}/_temporary/0")
-    merge(first)
-    real = sinks.replace_partitions
-
-    def broken(df, to, column):
-        if stop == "amid the swap":
-            os.rename(f"{to}/day=2024-03-08", f"{scratch}/gone")
-        if stop == "before the clean-up":
-            real(df, to, column)
-        raise RuntimeError("stopped")
-
-    if stop != "first write":
-        monkeypatch.setattr(sinks, "replace_partitions", broken)
-        with pytest.raises(RuntimeError):
-            merge(later)
-        monkeypatch.setattr(sinks, "replace_partitions", real)
-    merge(later)
-    merge(spark.createDataFrame([("7", 11, DAY(9))], schema))
-    stored = sinks.live_rows(spark.read.parquet(path), ["id"]).select("id", "seq", "day").collect()
-    assert sorted(map(tuple, stored)) == sorted(
+@pytest.mark.parametrize("stop", ["batches/batch_id=0", "batches/batch_id=1", "compacted/upto=0"])
+def test_stored_rows_survive_a_stop(spark, scratch, stop):
+    schema = StructType.fromDDL("id string, seq long, day date")
+    table = MovingTable(f"{scratch}/table", schema, "id", ["seq"], "day")
+    first = [(str(i), i, DAY(8 + i % 2)) for i in range(6)]
+    batches = [first, [("9", 9, DAY(8)), ("0", 10, DAY(9))], [("7", 11, DAY(9))]]
+    for batch, rows in enumerate(batches):
+        if stop == f"batches/batch_id={batch}" or (stop.startswith("compacted") and batch == 1):
+            # What a stopped write leaves: some files, but no success file.
+            spark.createDataFrame([("0", 99, None, True)], "id string, seq long, stored_by long, live boolean").write.parquet(
+                f"{scratch}/table/{stop}/day=2024-03-20"
+            )
+        table.append(spark, spark.createDataFrame(rows, schema), batch, compact_every=1)
+    assert sorted(map(tuple, table.read(spark).collect())) == sorted(
         [("0", 10, DAY(9)), ("7", 11, DAY(9)), ("9", 9, DAY(8))] + [(str(i), i, DAY(8 + i % 2)) for i in range(1, 6)]
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from shoplens.operators.selection import kth_smallest, lower_median
-from shoplens.sources.sinks import live_rows, merge_into, union_into
+from shoplens.sources.appended import AppendedTable, MovingTable
 
 
 @settings(max_examples=15, deadline=None)
@@ -26,26 +28,45 @@ def test_lower_median_with_repeats_and_nulls(spark):
     assert lower_median(df2, "v") == 2
 
 
-def test_union_into_is_idempotent(spark, scratch):
-    path = os.path.join(scratch, "seen")
+def test_a_set_of_devices_is_the_same_after_repeats(spark, scratch):
     rows = spark.createDataFrame([("2024-03-08", "a"), ("2024-03-08", "b"), ("2024-03-09", "a")],
                                  "d string, mid string").selectExpr("cast(d as date) as log_date", "mid")
-    union_into(spark, rows, path, "log_date")
-    union_into(spark, rows, path, "log_date")
-    union_into(spark, rows.limit(1), path, "log_date")
-    assert spark.read.parquet(path).count() == 3
-
-
-def test_merge_into_moves_keys_and_marks_emptied_partitions(spark, scratch):
-    path = os.path.join(scratch, "orders")
-    schema = "id string, seq long, day string, amount int"
-    first = spark.createDataFrame([("x", 1, "d1", 10), ("y", 2, "d2", 20)], schema)
-    merge_into(spark, first, path, ["id"], ["seq"], "day", keep="last", keys_may_move=True)
-    second = spark.createDataFrame([("x", 3, "d2", 11), ("x", 0, "d3", 99)], schema)
-    touched = merge_into(spark, second, path, ["id"], ["seq"], "day", keep="last", keys_may_move=True)
-    assert touched == ["d1", "d2"]
-    stored = live_rows(spark.read.parquet(path), ["id"])
-    assert sorted((r.id, r.seq, r.day) for r in stored.collect()) == [("x", 3, "d2"), ("y", 2, "d2")]
-    again = merge_into(spark, second, path, ["id"], ["seq"], "day", keep="last", keys_may_move=True)
-    assert again == ["d2"]
-    assert live_rows(spark.read.parquet(path), ["id"]).count() == 2
+    table = AppendedTable(os.path.join(scratch, "seen"), rows.schema, ["log_date", "mid"], [], day="log_date")
+    for batch, part in enumerate([rows, rows, rows.limit(1)]):
+        table.append(part, batch)
+    assert table.read(spark).count() == 3
+    assert [r.mid for r in table.read(spark, ["2024-03-09"]).collect()] == ["a"]
+
+
+MOVES = [
+    [("x", 1, "d1", 10), ("y", 2, "d2", 20), (None, 3, "d1", 1)],
+    [("x", 4, "d2", 11), ("x", 0, "d3", 99)],
+    [("y", 1, "d1", 21), ("z", 5, "d1", 5), ("w", 5, None, 5)],
+    [("x", 6, "d1", 12)],
+]
+
+
+@pytest.mark.parametrize("every", [1, 2, 30])
+def test_keys_move_between_days(spark, scratch, every):
+    schema = StructType.fromDDL("id string, seq long, day string, amount int")
+    table = MovingTable(os.path.join(scratch, "orders"), schema, "id", ["seq"], "day")
+    changed = []
+    for batch, rows in enumerate(MOVES):
+        for _ in range(2):  # each batch is replayed
+            days = table.append(spark, spark.createDataFrame(rows, schema), batch, every)
+        changed.append(days)
+    assert changed == [["d1", "d2"], ["d1", "d2"], ["d1"], ["d1", "d2"]]
+    assert sorted(map(tuple, table.read(spark).collect())) == [("x", 6, "d1", 12), ("y", 2, "d2", 20), ("z", 5, "d1", 5)]
+    assert [r.id for r in table.read(spark, ["d2"]).collect()] == ["y"]
+
+
+def test_replaced_days_lose_what_they_held_and_take_later_batches(spark, scratch):
+    schema = StructType.fromDDL("id string, day string, seq long")
+    table = AppendedTable(os.path.join(scratch, "t"), schema, ["id", "day"], ["seq"], day="day")
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    assert table.replace_days(spark, frame(("a", "d1", 1))) == ["d1"]
+    table.append(frame(("b", "d1", 1), ("b", "d2", 1)), 0)
+    assert table.replace_days(spark, frame(("c", "d1", 1))) == ["d1"]
+    assert table.replace_days(spark, frame(("e", "d1", 1))) == ["d1"]
+    table.append(frame(("f", "d1", 1)), 1)
+    assert sorted((r.id, r.day) for r in table.read(spark).collect()) == [("b", "d2"), ("e", "d1"), ("f", "d1")]

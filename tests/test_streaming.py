@@ -66,8 +66,7 @@ def test_dau_stream_equals_batch_answer_across_batches_and_restarts(spark, scrat
     assert hourly[("2024-03-08", "02")] == 1 and ("2024-03-08", "05") not in hourly
     rejects = spark.read.parquet(store.rejects).select("msg_offset", "reason").collect()
     assert sorted(tuple(r) for r in rejects) == [(2, "missing_mid"), (3, "missing_ts")]
-    seen = spark.read.parquet(store.seen).count()
-    assert seen == len(want)
+    assert dau.seen_devices(spark, store).count() == len(want)
     stages = {(r.batch_id, r.stage): r.row_count for r in spark.read.parquet(store.stage_counts).collect()}
     # batch 1: m1 and the redelivered m2 launch were seen on their day in batch 0
     assert [stages[(1, s)] for s in ("input", "after_seen", "after_first")] == [3, 1, 1]
@@ -82,7 +81,7 @@ def test_replaying_a_launch_batch_changes_nothing(spark, scratch):
     dau.process_launches(spark, batch, 1, store)
     after = sorted(tuple(r) for r in dau.read_dau(spark, store).collect())
     assert before == after
-    assert spark.read.parquet(store.hourly).where(F.col("dau").isNotNull()).agg(F.sum("dau")).first()[0] == len(after)
+    assert dau.read_hourly(spark, store).agg(F.sum("dau")).first()[0] == len(after)
 
 
 def test_backfill_rewrites_only_days_in_range(spark, scratch):
@@ -253,9 +252,9 @@ def test_stateful_dau_state_shrinks_when_days_close(spark, scratch):
 
 
 def test_first_arrival_rule_keeps_the_first_stored_row(spark, scratch):
-    store = dau.DauStore(os.path.join(scratch, "dau"))
+    store = dau.DauStore(os.path.join(scratch, "dau"), rule="first_arrival")
     for n, rows in enumerate(BATCHES):
-        dau.process_launches(spark, spark.createDataFrame(rows, STARTUP_LOGS), n, store, rule="first_arrival")
+        dau.process_launches(spark, spark.createDataFrame(rows, STARTUP_LOGS), n, store)
     got = {(r.mid, r.log_date.isoformat()): r.ts for r in dau.read_dau(spark, store).collect()}
     assert got[("m1", "2024-03-08")] == DAY + 5 * H  # arrived first, kept although a later message is earlier
     everything = spark.createDataFrame([r for b in BATCHES for r in b], STARTUP_LOGS)
