@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_WORDS = 900_000
-_ENDINGS = b".,;:!?"
+_ENDINGS = ".,;:!?"
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -26,16 +26,22 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """Pieces of a word that the tokenizer never joins: ASCII letters in lower case, and marks after them."""
-    stem = word.rstrip(_ENDINGS)
-    if not stem.isalpha():
-        return (word,)
-    return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
+def _pieces(words: pa.Array) -> pa.Array:
+    """Two pieces a word, which the tokenizer never joins: ASCII letters in lower case, and the marks after them.
+
+    Any other word is one piece as it stands, followed by an empty one.
+    """
+    stems = pc.ascii_rtrim(words, _ENDINGS)
+    letters = np.asarray(pc.ascii_is_alpha(stems))
+    begins = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)
+    ends = np.where(letters, begins[:-1] + np.asarray(pc.binary_length(stems)), begins[1:])
+    bounds = np.append(np.column_stack([begins[:-1], ends]).ravel(), begins[-1])
+    pieces = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])
+    return pc.if_else(pa.array(np.repeat(letters, 2)), pc.ascii_lower(pieces), pieces)
 
 
 class WordIds:
-    """Ids of words (UTF-8 without ASCII white space) as little-endian unsigned 32-bit bytes."""
+    """Ids of words and pieces of words (UTF-8 without ASCII white space) as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,13 +54,12 @@ class WordIds:
         if len(self._recent) > self._max_words // 2:  # words not seen since the last turn are forgotten
             self._recent, self._older = {}, self._recent
         known, older = self._recent, self._older
-        parts = [_parts(w) for w in words]
-        new = {p for ps in parts for p in ps if p not in known}
-        known.update((p, older[p]) for p in new if p in older)
-        new = [p for p in new if p not in older]
-        coded = self._tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-        known.update((p, array("I", c.ids).tobytes()) for p, c in zip(new, coded))
-        return [known[ps[0]] if len(ps) == 1 else known[ps[0]] + known[ps[1]] for ps in parts]
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in known]
+        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
+        return [known[w] for w in words]
 
 
 @lru_cache(maxsize=2)
@@ -71,7 +76,12 @@ def encode_texts(words: WordIds, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     """
     cut = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = cut.values.dictionary_encode()
-    found = pa.array(words.ids(coded.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+    if not len(coded):
+        return np.empty(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
+    pieces = _pieces(coded.dictionary).dictionary_encode()
+    found = pa.array(words.ids(pieces.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary()).take(pieces.indices)
+    bounds = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1, found.offset * 8)[::2].copy()
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(coded.dictionary), [None, pa.py_buffer(bounds), found.buffers()[2]])
     laid = found.take(coded.indices)
     at = np.frombuffer(laid.buffers()[1], np.int64, len(laid) + 1, laid.offset * 8) // 4
     ids = np.frombuffer(laid.buffers()[2], "<u4") if len(laid) and laid.buffers()[2] else np.empty(0, "<u4")
