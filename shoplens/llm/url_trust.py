@@ -2,8 +2,9 @@
 
 Trust starts from hosts whose pages the rules allow and follows links forward. Distrust starts
 from hosts whose pages the rules block and follows links backward, since who links to bad hosts
-is suspect. Both are personalised PageRanks over host edges. A host with much distrust, and more
-of it than trust, is blocked.
+is suspect. Both are personalised PageRanks over host edges, set against the most that could have
+arrived, so that many links alone don't add up to a verdict. A host with much distrust, and more of
+it than trust, is blocked.
 """
 
 from __future__ import annotations
@@ -76,29 +77,41 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``kind``, ``host``, ``score`` from ``seeds(kind, host, seed)`` over ``edges(kind, source, target, links)``.
-
-    A host hands on ``FOLLOWED`` of its score, split by number of links. A seed of 1 without
-    links keeps a score of 1.
+    """``kind``, ``host``, ``score`` from ``seeds(kind, host, seed, known)`` over ``edges(kind, source, target, links)``.
+
+    A host hands on ``FOLLOWED`` of its score, split by number of links, but never back to the host
+    it came from: two hosts that link to each other would otherwise raise their scores without any
+    new reason. ``known`` is the most that a seed could be: 1, or 0 for hosts that no rule speaks
+    of. It is handed on likewise, and a score is divided by it where more than 1 has arrived. So a
+    score means the same share of bad or good pages with and without links; it is never below the
+    host's own seed.
     """
     out = edges.groupBy("kind", "source").agg(F.sum("links").alias("all"))
-    edges = stored(edges.join(out, ["kind", "source"]).withColumn("share", F.col("links") / F.col("all") * FOLLOWED), "host-edges")
-    scores = seeds = stored(seeds, "host-seeds")
-    scores = scores.select("kind", "host", F.col("seed").alias("score"))
-    if edges.isEmpty():
-        return scores
+    share = (F.col("links") / F.col("all") * FOLLOWED).alias("share")
+    none = [F.lit(0.0).alias(name) for name in ("score", "most")]
+    handed = stored(edges.join(out, ["kind", "source"]).select("kind", "source", "target", share, *none), "host-edges")
+    seeds = stored(seeds, "host-seeds")
+    if handed.isEmpty():
+        return seeds.select("kind", "host", F.col("seed").alias("score"))
+
+    def arrived() -> DataFrame:
+        parts = seeds.select("kind", "host", F.col("seed").alias("score"), F.col("known").alias("most"), "seed")
+        parts = parts.unionByName(handed.select("kind", F.col("target").alias("host"), "score", "most", F.lit(0.0).alias("seed")))
+        return parts.groupBy("kind", "host").agg(*(F.sum(name).alias(f"all_{name}") for name in ("score", "most", "seed")))
+
     for _ in range(STEPS):
-        handed = edges.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("more"), F.lit(0.0).alias("last")
+        back = handed.select(
+            "kind", F.col("target").alias("source"), F.col("source").alias("target"), F.col("score").alias("back_score"), F.col("most").alias("back_most")
         )
-        parts = handed.unionByName(seeds.select("kind", "host", F.col("seed").alias("more"), F.lit(0.0).alias("last")))
-        parts = parts.unionByName(scores.select("kind", "host", F.lit(0.0).alias("more"), F.col("score").alias("last")))
-        new = stored(parts.groupBy("kind", "host").agg(F.sum("more").alias("score"), F.sum("last").alias("last")), "host-scores")
-        moved = new.agg(F.max(F.abs(F.col("score") - F.col("last")))).first()[0]
-        scores = new.drop("last")
-        if moved is None or moved < SETTLED:
+        new = handed.join(arrived().withColumnRenamed("host", "source"), ["kind", "source"]).join(back, ["kind", "source", "target"], "left")
+        score, most = ((F.col(f"all_{name}") - F.coalesce(f"back_{name}", F.lit(0.0))) * F.col("share") for name in ("score", "most"))
+        moved = F.greatest(F.abs(score - F.col("score")), F.abs(most - F.col("most")))
+        new = stored(new.select("kind", "source", "target", "share", score.alias("score"), most.alias("most"), moved.alias("moved")), "host-scores")
+        handed, furthest = new.drop("moved"), new.agg(F.max("moved")).first()[0]
+        if furthest is None or furthest < SETTLED:
             break
-    return scores
+    score = F.greatest("all_seed", F.col("all_score") / F.greatest(F.lit(1.0), F.col("all_most")))
+    return arrived().select("kind", "host", score.alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id") -> DataFrame:
@@ -115,8 +128,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id")
     best = F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["path"])))
     ruled = pages.select("page_id", "host", "path").join(known, "host").select("page_id", "host", "path", best.alias("best"))
     of = lambda verdict: F.avg(F.coalesce(F.col("best.verdict") == verdict, F.lit(False)).cast("double"))
-    shares = ruled.where("host <> ''").groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
-    seeds = shares.unpivot("host", ["trust", "distrust"], "kind", "seed").select("kind", "host", "seed")
+    shares = ruled.where("host <> ''").groupBy("host").agg(
+        of("allow").alias("trust"), of("block").alias("distrust"), F.max(F.col("best").isNotNull()).cast("double").alias("known")
+    )
+    seeds = shares.unpivot(["host", "known"], ["trust", "distrust"], "kind", "seed").select("kind", "host", "seed", "known")
     links = stored(host_links(pages, known.select("host")), "host-links")
     forward = links.select(F.lit("trust").alias("kind"), "source", "target", "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")

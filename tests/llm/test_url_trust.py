@@ -49,5 +49,21 @@ def test_links_carry_trust_forward_and_distrust_backward(spark):
     assert rows[2].trust > 0.8 and not rows[5].distrust
 
 
+def test_links_alone_block_no_host(spark):
+    link = lambda *hosts: " ".join(f"<a href=http://{h}/>" for h in hosts)
+    # One page in five is blocked by a rule on both hosts, one of which lies under the other; next to them, on hosts without links.
+    hosts = {"shop.net": "", "www.shop.net": "", "alone.net": "", "a.net": link("b.net", "c.net"), "b.net": link("a.net", "c.net"), "c.net": link("a.net", "b.net")}
+    rows = [(f"http://{h}/{'es' if k == 0 else 'de'}/{k}", html) for h, html in hosts.items() for k in range(5)]
+    # No rule speaks of these two. A quarter of the links to a blocked host come from the first.
+    rows += [("http://quiet.org/", link("bad.net")), ("http://www.quiet.org/", ""), ("http://bad.net/es/", "")]
+    rows += [(f"http://other{k}.org/", link("bad.net")) for k in range(3)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    found = judge_urls(pages, RULES).collect()
+    assert {r.host for r in found if r.verdict == "block" and not r.rule} == set()
+    distrust = {r.host: r.distrust for r in found}
+    assert all(abs(distrust[h] - 0.2) < 0.01 for h in hosts)
+    assert distrust["bad.net"] == 1 and abs(distrust["quiet.org"] - 0.85 / 4) < 0.01
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
