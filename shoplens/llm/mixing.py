@@ -2,7 +2,8 @@
 
 Tokens are summed by cell (source, language and topic together). The cells' weights are then
 scaled to each target in turn, again and again, until all marginal shares fit. A document's
-probability of being sampled follows its cell's weight for a token.
+probability of being sampled follows its cell's weight for a token. No cell can give more tokens
+than it has, so the sample is fitted once more with that bound.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ class Target:
 
 STEPS = 12
 CLOSE = 0.01
-KEPT_TOKENS = 0.7
+#: The most tokens to keep, and by how much that is lowered in each round in which the sample's shares don't fit yet.
+KEPT_TOKENS, LOWERED = 0.7, 0.95
+SAMPLE_STEPS = 30
+#: Values with a smaller wanted share may have too few tokens for it; they don't make the sample smaller.
+LEAST_SHARE = 0.01
 _BITS = 40
 
 
@@ -66,25 +71,43 @@ def rake(cells: DataFrame, targets: dict[str, Target], steps: int = STEPS, close
     return cells
 
 
-def sampling_rates(cells: DataFrame, kept: float) -> DataFrame:
-    """``cells`` with ``probability``: proportional to weight for a token, at most 1, keeping about ``kept`` of all tokens."""
-    rate = F.col("weight") / F.col("tokens")
-    factors = [1.05**k for k in range(-60, 200)]
-    share = [F.sum(F.col("tokens") * F.least(F.lit(1.0), rate * f)) / F.first("corpus") for f in factors]
-    found = cells.agg(F.array(*share)).first()[0]
-    factor = next((f for f, s in zip(factors, found) if s is not None and s >= kept), factors[-1])
-    return cells.withColumn("probability", F.least(F.lit(1.0), rate * factor))
+def sampling_rates(cells: DataFrame, dimensions: list[str], kept: float | None = None) -> DataFrame:
+    """``cells`` with ``probability``, at most 1, such that the sample has the marginal shares of ``weight``.
+
+    Where a cell has too few tokens, others with the same values stand in for it. If they can't,
+    fewer tokens are kept, from ``KEPT_TOKENS`` down, until each share of at least ``LEAST_SHARE``
+    is within ``CLOSE``. A given ``kept`` isn't lowered; the shares then fit as well as they can.
+    """
+    part = lambda name, amount: cells.groupBy(F.col(name).alias("value")).agg((F.sum(amount) / F.first("corpus")).alias("now"))
+    for name in dimensions:
+        cells = cells.join(part(name, "weight").withColumnRenamed("now", f"{name}_part"), F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
+    share = kept or KEPT_TOKENS
+    cells = cells.withColumn("drawn", F.least("weight", F.col("tokens") / share))
+    for _ in range(STEPS if kept else SAMPLE_STEPS):
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name in dimensions:
+            cells = cells.join(part(name, "drawn"), F.col(name).eqNullSafe(F.col("value")), "left")
+            factor = F.col(f"{name}_part") / F.col("now")
+            off = F.when(F.col(f"{name}_part") >= LEAST_SHARE, F.abs(factor - 1)).otherwise(0.0)
+            drawn = F.least(F.col("drawn") * factor, F.col("tokens") / share)
+            cells = cells.withColumns({"off": F.greatest("off", off), "drawn": drawn}).drop("value", "now")
+        cells = stored(cells, "mixing-cells")
+        worst = cells.agg(F.max("off")).first()[0]
+        if worst is None or worst <= CLOSE:
+            break
+        share *= 1 if kept else LOWERED
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("drawn") * share / F.col("tokens")))
 
 
 def mix(
-    docs: DataFrame, targets: dict[str, Target], tokens: Column, kept: float = KEPT_TOKENS, seed: int = 1,
+    docs: DataFrame, targets: dict[str, Target], tokens: Column, kept: float | None = None, seed: int = 1,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """One row per input row: ``row`` (all its columns), the dimensions, ``n_tokens``, ``weight``, ``probability``, ``sampled``.
 
     ``weight`` is how much a token of the document counts in the wanted mixture. The draw is a
     hash of id and text, so it repeats from run to run, and repeated rows are drawn alike. Null
-    is a value like any other in a dimension. Documents without tokens count as one token.
+    is a value like any other in a dimension. ``kept`` is as for ``sampling_rates``. Documents without tokens count as one token.
     An empty table gives an empty result.
     """
     every = F.struct("*").alias("row")
@@ -95,7 +118,7 @@ def mix(
     cells = rows.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens"))
     cells = stored(cells, "mixing-cells")
     corpus = cells.agg(F.sum("tokens")).first()[0] or 1
-    rated = sampling_rates(rake(cells.withColumn("corpus", F.lit(corpus)), targets), kept)
+    rated = sampling_rates(rake(cells.withColumn("corpus", F.lit(corpus)), targets), list(targets), kept)
     rated = rated.select(*(F.col(n).alias(f"cell_{n}") for n in targets), (F.col("weight") / F.col("tokens")).alias("weight"), "probability")
     same = None
     for n in targets:

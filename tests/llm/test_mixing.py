@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplens.llm.mixing import Target, mix, sampled_documents
+from shoplens.llm.mixing import Target, document_targets, mix, sampled_documents, word_count
 
 SHARES = {"source": {"a": 0.3, "b": 0.3, "c": 0.4}, "lang": {"en": 0.6, "fr": 0.4}}
 
@@ -34,6 +34,25 @@ def test_weights_fit_every_marginal(spark):
     assert 0.27 < kept < 0.36
 
 
+def test_sample_has_the_wanted_shares_with_a_hot_source(spark):
+    """A third of all tokens come from one source; numbers in a text make it a record."""
+    rng = np.random.default_rng(1)
+    n = 20000
+    sources = rng.choice([f"src{k}" for k in range(12)], n, p=[1 / 3] + [2 / 33] * 11)
+    langs, records = rng.choice(["en", "fr", "de", "es"], n, p=[0.62, 0.15, 0.15, 0.08]), rng.random(n) < 0.04
+    rows = [(i, "123456 " * 20 if r else "word " * 20, str(l), str(s)) for i, (r, l, s) in enumerate(zip(records, langs, sources))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = mix(docs, document_targets(), word_count(F.col("text"))).toPandas()
+    assert found.probability.max() <= 1 and found.n_tokens[found.sampled].sum() > 0.35 * found.n_tokens.sum()
+    weight, expected = found.n_tokens * found.weight, found.n_tokens * found.probability
+    for name in ("source", "lang", "topic"):
+        wanted = weight.groupby(found[name]).sum() / weight.sum()
+        assert (abs(expected.groupby(found[name]).sum() / expected.sum() / wanted - 1) < 0.02).all()
+        drawn = found.n_tokens[found.sampled].groupby(found[name]).sum() / found.n_tokens[found.sampled].sum()
+        assert (abs(drawn - wanted) < 0.015).all()
+    assert abs(found[found.sampled].lang.eq("en").mean() - 0.5) < 0.015
+
+
 def test_odd_rows_keep_their_columns(spark, documents):
     docs = documents("a b", None, "", "a b").withColumn("weight", F.lit("x")).withColumn("topic", F.lit(1))
     docs = docs.unionByName(docs.withColumn("lang", F.lit(None).cast("string")).withColumn("source", F.lit(None).cast("string")))
