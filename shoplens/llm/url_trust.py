@@ -35,7 +35,7 @@ STEPS, SETTLED = 30, 0.001
 #: Distrust from which a host is blocked; 1 is that of a host whose every page is blocked by rules.
 MOST_DISTRUST = 0.5
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -64,9 +64,10 @@ def matching_rule(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``source``, ``target``, ``links``: full links between different hosts, and between a host and the known one above it."""
+    """``source``, ``target``, ``links``: links that name another host, with or without a scheme, and between a host and the known one above it."""
     found = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("url"))
-    written = found.select("source", url_host(F.col("url")).alias("target")).where("source <> target AND source <> '' AND target <> ''")
+    full = F.when(F.col("url").startswith("//"), F.concat(F.lit(":"), "url")).otherwise(F.col("url"))
+    written = found.select("source", url_host(full).alias("target")).where("source <> target AND source <> '' AND target <> ''")
     known = hosts.where("host <> ''")
     above = _with_parents(known).where("up > 0").join(known.select(F.col("host").alias("parent")), "parent")
     above = above.groupBy("host").agg(F.min_by("parent", "up").alias("parent"))

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from shoplens.llm.url_trust import RULES, judge_urls
+from shoplens.llm.url_trust import RULES, host_links, judge_urls
 
 URLS = [
     None, "", "no host", "http://a.com", "http://a.com/x?y#z", "HTTP://WWW.Example.COM/en/1", "http://m.example.com/en/1", "http://example.com/EN/",
@@ -49,6 +49,13 @@ def test_links_carry_trust_forward_and_distrust_backward(spark):
     assert rows[2].trust > 0.8 and not rows[5].distrust
 
 
+def test_links_with_and_without_scheme(spark):
+    html = """<a href="//Cdn.org/a://b.org/"> <img src=//cdn.org?x> <a href='https://c.org/'> <a href="/d//e.org"> <a href="///f"> <a href="//a.org/">"""
+    pages = spark.createDataFrame([("a.org", html)], "host string, html string")
+    links = host_links(pages, pages.select("host")).collect()
+    assert {(r.source, r.target): r.links for r in links} == {("a.org", "cdn.org"): 2, ("a.org", "c.org"): 1}
+
+
 def test_links_alone_block_no_host(spark):
     link = lambda *hosts: " ".join(f"<a href=http://{h}/>" for h in hosts)
     # One page in five is blocked by a rule on both hosts, one of which lies under the other; next to them, on hosts without links.
