@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shoplens.llm.batches import slices
+from shoplens.llm.batches import give_back_memory, slices
 from shoplens.llm.storage import stored
 from shoplens.llm.tokens import tokenizer_file
 from shoplens.sources.tables import read_table
 
 #: Bytes of text whose tokens are aligned at once; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: How a byte-level tokenizer cuts texts before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -189,6 +189,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [pa.array(np.diff(_bounds(x[links])[ends])) for x in (best, total)]
             out = [row["doc_id"], *(row[c] for c in names), *sums, row["groups_sha256"]]
             yield pa.RecordBatch.from_arrays(out, ["doc_id", *names, "n_best", "count_sum", "groups_sha256"])
+        give_back_memory()
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
