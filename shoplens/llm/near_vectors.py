@@ -112,7 +112,7 @@ def _single_balls(rows: DataFrame, columns: str) -> DataFrame:
             more = {"radius": pa.array(np.zeros(len(batch))), "n": pa.array(np.ones(len(batch), np.int64))}
             yield _described({**{c: batch[c] for c in names}, **more, "vector": _rows(batch["vector"])}, batch["vector"].type.value_type)
 
-    return rows.mapInArrow(work, columns)
+    return rows.sortWithinPartitions("same").mapInArrow(work, columns)
 
 
 def _merged_balls(balls: DataFrame, order: int, reach: float, columns: str) -> DataFrame:
