@@ -18,8 +18,10 @@ from shoplens.operators import messages as M
 from shoplens.operators import orders as O
 from shoplens.operators.selection import lower_median
 from shoplens.plans import sales as sales_plans
+from shoplens.schemas import DAU_COLUMNS
 from shoplens.session import run_dir
 from shoplens.sources.appended import AppendedTable
+from shoplens.sources.sinks import sink_projection
 from shoplens.sources.tables import read_table
 from shoplens.streaming import dau as dau_stream_job
 from shoplens.streaming import coupons, devices, events, intake, mirror, orders, publish, tap
@@ -30,15 +32,19 @@ MOVIES = StructType(
 )
 
 
-def dau_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The DAU table after streaming every launch through the DAU job."""
+def dau_stream(spark: SparkSession, folder: str, upper: bool = False) -> DataFrame:
+    """The DAU table after streaming every launch through the DAU job.
+
+    ``upper`` names its columns as SQL stores do that fold names to upper case.
+    """
     store = dau_stream_job.run_dau_stream(spark, folder, dau_stream_job.DauStore(run_dir(spark, "dau")))
-    return dau_stream_job.read_dau(spark, store)
+    return sink_projection(dau_stream_job.read_dau(spark, store), DAU_COLUMNS, upper)
 
 
 def stream_hourly_dau(spark: SparkSession, folder: str) -> DataFrame:
     """Per-hour first-launch counts the DAU job keeps current."""
     store = dau_stream_job.run_dau_stream(spark, folder, dau_stream_job.DauStore(run_dir(spark, "dau")))
+    dau_stream_job.write_hourly(spark, store)
     return dau_stream_job.read_hourly(spark, store)
 
 
@@ -95,7 +101,7 @@ def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day new-device counts kept by the streaming job."""
     store = devices.run_new_devices(spark, folder, devices.DeviceStore(run_dir(spark, "new-devices")))
-    return devices.read_new_devices(spark, store)
+    return devices.write_new_devices(spark, store)
 
 
 def gmv_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,10 +122,14 @@ def change_feed_to_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.read_orders(spark, store)
 
 
-def order_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Order messages the capture job published to the order topic."""
-    store = orders.run_capture(spark, folder, orders.OrderStore(run_dir(spark, "capture")))
-    return spark.read.parquet(store.topic).select("seq", "row_index", "order_id", "value")
+def order_capture(spark: SparkSession, folder: str, subscription: str | None = None) -> DataFrame:
+    """Order messages the capture job published to the order topic.
+
+    ``subscription`` is a regular expression for the ``db.table`` names to listen to (default: all).
+    """
+    store = orders.run_capture(spark, folder, orders.OrderStore(run_dir(spark, "capture")), subscription=subscription)
+    topic = spark.read.schema("seq long, row_index int, order_id string, value string").parquet(store.topic)
+    return topic.select("seq", "row_index", "order_id", "value")
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:

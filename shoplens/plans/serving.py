@@ -1,8 +1,9 @@
 """Dashboard reports over the tables the streaming jobs maintain.
 
-The DAU table and the order table are partitioned by day, so a one-day report
-reads one or two partitions instead of the raw history; new-device counts come
-from the first-seen table. Results equal the raw-table reports in
+The DAU table is partitioned by day, so a one-day report reads one or two
+partitions instead of the raw history. An order may be sent again with another
+day, so its reports read the few columns they need of all stored orders;
+new-device counts come from the first-seen table. Results equal the raw-table reports in
 ``plans.dashboard`` once the jobs have processed the same input.
 """
 
@@ -27,11 +28,11 @@ def _days(d: str) -> list:
 
 
 def _dau(spark: SparkSession, store: DauStore) -> DataFrame:
-    return store.dau.read(spark)
+    return store.dau.read(spark, ["log_date", "log_hour"])
 
 
 def _orders(spark: SparkSession, store: OrderStore) -> DataFrame:
-    return read_orders(spark, store)
+    return read_orders(spark, store, ["create_date", "create_hour", "total_amount"])
 
 
 def dau_total(spark: SparkSession, store: DauStore, d: str = DEFAULT_DAY) -> DataFrame:

@@ -1,13 +1,8 @@
-"""Stored tables that are only ever added to: the rows that count are picked when reading.
+"""Stored tables that micro-batches only add to: the row that counts for a key is picked when reading.
 
-Each micro-batch adds a folder of its own, named by its batch id. Nothing stored is changed or
-swapped, so a job may stop at any moment: the replayed batch writes its own folder again. Readers
-take one row per key, so repeated rows change nothing. ``compact`` stores what the batches so far
-add up to; from then on only that and later batches are read. It leaves older folders in place
-for whoever runs the table to delete once no reader uses them.
-
-A table with a ``day`` column is partitioned by it. Compaction then stores only the days that
-changed since the last one, and readers take the newest stored version of each day.
+Each batch writes partitions of its own, so a batch that is replayed after a stop replaces what its
+first attempt left. Repeated rows change nothing. Files add up until someone compacts them; a table
+format with ``MERGE`` can take over both calls, ``append`` and ``read``.
 """
 
 from __future__ import annotations
@@ -17,34 +12,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from shoplens.operators.ranking import first_per_key, last_per_key
-from shoplens.session import child_dirs, path_exists
-from shoplens.sources.sinks import balanced
-
-BATCH = "batch_id="
-UP_TO = "upto="
-
-# Micro-batches between two compactions of a table partitioned by day.
-COMPACT_EVERY = 30
-
-
-def _batch(folder: str) -> int:
-    return int(folder.rsplit(BATCH, 1)[1])
-
-
-def _version(folder: str) -> tuple[int, int]:
-    """Last batch that a compacted folder includes, and its number among folders that share that batch."""
-    batch, _, number = folder.rsplit(UP_TO, 1)[1].partition(".")
-    return int(batch), int(number or 0)
+from shoplens.session import path_exists
+from shoplens.sources.sinks import write_batch_scoped
 
 
 @dataclass(frozen=True)
 class AppendedTable:
     """A table at ``root`` that keeps, per ``keys``, the row with the largest ``order`` (``keep="first"``: smallest).
 
-    ``day`` names the partition column, which must be one of ``keys``.
+    ``day`` names the partition column. If it is one of ``keys``, a report on one day reads that day
+    alone; if rows of a key may lie on several days, all days are read to pick one of them.
     """
 
     root: str
@@ -57,150 +37,24 @@ class AppendedTable:
     def _pick(self, rows: DataFrame) -> DataFrame:
         return (first_per_key if self.keep == "first" else last_per_key)(rows, self.keys, self.order)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.day is None:
-            rows.write.mode("overwrite").parquet(folder)
-        else:
-            balanced(rows, self.day).write.mode("overwrite").partitionBy(self.day).parquet(folder)
-
-    def _complete(self, spark: SparkSession, kind: str, prefix: str) -> list[str]:
-        """Folders whose writes came to an end."""
-        return [f for f in child_dirs(spark, f"{self.root}/{kind}", prefix) if path_exists(spark, f"{f}/_SUCCESS")]
-
-    def _versions(self, spark: SparkSession) -> list[str]:
-        return sorted(self._complete(spark, "compacted", UP_TO), key=_version)
-
-    def _newer_batches(self, spark: SparkSession, versions: list[str], before: int | None) -> list[str]:
-        last = _version(versions[-1])[0] if versions else -1
-        batches = self._complete(spark, "batches", BATCH)
-        return [f for f in batches if _batch(f) > last and (before is None or _batch(f) < before)]
-
-    def _days_in(self, spark: SparkSession, folder: str) -> list[str]:
-        return [f.rsplit("=", 1)[1] for f in child_dirs(spark, folder, f"{self.day}=")]
-
-    def append(self, rows: DataFrame, batch_id: int, unique: bool = False) -> None:
-        """Store one micro-batch; doing so again replaces only that batch's own folder.
-
-        ``unique`` says that no two rows share a key, which spares picking one per key.
-        """
-        rows = rows.select(*self.schema.names)
-        self._write(rows if unique else self._pick(rows), f"{self.root}/batches/{BATCH}{batch_id}")
-
-    def days_of(self, spark: SparkSession, batch_id: int) -> list[str]:
-        """Days for which a stored micro-batch has rows."""
-        return sorted(self._days_in(spark, f"{self.root}/batches/{BATCH}{batch_id}"))
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch, one row per key."""
+        write_batch_scoped(self._pick(rows.select(*self.schema.names)), self.root, batch_id, [self.day] if self.day else [])
 
     def rows(self, spark: SparkSession, days: Sequence | None = None, before: int | None = None) -> DataFrame:
-        """Stored rows, of which several may share a key.
-
-        ``days`` limits them to those partitions, ``before`` to what earlier batches than that one stored.
-        """
-        wanted = None if days is None else {str(d) for d in days}
-        versions = self._versions(spark)
-        compacted = {"": versions[-1]} if versions and self.day is None else {}
-        if self.day is not None:
-            for folder in versions:
-                for d in self._days_in(spark, folder):
-                    if wanted is None or d in wanted:
-                        compacted[d] = f"{folder}/{self.day}={d}"
-        found = spark.createDataFrame([], self.schema)
-        for kind, paths in (
-            ("compacted", list(compacted.values())),
-            ("batches", self._newer_batches(spark, versions, before)),
-        ):
-            if paths:
-                reader = spark.read.schema(self.schema).option("basePath", f"{self.root}/{kind}")
-                found = found.unionByName(reader.parquet(*paths).select(*self.schema.names))
-        return found if wanted is None else found.where(F.col(self.day).cast("string").isin(sorted(wanted)))
-
-    def read(self, spark: SparkSession, days: Sequence | None = None) -> DataFrame:
-        """The table as it stands now, or only its partitions ``days``."""
-        return self._pick(self.rows(spark, days))
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Store the table, or the days changed since the last compaction, as of ``batch_id``, the latest batch."""
-        versions = self._versions(spark)
-        if versions and _version(versions[-1])[0] >= batch_id:
-            return
-        days = None
-        if self.day is not None:
-            newer = self._newer_batches(spark, versions, batch_id + 1)
-            days = sorted({d for folder in newer for d in self._days_in(spark, folder)})
-        rows = self.rows(spark, days, before=batch_id + 1)
-        self._write(self._pick(rows), f"{self.root}/compacted/{UP_TO}{batch_id}")
-
-    def compact_before(self, spark: SparkSession, batch_id: int, every: int = COMPACT_EVERY) -> None:
-        """Compact ahead of each ``every``-th batch, so that replaying the batch finds the same table."""
-        if batch_id > 0 and batch_id % every == 0:
-            self.compact(spark, batch_id - 1)
-
-    def replace_days(self, spark: SparkSession, rows: DataFrame) -> list[str]:
-        """Store the days in ``rows`` anew, without what they held; later batches add to them again."""
-        for last in sorted(map(_batch, self._complete(spark, "batches", BATCH)))[-1:]:
-            self.compact(spark, last)
-        versions = self._versions(spark)
-        batch, number = _version(versions[-1]) if versions else (-1, 0)
-        folder = f"{self.root}/compacted/{UP_TO}{batch}.{number + 1}"
-        self._write(self._pick(rows.select(*self.schema.names)), folder)
-        return sorted(self._days_in(spark, folder))
-
-
-@dataclass(frozen=True)
-class MovingTable:
-    """A table partitioned by ``day`` with one row per ``key``, whose day may change.
-
-    The row with the largest ``order`` stays (``keep="first"``: the smallest). A batch that moves a key
-    to another day also stores a row that ends it on its old day, so each day can be read by itself.
-    """
-
-    root: str
-    schema: StructType
-    key: str
-    order: Sequence[str]
-    day: str
-    keep: str = "last"
-
-    @property
-    def _table(self) -> AppendedTable:
-        stored = StructType([*self.schema.fields, StructField("stored_by", LongType()), StructField("live", BooleanType())])
-        return AppendedTable(self.root, stored, [self.key, self.day], ["stored_by"], day=self.day)
-
-    def append(self, spark: SparkSession, rows: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> list[str]:
-        """Store one micro-batch and return the days it changed; rows without key or day are left out.
-
-        What the batch stored in an earlier attempt is not looked at, so a replay has the same result.
-        """
-        table = self._table
-        table.compact_before(spark, batch_id, compact_every)
-        pick = first_per_key if self.keep == "first" else last_per_key
-        usable = rows.where(F.col(self.key).isNotNull() & F.col(self.day).isNotNull()).select(*self.schema.names)
-        best = pick(usable, [self.key], self.order).persist()
-        try:
-            # Only the stored rows of this batch's keys are compared; few columns of them are read.
-            columns = list(dict.fromkeys([self.key, self.day, *self.order, "stored_by", "live"]))
-            earlier = table.rows(spark, before=batch_id).select(*columns).join(best.select(self.key), self.key, "left_semi")
-            old = last_per_key(earlier, [self.key, self.day], ["stored_by"]).where("live").select(
-                self.key, F.col(self.day).alias("_old_day"), F.struct(*self.order).alias("_old")
-            )
-            new = F.struct(*self.order)
-            wins = new < F.col("_old") if self.keep == "first" else new > F.col("_old")
-            changed = best.join(old, self.key, "left").where(F.col("_old").isNull() | wins)
-            stored_by = F.lit(batch_id).cast("long").alias("stored_by")
-            live = changed.select(*self.schema.names, stored_by, F.lit(True).alias("live"))
-            ended = changed.where(F.col("_old_day") != F.col(self.day)).select(
-                *[
-                    F.col(f.name) if f.name == self.key
-                    else F.col("_old_day").alias(f.name) if f.name == self.day
-                    else F.lit(None).cast(f.dataType).alias(f.name)
-                    for f in self.schema.fields
-                ],
-                stored_by, F.lit(False).alias("live"),
-            )
-            table.append(live.unionByName(ended), batch_id, unique=True)
-        finally:
-            best.unpersist()
-        return table.days_of(spark, batch_id)
-
-    def read(self, spark: SparkSession, days: Sequence | None = None) -> DataFrame:
-        """The table as it stands now, or only its partitions ``days``."""
-        return self._table.read(spark, days).where("live").select(*self.schema.names)
+        """Stored rows, of which several may share a key: only those on ``days`` and of batches earlier than ``before``, if given."""
+        if not path_exists(spark, self.root):
+            return spark.createDataFrame([], self.schema)
+        found = spark.read.schema(StructType([*self.schema.fields]).add("batch_id", LongType())).parquet(self.root)
+        if days is not None:
+            found = found.where(F.col(self.day).isin([F.lit(str(d)).cast("date") for d in days]))
+        if before is not None:
+            found = found.where(F.col("batch_id") < before)
+        return found.select(*self.schema.names)
+
+    def read(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
+        """The table as it stands now; naming the needed ``columns`` spares reading and shuffling the others."""
+        rows = self.rows(spark)
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns]))
+        return self._pick(rows).select(*(columns or self.schema.names))

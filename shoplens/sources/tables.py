@@ -62,13 +62,12 @@ def stream_table(
 
 
 def message_id() -> Column:
-    """One number for a Kafka message: unique over all partitions of a topic, and rising with its timestamp.
+    """One number for a Kafka message: unique over up to 4,096 partitions of a topic, and rising with the offset in each.
 
-    Offsets repeat from partition to partition. The number holds the milliseconds, then the
-    partition and the end of the offset, which tells apart 4,096 messages of one millisecond in
-    each of 1,024 partitions.
+    Offsets repeat from partition to partition. Messages about the same order or device share a
+    partition when they are sent with it as key, so the later one has the higher number.
     """
-    return F.expr("shiftleft(unix_millis(timestamp), 22) | shiftleft(bigint(partition) & 1023, 12) | (offset & 4095)")
+    return F.expr("shiftleft(offset, 12) | bigint(partition)")
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
@@ -82,7 +81,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "l
         .option("subscribe", topic)
         .option("startingOffsets", starting)
         .load()
-        .selectExpr("CAST(value AS STRING) AS value", "timestamp", "partition", "offset")
+        .selectExpr("CAST(value AS STRING) AS value", "partition", "offset")
         .select("value", message_id().alias("msg_offset"))
     )
 

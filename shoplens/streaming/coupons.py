@@ -44,7 +44,8 @@ def process_coupons(spark: SparkSession, batch: DataFrame, batch_id: int, root:
         days = {r[0] + datetime.timedelta(d) for r in new.select("event_date").distinct().collect() for d in (-1, 0, 1)}
         stored = spark.read.schema(COUPON_EVENTS).parquet(path).where(F.col("event_date").isin(sorted(days)))
         touched = K.with_windows(new).select("mid", "window_start").distinct()
-        found = K.alerts(stored.dropDuplicates(["msg_offset"]), min_users)
+        near = stored.join(new.select("mid").distinct(), "mid", "left_semi")
+        found = K.alerts(near.dropDuplicates(["msg_offset"]), min_users)
         alert_table(root).append(found.join(touched, ["mid", "window_start"], "left_semi"), batch_id)
     finally:
         new.unpersist()

@@ -2,39 +2,37 @@
 
 Each micro-batch:
 
-1. sets aside launches without a device or time (batch-scoped rejects) and,
-   when asked, records how many launches remain after each dedup step;
+1. sets aside launches without a device or time (batch-scoped rejects);
 2. keeps each device's earliest launch per day within the batch;
 3. adds those rows to the DAU table (partitioned by ``log_date``), whose readers
    take the earliest row per device and day, so a late launch with a lower
-   ``ts`` replaces the stored one;
-4. recounts first launches per hour for the touched days.
+   ``ts`` replaces the stored one. When asked, the same write also counts how many
+   launches remain after each dedup step.
 
 The DAU table itself is the cross-batch state, and its keys are the devices seen
 per day: nothing is dropped for lateness, no stored day is rewritten, and a
-replayed batch stores the same rows again. ``backfill_dau`` rebuilds chosen days
-from all stored launches (for example from the archive after an outage).
+replayed batch stores the same rows again. Hourly counts are an aggregate of that
+table; ``write_hourly`` stores them for the days that changed. ``backfill_dau`` adds
+what stored launches say about chosen days (for example from the archive after an outage).
 """
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.operators import launches as L
+from shoplens.operators.ranking import first_per_key
 from shoplens.schemas import DAU_COLUMNS, DAU_STORED, STARTUP_LOGS
 from shoplens.sources.appended import AppendedTable
-from shoplens.sources.sinks import write_batch_scoped
+from shoplens.sources.sinks import replace_partitions, write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import day_rows, read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available
 
-
-HOUR_LINE = StructType([StructField("log_hour", StringType()), StructField("dau", LongType())])
+# Rebuilt days are stored as if by a batch before the first one.
+BACKFILL = -1
 
 
 @dataclass(frozen=True)
@@ -55,8 +53,8 @@ class DauStore:
         return AppendedTable(f"{self.root}/dau", DAU_STORED, ["mid", "log_date"], order, keep="first", day="log_date")
 
     @property
-    def hourly(self) -> AppendedTable:
-        return summary_table(f"{self.root}/dau_hourly", "log_date", HOUR_LINE)
+    def hourly(self) -> str:
+        return f"{self.root}/dau_hourly"
 
     @property
     def rejects(self) -> str:
@@ -76,28 +74,38 @@ def seen_devices(spark: SparkSession, store: DauStore, days: list | None = None,
     return store.dau.rows(spark, days, before).select("log_date", "mid").distinct()
 
 
-def stage_counts(spark: SparkSession, valid: DataFrame, store: DauStore, days: list, batch_id: int) -> DataFrame:
-    """Rows of a batch at each dedup step: input, not yet seen that day, first per device and day."""
-    fresh = L.exclude_seen_by_day(valid, seen_devices(spark, store, days, before=batch_id))
-    counts = [
-        valid.agg(F.lit("input").alias("stage"), F.count("*").alias("row_count")),
-        fresh.agg(F.lit("after_seen").alias("stage"), F.count("*").alias("row_count")),
-        fresh.select("mid", "log_date").distinct().agg(F.lit("after_first").alias("stage"), F.count("*").alias("row_count")),
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+def hourly_counts(spark: SparkSession, store: DauStore) -> DataFrame:
+    """First launches per (day, hour), from the DAU table; a filter on ``log_date`` reads those days alone."""
+    hours = store.dau.read(spark, ["log_date", "log_hour"])
+    return hours.groupBy("log_date", "log_hour").agg(F.count("*").alias("dau"))
+
 
+def write_hourly(spark: SparkSession, store: DauStore, days: list | None = None) -> None:
+    """Store the hourly counts of ``days`` (default: all) anew."""
+    counts = hourly_counts(spark, store)
+    replace_partitions(counts if days is None else counts.where(F.col("log_date").isin(days)), store.hourly, "log_date")
 
-def hourly_counts(spark: SparkSession, store: DauStore, days: list) -> DataFrame:
-    """First launches per (day, hour) for ``days``, from the DAU table."""
-    return store.dau.read(spark, days).groupBy("log_date", "log_hour").agg(F.count("*").alias("dau"))
 
+def append_counted(spark: SparkSession, valid: DataFrame, batch_id: int, store: DauStore) -> dict[str, int]:
+    """Adds a batch's first launches to the DAU table and counts, in the same pass, its launches at each dedup step.
 
-def store_first_launches(spark: SparkSession, valid: DataFrame, batch_id: int, store: DauStore) -> None:
-    """Adds the first of a micro-batch's launches per device and day to the DAU table; recounts the hours of those days."""
-    store.dau.compact_before(spark, batch_id)
-    store.dau.append(valid, batch_id)
-    days = store.dau.days_of(spark, batch_id)
-    store_summary(spark, store.hourly, hourly_counts(spark, store, days), days, batch_id)
+    ``input`` counts all launches, ``after_seen`` those of devices not stored for that day yet, and
+    ``after_first`` one launch for each of these devices and days. ``valid`` holds each message once.
+    """
+    days = [r[0] for r in valid.select("log_date").distinct().collect()]
+    seen = seen_devices(spark, store, days, before=batch_id).withColumn("seen", F.lit(True))
+    firsts = first_per_key(valid.select(*store.dau.schema.names), store.dau.keys, store.dau.order)
+    sizes = valid.groupBy("mid", "log_date").agg(F.count("*").alias("launches"))
+    marked = firsts.join(sizes, ["mid", "log_date"]).join(seen, ["mid", "log_date"], "left")
+    new, stages = F.col("seen").isNull(), Observation("launches per dedup step")
+    counted = marked.observe(
+        stages,
+        F.coalesce(F.sum("launches"), F.lit(0)).alias("input"),
+        F.coalesce(F.sum(F.when(new, F.col("launches"))), F.lit(0)).alias("after_seen"),
+        F.count_if(new).alias("after_first"),
+    )
+    store.dau.append(counted, batch_id)
+    return stages.get
 
 
 def process_launches(
@@ -108,9 +116,9 @@ def process_launches(
     tz: str = "UTC",
     record_stages: bool = False,
 ) -> None:
-    """One micro-batch of raw launch messages into the DAU tables.
+    """One micro-batch of raw launch messages into the DAU table.
 
-    ``record_stages`` also writes the batch's row counts after each dedup step (one more join).
+    ``record_stages`` also stores the batch's row counts after each dedup step.
     """
     batch = batch.persist()
     try:
@@ -118,9 +126,10 @@ def process_launches(
         # Copies cannot change a first launch; only stage counts need them removed.
         valid = L.valid_launches(batch, tz, dedupe=record_stages)
         if record_stages:
-            days = [r[0] for r in valid.select("log_date").distinct().collect()]
-            write_batch_scoped(stage_counts(spark, valid, store, days, batch_id), store.stage_counts, batch_id)
-        store_first_launches(spark, valid, batch_id, store)
+            counts = append_counted(spark, valid, batch_id, store)
+            write_batch_scoped(spark.createDataFrame([*counts.items()], "stage string, row_count long"), store.stage_counts, batch_id)
+        else:
+            store.dau.append(valid, batch_id)
     finally:
         batch.unpersist()
 
@@ -146,19 +155,17 @@ def start_dau_stream(
 def backfill_dau(
     spark: SparkSession, launches: DataFrame, store: DauStore, start: str | None = None, end: str | None = None
 ) -> list:
-    """Rebuilds the DAU partitions of days in ``[start, end]`` from all stored launches.
+    """Adds to the DAU table what all stored launches say about days in ``[start, end]``; returns these days.
 
-    Other days stay as they are; a rerun leaves the same table. Run it while the stream is stopped.
+    Other days stay as they are; a rerun leaves the same table. The stream may go on meanwhile.
     """
     valid = L.valid_launches(launches, dedupe=False)
     if start:
         valid = valid.where(F.col("log_date") >= F.lit(start).cast("date"))
     if end:
         valid = valid.where(F.col("log_date") <= F.lit(end).cast("date"))
-    days = store.dau.replace_days(spark, valid)
-    if days:
-        store.hourly.replace_days(spark, day_rows(spark, store.hourly, hourly_counts(spark, store, days), days, -1))
-    return [datetime.date.fromisoformat(d) for d in days]
+    store.dau.append(valid, BACKFILL)
+    return sorted(r[0] for r in valid.select("log_date").distinct().collect())
 
 
 def read_dau(spark: SparkSession, store: DauStore) -> DataFrame:
@@ -167,5 +174,5 @@ def read_dau(spark: SparkSession, store: DauStore) -> DataFrame:
 
 
 def read_hourly(spark: SparkSession, store: DauStore) -> DataFrame:
-    """First launches per (day, hour) as kept by the job."""
-    return read_summary(spark, store.hourly).select("log_date", "log_hour", "dau")
+    """First launches per (day, hour) as last stored by ``write_hourly``."""
+    return spark.read.schema("log_hour string, dau long, log_date date").parquet(store.hourly).select("log_date", "log_hour", "dau")

@@ -1,10 +1,9 @@
 """New devices per day kept current from the launch stream.
 
-The job keeps each device's first day in a table partitioned by that day.
-Each micro-batch adds the devices it shows to be new or to have come earlier
-(a late launch on an earlier day moves the device there) and recounts the
-changed days. The table survives restarts, so first-seen history
-is never rebuilt from the stream.
+Each micro-batch adds the first day on which it shows each device; readers take a
+device's earliest day, so a late launch on an earlier day moves the device there.
+The table survives restarts, so first-seen history is never rebuilt from the
+stream. ``write_new_devices`` stores the counts for reports.
 """
 
 from __future__ import annotations
@@ -13,18 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shoplens.operators import launches as L
 from shoplens.schemas import STARTUP_LOGS
-from shoplens.sources.appended import AppendedTable, MovingTable
+from shoplens.sources.appended import AppendedTable
+from shoplens.sources.sinks import replace_partitions
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available
 
 
 FIRST_SEEN = StructType([StructField("mid", StringType()), StructField("first_date", DateType())])
-DAY_LINE = StructType([StructField("new_devices", LongType())])
 
 
 @dataclass(frozen=True)
@@ -32,12 +30,12 @@ class DeviceStore:
     root: str
 
     @property
-    def first_seen(self) -> MovingTable:
-        return MovingTable(f"{self.root}/first_seen", FIRST_SEEN, "mid", ["first_date"], "first_date", keep="first")
+    def first_seen(self) -> AppendedTable:
+        return AppendedTable(f"{self.root}/first_seen", FIRST_SEEN, ["mid"], ["first_date"], keep="first")
 
     @property
-    def counts(self) -> AppendedTable:
-        return summary_table(f"{self.root}/new_devices", "log_date", DAY_LINE)
+    def counts(self) -> str:
+        return f"{self.root}/new_devices"
 
     @property
     def checkpoint(self) -> str:
@@ -46,13 +44,7 @@ class DeviceStore:
 
 def process_device_launches(spark: SparkSession, batch: DataFrame, batch_id: int, store: DeviceStore) -> None:
     seen = L.valid_launches(batch, dedupe=False).withColumnRenamed("log_date", "first_date")
-    days = store.first_seen.append(spark, seen, batch_id)
-    counts = (
-        store.first_seen.read(spark, days)
-        .groupBy(F.col("first_date").alias("log_date"))
-        .agg(F.count("*").alias("new_devices"))
-    )
-    store_summary(spark, store.counts, counts, days, batch_id)
+    store.first_seen.append(seen, batch_id)
 
 
 def run_new_devices(
@@ -71,5 +63,11 @@ def start_new_devices(spark: SparkSession, launches: DataFrame, store: DeviceSto
 
 
 def read_new_devices(spark: SparkSession, store: DeviceStore) -> DataFrame:
-    """New devices per day as kept by the job."""
-    return read_summary(spark, store.counts).select("log_date", "new_devices")
+    """New devices per day, from the devices' first days."""
+    return store.first_seen.read(spark).groupBy(F.col("first_date").alias("log_date")).agg(F.count("*").alias("new_devices"))
+
+
+def write_new_devices(spark: SparkSession, store: DeviceStore) -> DataFrame:
+    """Store the new devices of every day for reports, and return the stored table."""
+    replace_partitions(read_new_devices(spark, store), store.counts, "log_date")
+    return spark.read.schema("new_devices long, log_date date").parquet(store.counts).select("log_date", "new_devices")

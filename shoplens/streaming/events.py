@@ -1,12 +1,9 @@
-"""Hourly event counts per kind kept current from the event stream.
-
-Copies of a message share its offset (and its time). Distinct events are
-stored partitioned by offset block, so a micro-batch, whose offsets fall in a
-few blocks (new offsets are contiguous, redelivered ones repeat old offsets),
-checks for earlier copies by reading only those blocks. Each batch stores its
-new events and its count deltas under its batch id; the hourly counts of a
-touched day are the sum of that day's deltas. A replayed batch ignores its own
-earlier output and rewrites it identically, so nothing is counted twice.
+"""Hourly event counts per kind, kept current from the event stream.
+
+Copies of a message share its number. Spark's state remembers the numbers that arrived during the
+last days, so a copy counts once across batches and restarts, and older numbers are forgotten. The
+clock of that state is the time of arrival: however old an event is, it isn't dropped for it. Each
+batch stores what it adds to the counts; their sum is the current count.
 """
 
 from __future__ import annotations
@@ -15,19 +12,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shoplens.operators import events as E
 from shoplens.schemas import EVENT_LOGS
-from shoplens.sources.sinks import read_stored, replace_partitions, write_batch_scoped
+from shoplens.session import path_exists
+from shoplens.sources.sinks import write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.runner import run_available
-
-# Offsets per storage block of the distinct-event store.
-OFFSET_BLOCK = 1_000_000
+from shoplens.streaming.runner import AVAILABLE, start
 
-# What the check for earlier copies reads of the distinct-event store.
-STORED_PLACES = StructType([StructField(c, LongType()) for c in ("msg_offset", "offset_block", "batch_id")])
+COUNTS = StructType(
+    [StructField("event_hour", StringType()), StructField("evid", StringType()), StructField("events", LongType()),
+     StructField("event_date", DateType())]
+)
 
 
 @dataclass(frozen=True)
@@ -35,72 +32,45 @@ class EventStore:
     root: str
 
     @property
-    def events(self) -> str:
-        return f"{self.root}/distinct_events"
-
-    @property
-    def deltas(self) -> str:
-        return f"{self.root}/count_deltas"
-
-    @property
-    def counts(self) -> str:
-        return f"{self.root}/event_counts"
+    def added(self) -> str:
+        """What each batch adds to the counts, by day."""
+        return f"{self.root}/added_counts"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def process_events(
-    spark: SparkSession, batch: DataFrame, batch_id: int, store: EventStore, block: int = OFFSET_BLOCK
-) -> None:
-    ev = (
-        E.valid_events(batch, ["evid"])
-        .select("msg_offset", "event_date", "event_hour", "evid")
-        .withColumn("offset_block", F.floor(F.col("msg_offset") / F.lit(block)))
-        .persist()
-    )
-    try:
-        blocks = [r[0] for r in ev.select("offset_block").distinct().collect()]
-        if not blocks:
-            return
-        stored = read_stored(spark, store.events, STORED_PLACES)
-        new = ev
-        if stored is not None:
-            earlier = stored.where(F.col("offset_block").isin(blocks) & (F.col("batch_id") != F.lit(batch_id)))
-            new = ev.join(earlier.select("msg_offset"), ["msg_offset"], "left_anti")
-        new = new.persist()
-        write_batch_scoped(new, store.events, batch_id, ["offset_block"])
-        deltas = new.groupBy("event_date", "event_hour", "evid").agg(F.count("*").alias("events"))
-        write_batch_scoped(deltas, store.deltas, batch_id, ["event_date"])
-        days = [r[0] for r in new.select("event_date").distinct().collect()]
-        new.unpersist()
-        if days:
-            counts = (
-                spark.read.parquet(store.deltas)
-                .where(F.col("event_date").isin(days))
-                .groupBy("event_date", "event_hour", "evid")
-                .agg(F.sum("events").alias("events"))
-            )
-            replace_partitions(counts, store.counts, "event_date")
-    finally:
-        ev.unpersist()
+def arrived_once(events: DataFrame, remember: str) -> DataFrame:
+    """Typed events of a stream without copies that arrive within ``remember`` of the first."""
+    timed = E.valid_events(events, ["evid"]).withColumn("arrived", F.current_timestamp())
+    return timed.withWatermark("arrived", remember).dropDuplicatesWithinWatermark(["msg_offset"])
+
+
+def add_counts(batch: DataFrame, batch_id: int, store: EventStore) -> None:
+    """Store how many events a micro-batch adds to each hour and kind."""
+    counts = batch.groupBy("event_date", "event_hour", "evid").agg(F.count("*").alias("events"))
+    write_batch_scoped(counts, store.added, batch_id, ["event_date"])
+
+
+def start_event_counts(
+    spark: SparkSession, events: DataFrame, store: EventStore, trigger: str = "5 seconds", remember: str = "7 days"
+):
+    """Starts the hourly event-count job on an event stream."""
+    return start(arrived_once(events, remember), lambda df, bid: add_counts(df, bid, store), store.checkpoint, trigger, "events")
 
 
 def run_event_counts(
     spark: SparkSession, folder: str, store: EventStore, max_files_per_trigger: int | None = None
 ) -> EventStore:
+    """Counts every event file present under ``folder`` and stops."""
     source = stream_table(spark, folder, "event_logs", EVENT_LOGS, max_files_per_trigger)
-    run_available(source, lambda df, bid: process_events(spark, df, bid, store), store.checkpoint)
+    start_event_counts(spark, source, store, AVAILABLE).awaitTermination()
     return store
 
 
-def start_event_counts(spark: SparkSession, events: DataFrame, store: EventStore, trigger: str = "5 seconds"):
-    """Starts the hourly event-count job on an event stream."""
-    from shoplens.streaming.runner import start
-
-    return start(events, lambda df, bid: process_events(spark, df, bid, store), store.checkpoint, trigger)
-
-
 def read_event_counts(spark: SparkSession, store: EventStore) -> DataFrame:
-    return spark.read.parquet(store.counts).select("event_date", "event_hour", "evid", "events")
+    if not path_exists(spark, store.added):
+        return spark.createDataFrame([], COUNTS).select("event_date", "event_hour", "evid", "events")
+    added = spark.read.schema(COUNTS).parquet(store.added)
+    return added.groupBy("event_date", "event_hour", "evid").agg(F.sum("events").alias("events"))

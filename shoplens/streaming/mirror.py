@@ -23,34 +23,26 @@ MIRRORED = StructType(
     + [StructField(c, StringType()) for c in ORDER_COLUMNS]
 )
 
-# Micro-batches between two compactions.
-COMPACT_EVERY = 100
-
 
 def mirror_table(root: str) -> AppendedTable:
     return AppendedTable(f"{root}/order_changes", MIRRORED, ["id"], ["seq", "row_index"])
 
 
-def process_changes(
-    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, compact_every: int = COMPACT_EVERY
-) -> None:
+def process_changes(batch: DataFrame, batch_id: int, root: str) -> None:
     """Store one micro-batch of change entries."""
     rows = C.order_rows_from_images(C.order_changes(batch), keep=("deleted",)).where(F.col("id").isNotNull())
-    table = mirror_table(root)
-    table.append(rows.withColumn("consignee_tel", mask_phone(F.col("consignee_tel"))), batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        table.compact(spark, batch_id)
+    mirror_table(root).append(rows.withColumn("consignee_tel", mask_phone(F.col("consignee_tel"))), batch_id)
 
 
 def run_order_mirror(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Apply every change-entry file present under ``folder``, then stop."""
     source = stream_table(spark, folder, "change_entries", CHANGE_ENTRIES, max_files_per_trigger)
-    run_available(source, lambda df, bid: process_changes(spark, df, bid, root), f"{root}/_checkpoint")
+    run_available(source, lambda df, bid: process_changes(df, bid, root), f"{root}/_checkpoint")
 
 
 def start_order_mirror(spark: SparkSession, entries: DataFrame, root: str, trigger: str = "5 seconds"):
     """Follow a stream of change entries."""
-    return start(entries, lambda df, bid: process_changes(spark, df, bid, root), f"{root}/_checkpoint", trigger, "mirror")
+    return start(entries, lambda df, bid: process_changes(df, bid, root), f"{root}/_checkpoint", trigger, "mirror")
 
 
 def read_mirror(spark: SparkSession, root: str) -> DataFrame:

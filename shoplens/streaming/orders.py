@@ -2,11 +2,10 @@
 
 Each micro-batch sets aside unusable messages with their reason, types and
 masks the rest, and adds them to the order table (partitioned by
-``create_date``), which has one row per order id, the latest message winning.
-An id re-sent with another creation day leaves its old day. Hourly order value
-is then recounted for the changed days, so a re-sent id counts once, in the hour
-of its kept row. Nothing is dropped for lateness. No stored day is rewritten, and
-a batch replayed after a crash changes the same days as its first attempt.
+``create_date``), whose readers take the latest message of each order id. An id
+re-sent with another creation day thereby leaves its old day, and counts once in
+hourly order value, in the hour of its kept row. Nothing is dropped for lateness,
+and no stored day is rewritten.
 """
 
 from __future__ import annotations
@@ -15,25 +14,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shoplens.operators import changes as C
 from shoplens.operators import orders as O
 from shoplens.schemas import CHANGE_ENTRIES, ORDER_INFO, STORED_ORDER, STORED_ORDER_COLUMNS
-from shoplens.sources.appended import AppendedTable, MovingTable
+from shoplens.sources.appended import AppendedTable
 from shoplens.sources.sinks import write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.recount import read_summary, store_summary, summary_table
 from shoplens.streaming.runner import run_available, start
 
 
-# Where a message stands: its topic offset, or its change entry and the row in it.
-TOPIC_ORDER = (StructField("msg_offset", LongType()),)
-FEED_ORDER = (StructField("seq", LongType()), StructField("row_index", IntegerType()))
-
-HOUR_LINE = StructType(
-    [StructField("create_hour", StringType()), StructField("orders", LongType()), StructField("gmv", DecimalType(38, 2))]
-)
+# Where a message stands: its topic offset (for the change feed: its entry) and the row in it.
+PLACE = [StructField("seq", LongType()), StructField("row_index", IntegerType())]
 
 
 @dataclass(frozen=True)
@@ -42,14 +35,10 @@ class OrderStore:
 
     root: str
 
-    def orders(self, order: tuple[StructField, ...] = ()) -> MovingTable:
-        """The order table; writers name the columns in ``order`` that tell which message is later."""
-        schema = StructType([*order, *STORED_ORDER.fields])
-        return MovingTable(f"{self.root}/orders", schema, "id", [f.name for f in order], "create_date")
-
     @property
-    def hourly(self) -> AppendedTable:
-        return summary_table(f"{self.root}/gmv_hourly", "create_date", HOUR_LINE)
+    def orders(self) -> AppendedTable:
+        schema = StructType([*PLACE, *STORED_ORDER.fields])
+        return AppendedTable(f"{self.root}/orders", schema, ["id"], ["seq", "row_index"], day="create_date")
 
     @property
     def rejects(self) -> str:
@@ -68,23 +57,13 @@ class OrderStore:
         return f"{self.root}/_checkpoint"
 
 
-def recount_hourly_gmv(spark: SparkSession, store: OrderStore, days: list, batch_id: int) -> None:
-    """Orders and value per (day, hour) for ``days``, from the order table."""
-    hourly = (
-        store.orders().read(spark, days)
-        .groupBy("create_date", "create_hour")
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv"))
-    )
-    store_summary(spark, store.hourly, hourly, days, batch_id)
-
-
 def process_order_messages(spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore) -> None:
     """One micro-batch of order messages (order topic columns) into the order tables."""
     batch = batch.persist()
     try:
         write_batch_scoped(O.order_rejects(batch), store.rejects, batch_id)
-        days = store.orders(TOPIC_ORDER).append(spark, O.parse_orders(batch), batch_id)
-        recount_hourly_gmv(spark, store, days, batch_id)
+        parsed = O.parse_orders(batch).where(F.col("id").isNotNull())
+        store.orders.append(parsed.withColumn("seq", F.col("msg_offset")).withColumn("row_index", F.lit(0)), batch_id)
     finally:
         batch.unpersist()
 
@@ -117,8 +96,15 @@ def undecodable_entries(entries: DataFrame) -> DataFrame:
     ).select("seq", "exec_ms", "db_name", "table_name", "event_type")
 
 
-def process_capture(spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore) -> None:
-    """One micro-batch of change entries: count undecodable ones, publish inserted orders."""
+def process_capture(
+    spark: SparkSession, batch: DataFrame, batch_id: int, store: OrderStore, subscription: str | None = None
+) -> None:
+    """One micro-batch of change entries: store undecodable ones, publish inserted orders.
+
+    ``subscription`` limits both to tables whose ``db.table`` matches it.
+    """
+    if subscription is not None:
+        batch = batch.where(C.table_matches(F.col("db_name"), F.col("table_name"), subscription))
     batch = batch.persist()
     try:
         write_batch_scoped(undecodable_entries(batch), store.undecodable, batch_id)
@@ -128,11 +114,11 @@ def process_capture(spark: SparkSession, batch: DataFrame, batch_id: int, store:
 
 
 def run_capture(
-    spark: SparkSession, folder: str, store: OrderStore, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, store: OrderStore, max_files_per_trigger: int | None = None, subscription: str | None = None
 ) -> OrderStore:
     """Publishes the order messages of every change-entry file present, then stops."""
     source = stream_table(spark, folder, "change_entries", CHANGE_ENTRIES, max_files_per_trigger)
-    run_available(source, lambda df, bid: process_capture(spark, df, bid, store), store.checkpoint)
+    run_available(source, lambda df, bid: process_capture(spark, df, bid, store, subscription), store.checkpoint)
     return store
 
 
@@ -146,8 +132,7 @@ def process_change_entries(spark: SparkSession, batch: DataFrame, batch_id: int,
         rows = C.order_rows_from_images(images)
         write_batch_scoped(O.order_rejects(rows), store.rejects, batch_id)
         typed = O.type_orders(O.usable_orders(rows), keep=("seq", "row_index"))
-        days = store.orders(FEED_ORDER).append(spark, typed, batch_id)
-        recount_hourly_gmv(spark, store, days, batch_id)
+        store.orders.append(typed.where(F.col("id").isNotNull()), batch_id)
         images.unpersist()
     finally:
         batch.unpersist()
@@ -162,11 +147,14 @@ def run_change_feed(
     return store
 
 
-def read_orders(spark: SparkSession, store: OrderStore) -> DataFrame:
-    """The order table with its public columns."""
-    return store.orders().read(spark).select(*STORED_ORDER_COLUMNS)
+def read_orders(spark: SparkSession, store: OrderStore, columns: list[str] | None = None) -> DataFrame:
+    """The order table with its public columns, or only ``columns``."""
+    return store.orders.read(spark, columns or STORED_ORDER_COLUMNS)
 
 
 def read_hourly_gmv(spark: SparkSession, store: OrderStore) -> DataFrame:
-    """Orders and value per creation hour as kept by the job."""
-    return read_summary(spark, store.hourly).select("create_date", "create_hour", "orders", "gmv")
+    """Orders and value per creation hour, each order in the hour of its kept message."""
+    kept = read_orders(spark, store, ["create_date", "create_hour", "total_amount"])
+    return kept.groupBy("create_date", "create_hour").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv")
+    )

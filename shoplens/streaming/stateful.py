@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.timecols import MS_PER_DAY, local_millis, ms_to_hour
 from shoplens.operators import launches as L
 from shoplens.schemas import LAUNCH_FIELDS
-from shoplens.streaming.dau import DauStore, store_first_launches
+from shoplens.streaming.dau import DauStore
 
 
 def first_launch_updates(launches: DataFrame, watermark: str = "1 hour", tz: str = "UTC") -> DataFrame:
@@ -59,7 +59,7 @@ def start_stateful_dau(
     writer = (
         first_launch_updates(launches, watermark, tz)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: store_first_launches(spark, df, bid, store))
+        .foreachBatch(lambda df, bid: store.dau.append(df, bid))
         .option("checkpointLocation", f"{store.root}/_checkpoint_stateful")
     )
     if trigger == "available":

@@ -47,23 +47,20 @@ def test_mirror_follows_updates_and_deletes_over_several_runs(spark, scratch):
     assert mirrored(spark, f"{scratch}/store") == MIRROR
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 100])
-def test_mirror_is_the_same_after_repeats_and_compaction(spark, scratch, compact_every):
+def test_mirror_is_the_same_after_repeats(spark, scratch):
     batches = [spark.createDataFrame(b, CHANGE_ENTRIES) for b in FEED]
     for k in (0, 0, 1, 2, 2):
-        mirror.process_changes(spark, batches[k], k, scratch, compact_every)
+        mirror.process_changes(batches[k], k, scratch)
     assert mirrored(spark, scratch) == MIRROR
 
 
-def test_stop_while_writing_a_batch_or_compacting_loses_nothing(spark, scratch):
+def test_stop_while_writing_a_batch_loses_nothing(spark, scratch):
     batches = [spark.createDataFrame(b, CHANGE_ENTRIES) for b in FEED]
-    mirror.process_changes(spark, batches[0], 0, scratch)
-    # What a stopped write leaves: a folder without its success file.
-    for left in ("batches/batch_id=1", "compacted/upto=1"):
-        os.makedirs(f"{scratch}/order_changes/{left}/_temporary/0")
+    mirror.process_changes(batches[0], 0, scratch)
+    os.makedirs(f"{scratch}/order_changes/_temporary/0/batch_id=1")  # what a stopped write leaves
     assert {r[0] for r in mirrored(spark, scratch)} == {"1", "2"}
-    mirror.process_changes(spark, batches[1], 1, scratch, compact_every=2)
-    mirror.process_changes(spark, batches[2], 2, scratch)
+    mirror.process_changes(batches[1], 1, scratch)
+    mirror.process_changes(batches[2], 2, scratch)
     assert mirrored(spark, scratch) == MIRROR
 
 

@@ -14,7 +14,7 @@ from shoplens.functions.money import is_amount_ok
 from shoplens.functions.timecols import is_order_time
 from shoplens.plans import activity, dashboard, events, sales
 from shoplens.schemas import ORDER_INFO, STARTUP_LOGS
-from shoplens.sources.appended import MovingTable
+from shoplens.sources.appended import AppendedTable
 from shoplens.sources.tables import message_id
 
 DAY = lambda d: datetime.date(2024, 3, d)
@@ -86,24 +86,24 @@ def test_a_days_search_filters_before_it_joins(spark, sf001):
 
 
 def test_messages_of_all_partitions_are_told_apart(spark):
-    rows = [(p, o, datetime.datetime(2024, 3, 8, 0, 0, 0, 1000 * (3 * o + p))) for p in range(3) for o in range(4)]
-    found = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp").select("timestamp", message_id().alias("id")).orderBy("id").collect()
-    assert len({r.id for r in found}) == 12 and [r.timestamp for r in found] == sorted(r[2] for r in rows)
+    rows = [(p, o) for p in (0, 1, 4095) for o in (0, 1, 10**12)]
+    found = spark.createDataFrame(rows, "partition int, offset long").select("partition", "offset", message_id().alias("id")).orderBy("id").collect()
+    assert len({r.id for r in found}) == 9
+    for p in (0, 1, 4095):  # a later message of a partition has a higher number, whatever its producer's clock says
+        assert [r.offset for r in found if r.partition == p] == [0, 1, 10**12]
 
 
-@pytest.mark.parametrize("stop", ["batches/batch_id=0", "batches/batch_id=1", "compacted/upto=0"])
-def test_stored_rows_survive_a_stop(spark, scratch, stop):
+@pytest.mark.parametrize("stopped", [0, 1, 2])
+def test_stored_rows_survive_a_stop(spark, scratch, stopped):
     schema = StructType.fromDDL("id string, seq long, day date")
-    table = MovingTable(f"{scratch}/table", schema, "id", ["seq"], "day")
+    table = AppendedTable(f"{scratch}/table", schema, ["id"], ["seq"], day="day")
     first = [(str(i), i, DAY(8 + i % 2)) for i in range(6)]
     batches = [first, [("9", 9, DAY(8)), ("0", 10, DAY(9))], [("7", 11, DAY(9))]]
     for batch, rows in enumerate(batches):
-        if stop == f"batches/batch_id={batch}" or (stop.startswith("compacted") and batch == 1):
-            # What a stopped write leaves: some files, but no success file.
-            spark.createDataFrame([("0", 99, None, True)], "id string, seq long, stored_by long, live boolean").write.parquet(
-                f"{scratch}/table/{stop}/day=2024-03-20"
-            )
-        table.append(spark, spark.createDataFrame(rows, schema), batch, compact_every=1)
+        if batch == stopped:  # what a stopped write leaves: some of the batch's rows, and unfinished files
+            table.append(spark.createDataFrame(rows[:1], schema), batch)
+            os.makedirs(f"{scratch}/table/_temporary/0/day=2024-03-20/batch_id={batch}")
+        table.append(spark.createDataFrame(rows, schema), batch)
     assert sorted(map(tuple, table.read(spark).collect())) == sorted(
         [("0", 10, DAY(9)), ("7", 11, DAY(9)), ("9", 9, DAY(8))] + [(str(i), i, DAY(8 + i % 2)) for i in range(1, 6)]
     )

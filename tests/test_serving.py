@@ -46,8 +46,8 @@ def test_one_day_report_prunes_partitions(spark, stores):
     import contextlib
     import io
 
-    _, dau_store, _, order_store = stores
-    for df in (serving.dau_total(spark, dau_store), serving.gmv_by_hour(spark, order_store)):
+    _, dau_store, _, _ = stores
+    for df in (serving.dau_total(spark, dau_store), serving.dau_by_hour(spark, dau_store)):
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
             df.explain(mode="formatted")

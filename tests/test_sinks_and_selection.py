@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from shoplens.operators.selection import kth_smallest, lower_median
-from shoplens.sources.appended import AppendedTable, MovingTable
+from shoplens.sources.appended import AppendedTable
+from shoplens.sources.sinks import sink_projection
 
 
 @settings(max_examples=15, deadline=None)
@@ -35,38 +36,39 @@ def test_a_set_of_devices_is_the_same_after_repeats(spark, scratch):
     for batch, part in enumerate([rows, rows, rows.limit(1)]):
         table.append(part, batch)
     assert table.read(spark).count() == 3
-    assert [r.mid for r in table.read(spark, ["2024-03-09"]).collect()] == ["a"]
+    assert [r.mid for r in table.rows(spark, ["2024-03-09"]).distinct().collect()] == ["a"]
 
 
 MOVES = [
-    [("x", 1, "d1", 10), ("y", 2, "d2", 20), (None, 3, "d1", 1)],
-    [("x", 4, "d2", 11), ("x", 0, "d3", 99)],
-    [("y", 1, "d1", 21), ("z", 5, "d1", 5), ("w", 5, None, 5)],
-    [("x", 6, "d1", 12)],
+    [("x", 1, "2024-03-01", 10), ("y", 2, "2024-03-02", 20)],
+    [("x", 4, "2024-03-02", 11), ("x", 0, "2024-03-03", 99)],
+    [("y", 1, "2024-03-01", 21), ("z", 5, "2024-03-01", 5)],
+    [("x", 6, "2024-03-01", 12)],
 ]
 
 
-@pytest.mark.parametrize("every", [1, 2, 30])
-def test_keys_move_between_days(spark, scratch, every):
-    schema = StructType.fromDDL("id string, seq long, day string, amount int")
-    table = MovingTable(os.path.join(scratch, "orders"), schema, "id", ["seq"], "day")
-    changed = []
+def test_keys_move_between_days(spark, scratch):
+    schema = StructType.fromDDL("id string, seq long, day date, amount int")
+    table = AppendedTable(os.path.join(scratch, "orders"), schema, ["id"], ["seq"], day="day")
     for batch, rows in enumerate(MOVES):
         for _ in range(2):  # each batch is replayed
-            days = table.append(spark, spark.createDataFrame(rows, schema), batch, every)
-        changed.append(days)
-    assert changed == [["d1", "d2"], ["d1", "d2"], ["d1"], ["d1", "d2"]]
-    assert sorted(map(tuple, table.read(spark).collect())) == [("x", 6, "d1", 12), ("y", 2, "d2", 20), ("z", 5, "d1", 5)]
-    assert [r.id for r in table.read(spark, ["d2"]).collect()] == ["y"]
-
-
-def test_replaced_days_lose_what_they_held_and_take_later_batches(spark, scratch):
-    schema = StructType.fromDDL("id string, day string, seq long")
-    table = AppendedTable(os.path.join(scratch, "t"), schema, ["id", "day"], ["seq"], day="day")
-    frame = lambda *rows: spark.createDataFrame(rows, schema)
-    assert table.replace_days(spark, frame(("a", "d1", 1))) == ["d1"]
-    table.append(frame(("b", "d1", 1), ("b", "d2", 1)), 0)
-    assert table.replace_days(spark, frame(("c", "d1", 1))) == ["d1"]
-    assert table.replace_days(spark, frame(("e", "d1", 1))) == ["d1"]
-    table.append(frame(("f", "d1", 1)), 1)
-    assert sorted((r.id, r.day) for r in table.read(spark).collect()) == [("b", "d2"), ("e", "d1"), ("f", "d1")]
+            dated = [(i, seq, datetime.date.fromisoformat(d), amount) for i, seq, d, amount in rows]
+            table.append(spark.createDataFrame(dated, schema), batch)
+    assert sorted((r.id, r.day.day, r.amount) for r in table.read(spark).collect()) == [("x", 1, 12), ("y", 2, 20), ("z", 1, 5)]
+    assert [r.id for r in table.read(spark).where("day = '2024-03-02'").collect()] == ["y"]
+    assert sorted(map(tuple, table.read(spark, ["amount"]).collect())) == [(5,), (12,), (20,)]
+    assert sorted(r.seq for r in table.rows(spark, ["2024-03-01"], before=3).collect()) == [1, 1, 5]
+
+
+def test_a_table_nothing_was_added_to_is_empty(spark, scratch):
+    schema = StructType.fromDDL("id string, seq long")
+    table = AppendedTable(os.path.join(scratch, "t"), schema, ["id"], ["seq"])
+    assert table.read(spark).count() == 0
+    table.append(spark.createDataFrame([], schema), 0)
+    assert table.read(spark).count() == 0
+
+
+def test_upper_case_columns(spark):
+    rows = spark.createDataFrame([("m", 1)], "mid string, ts long")
+    assert sink_projection(rows, ["ts", "mid"]).columns == ["TS", "MID"]
+    assert sink_projection(rows, ["ts"], upper=False).columns == ["ts"]

@@ -62,6 +62,7 @@ def test_dau_stream_equals_batch_answer_across_batches_and_restarts(spark, scrat
     assert got == want
     m1 = [r for r in got if r[0] == "m1"]
     assert len(m1) == 1 and m1[0][8] == DAY + 2 * H  # the later-arriving earlier launch won
+    dau.write_hourly(spark, store)
     hourly = {(r.log_date.isoformat(), r.log_hour): r.dau for r in dau.read_hourly(spark, store).collect()}
     assert hourly[("2024-03-08", "02")] == 1 and ("2024-03-08", "05") not in hourly
     rejects = spark.read.parquet(store.rejects).select("msg_offset", "reason").collect()
@@ -81,6 +82,8 @@ def test_replaying_a_launch_batch_changes_nothing(spark, scratch):
     dau.process_launches(spark, batch, 1, store)
     after = sorted(tuple(r) for r in dau.read_dau(spark, store).collect())
     assert before == after
+    dau.write_hourly(spark, store, [before[0][9]])
+    dau.write_hourly(spark, store)
     assert dau.read_hourly(spark, store).agg(F.sum("dau")).first()[0] == len(after)
 
 
@@ -143,17 +146,20 @@ def event(off, ts, evid="clickItem"):
     return (off, "event", "m1", "u1", "ios", "shop", "anda", evid, 1, 2, 3, ts)
 
 
-def test_event_counts_ignore_redelivered_copies_across_batches(spark, scratch):
+def test_event_counts_ignore_redelivered_copies_across_batches_and_restarts(spark, scratch):
     folder = os.path.join(scratch, "in")
     table = os.path.join(folder, "event_logs.parquet")
     store = events.EventStore(os.path.join(scratch, "ev"))
+    # Numbers as a topic of several partitions gives them: far apart.
+    first, second = (lambda p, o: o << 12 | p), (lambda p, o: (o + 10**9) << 12 | p)
     batches = [
-        [event(0, DAY + H), event(1, DAY + H, "coupon"), event(2, None)],
-        [event(0, DAY + H), event(3, DAY - 30 * H), event(4, DAY + H, None)],
+        [event(first(0, 0), DAY + H), event(first(1, 0), DAY + H, "coupon"), event(first(2, 0), None)],
+        [event(first(0, 0), DAY + H), event(second(0, 1), DAY - 30 * H), event(second(3, 7), DAY + H, None)],
+        [event(first(1, 0), DAY + H, "coupon"), event(second(0, 1), DAY - 30 * H)],
     ]
     for n, rows in enumerate(batches):
         land(spark, rows, EVENT_LOGS, table, n)
-        events.run_event_counts(spark, folder, store)
+        events.run_event_counts(spark, folder, store)  # a new query each time: restart from checkpoint
     got = sorted((r.event_date.isoformat(), r.event_hour, r.evid or "", r.events)
                  for r in events.read_event_counts(spark, store).collect())
     assert got == [
@@ -162,11 +168,12 @@ def test_event_counts_ignore_redelivered_copies_across_batches(spark, scratch):
         ("2024-03-08", "01", "clickItem", 1),
         ("2024-03-08", "01", "coupon", 1),
     ]
-    replay = spark.createDataFrame(batches[1], EVENT_LOGS)
-    events.process_events(spark, replay, 1, store)
-    again = sorted((r.event_date.isoformat(), r.event_hour, r.evid or "", r.events)
-                   for r in events.read_event_counts(spark, store).collect())
-    assert again == got
+    assert sum(d.startswith("event_date=") for d in os.listdir(store.added)) == 2  # days, not message numbers
+    added = spark.createDataFrame([(got_date, "01", "x") for got_date in ("2024-03-08",)], "d string, event_hour string, evid string")
+    added = added.selectExpr("cast(d as date) AS event_date", "event_hour", "evid")
+    for _ in range(2):  # a replayed batch replaces what it added before
+        events.add_counts(added, 9, store)
+    assert events.read_event_counts(spark, store).agg(F.sum("events")).first()[0] == 5
 
 
 def test_stateful_dau_keeps_first_launch_and_drops_only_rows_past_the_watermark(spark, scratch):
@@ -219,17 +226,10 @@ def test_capture_resumes_after_a_stop_without_repeats(spark, scratch):
         (5, 1, "7", '{"id":"7"}'),
     ]
     assert [r.seq for r in spark.read.parquet(store.undecodable).collect()] == [4]
+    from shoplens.plans import jobs
 
-
-def test_event_counts_with_small_offset_blocks(spark, scratch):
-    store = events.EventStore(os.path.join(scratch, "ev"))
-    first = [event(0, DAY + H), event(1, DAY + H), event(2, DAY + 2 * H), event(3, DAY + 3 * H)]
-    second = [event(1, DAY + H), event(3, DAY + 3 * H), event(4, DAY + 3 * H), event(5, DAY - 30 * H)]
-    events.process_events(spark, spark.createDataFrame(first, EVENT_LOGS), 0, store, block=2)
-    events.process_events(spark, spark.createDataFrame(second, EVENT_LOGS), 1, store, block=2)
-    events.process_events(spark, spark.createDataFrame(second, EVENT_LOGS), 1, store, block=2)
-    got = sorted((r.event_date.isoformat(), r.event_hour, r.events) for r in events.read_event_counts(spark, store).collect())
-    assert got == [("2024-03-06", "18", 1), ("2024-03-08", "01", 2), ("2024-03-08", "02", 1), ("2024-03-08", "03", 2)]
+    assert jobs.order_capture(spark, folder, r"shop\.order_.*").count() == 3
+    assert jobs.order_capture(spark, folder, r"shop\.user_.*|order_info").count() == 0
 
 
 def test_stateful_dau_state_shrinks_when_days_close(spark, scratch):
@@ -261,7 +261,7 @@ def test_first_arrival_rule_keeps_the_first_stored_row(spark, scratch):
     assert len(got) == L.dau_rows(everything).count()
 
 
-def test_replay_after_a_crash_recounts_the_day_an_order_left(spark, scratch, monkeypatch):
+def test_a_moved_order_counts_on_its_new_day_alone_after_a_crash(spark, scratch, monkeypatch):
     import pytest
 
     store = orders.OrderStore(os.path.join(scratch, "gmv"))
@@ -270,9 +270,9 @@ def test_replay_after_a_crash_recounts_the_day_an_order_left(spark, scratch, mon
     orders.process_order_messages(spark, first, 0, store)
 
     def stop(*args, **kwargs):
-        raise RuntimeError("stopped before the recount")
+        raise RuntimeError("stopped before the orders were stored")
 
-    monkeypatch.setattr(orders, "recount_hourly_gmv", stop)
+    monkeypatch.setattr(orders.O, "parse_orders", stop)
     with pytest.raises(RuntimeError):
         orders.process_order_messages(spark, moved, 1, store)
     monkeypatch.undo()
