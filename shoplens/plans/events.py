@@ -84,3 +84,22 @@ def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("c") & F.col("a")).alias("carted"),
         F.count_if(F.col("c") & F.col("a") & F.col("o")).alias("ordered"),
     )
+
+
+def product_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who clicked each product, and how many of them bought it at the time of their first click or later."""
+    from shoplens.functions.timecols import order_millis
+    from shoplens.operators import orders as O
+
+    clicks = E.valid_events(read_table(spark, folder, "event_logs"), ["uid", "evid", "itemid"], dedupe=False)
+    clicks = clicks.where((F.col("evid") == "clickItem") & F.col("uid").isNotNull() & F.col("itemid").isNotNull())
+    viewed = clicks.groupBy("uid", F.col("itemid").cast("string").alias("sku_id")).agg(F.min("ts").alias("first_click"))
+    kept = O.kept_orders(read_table(spark, folder, "order_info"), ["user_id", "create_time"]).where(F.col("user_id").isNotNull())
+    lines = read_table(spark, folder, "order_detail").select("order_id", "sku_id")
+    # Whether any purchase follows the first click depends on the last purchase alone.
+    bought = lines.join(kept.select(F.col("id").alias("order_id"), F.col("user_id").alias("uid"), order_millis(F.col("create_time")).alias("at")), "order_id")
+    bought = bought.groupBy("uid", "sku_id").agg(F.max("at").alias("last_bought"))
+    per_sku = viewed.join(bought, ["uid", "sku_id"], "left").groupBy("sku_id").agg(
+        F.count("*").alias("viewers"), F.count_if(F.col("last_bought") >= F.col("first_click")).alias("buyers")
+    )
+    return per_sku.select("*", (F.col("buyers") / F.col("viewers")).alias("rate"))

@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from shoplens.operators import device_sets
 from shoplens.operators import documents as D
 from shoplens.operators import launches as L
 from shoplens.operators import messages as M
 from shoplens.operators import orders as O
 from shoplens.operators.selection import lower_median
 from shoplens.plans import sales as sales_plans
-from shoplens.schemas import DAU_COLUMNS
+from shoplens.schemas import CHANGE_ENTRIES, DAU_COLUMNS, ORDER_DETAIL, ORDER_INFO, STARTUP_LOGS
 from shoplens.session import run_dir
 from shoplens.sources.appended import AppendedTable
 from shoplens.sources.sinks import sink_projection
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, stream_table
 from shoplens.streaming import dau as dau_stream_job
-from shoplens.streaming import coupons, devices, events, intake, mirror, orders, publish, tap
+from shoplens.streaming import closing, coupons, details, devices, events, history, intake, mirror, orders, publish, seen, tap
+from shoplens.streaming.runner import AVAILABLE, finish
 
 SEEN_DEVICES = StructType([StructField("log_date", DateType()), StructField("mid", StringType())])
 MOVIES = StructType(
@@ -79,10 +81,10 @@ def merge_seen_devices(spark: SparkSession, folder: str) -> DataFrame:
     """The per-day seen set written by merging launches in two loads (idempotent)."""
     valid = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
     cut = _midpoint(valid, "msg_offset")
-    seen = AppendedTable(f"{run_dir(spark, 'seen')}/seen_devices", SEEN_DEVICES, ["log_date", "mid"], [], day="log_date")
+    table = AppendedTable(f"{run_dir(spark, 'seen')}/seen_devices", SEEN_DEVICES, ["log_date", "mid"], [], day="log_date")
     for load, part in enumerate((valid.where(F.col("msg_offset") <= cut), valid.where(F.col("msg_offset") > cut))):
-        seen.append(part, load)
-    return seen.read(spark)
+        table.append(part, load)
+    return table.read(spark)
 
 
 def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,3 +234,54 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     refused = M.refused_logs(read_table(spark, folder, "log_lines")).unionByName(M.refused_orders(entries))
     refused.write.parquet(f"{root}/messages")
     return spark.read.parquet(f"{root}/messages")
+
+
+def late_dau_repair(spark: SparkSession, folder: str, grace_minutes: int = 60) -> DataFrame:
+    """Each day's active devices as published ``grace_minutes`` after its end, and corrected by launches that arrived later."""
+    store = closing.ClosedDays(run_dir(spark, "closed-days"))
+    launches = stream_table(spark, folder, "startup_logs", STARTUP_LOGS)
+    arrivals = read_table(spark, folder, "launch_arrivals")
+    finish(closing.start_closing(spark, launches, store, grace_minutes, arrivals, AVAILABLE))
+    return closing.read_closed_days(spark, store)
+
+
+def seen_devices_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, devices that the stream's state takes for counted next to those stored; missing ones are listed beside them."""
+    root = run_dir(spark, "counted-devices")
+    finish(seen.start_counted_devices(spark, stream_table(spark, folder, "startup_logs", STARTUP_LOGS), root, AVAILABLE))
+    seen.missing_devices(spark, root).write.partitionBy("log_date").parquet(f"{root}/missing")
+    return seen.audit_days(spark, root)
+
+
+def stream_sale_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its order's values, joined while both stream in."""
+    root = run_dir(spark, "stream-sale-detail")
+    lines = stream_table(spark, folder, "order_detail", ORDER_DETAIL)
+    finish(*details.start_details(spark, lines, stream_table(spark, folder, "order_info", ORDER_INFO), root, AVAILABLE))
+    return details.read_details(spark, root)
+
+
+def table_history(spark: SparkSession, folder: str, pattern: str = r"shop\..*") -> DataFrame:
+    """Every version of every row of the tables whose ``db.table`` matches ``pattern``, with the time it held."""
+    root = run_dir(spark, "table-history")
+    finish(history.start_history(spark, stream_table(spark, folder, "change_entries", CHANGE_ENTRIES), root, pattern, AVAILABLE))
+    return history.read_history(spark, root)
+
+
+def rolling_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact numbers of devices active on each day and in the 7 and 30 days up to it, from stored bitmaps of each day."""
+    root = run_dir(spark, "device-bitmaps")
+    active = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    device_sets.device_numbers(active).write.parquet(f"{root}/numbers")
+    daily = device_sets.daily_bitmaps(active, spark.read.parquet(f"{root}/numbers"))
+    daily.write.partitionBy("log_date").parquet(f"{root}/days")
+    stored = spark.read.schema("block long, devices binary, log_date date").parquet(f"{root}/days")
+    return device_sets.active_in_ranges(stored, {"dau": 1, "active_7d": 7, "active_30d": 30})
+
+
+def device_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated devices that the week up to each day gained, kept and lost, from a stored sketch of each day."""
+    path = f"{run_dir(spark, 'device-sketches')}/days"
+    active = L.valid_launches(read_table(spark, folder, "startup_logs"), dedupe=False)
+    device_sets.daily_sketches(active).write.parquet(path)
+    return device_sets.turnover(spark.read.parquet(path))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators import changes as C
@@ -60,3 +62,23 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("order_info").alias("source"), "reason"
     )
     return logs.unionByName(launches).unionByName(orders).groupBy("source", "reason").agg(F.count("*").alias("rows"))
+
+
+def gmv_alerts(spark: SparkSession, folder: str, low: float = 0.5, high: float = 2.0, days: int = 7, least: int = 3) -> DataFrame:
+    """Hours whose order value is below ``low`` or above ``high`` times what the same hour usually brings.
+
+    Usual is the median of the same hour on the ``days`` before that have orders, of which there
+    must be ``least``. Hours without any order count with 0. Amounts are compared as decimals.
+    """
+    kept = O.kept_orders(read_table(spark, folder, "order_info"), ["total_amount", "create_date", "create_hour"])
+    sums = kept.groupBy("create_date", "create_hour").agg(F.sum("total_amount").alias("gmv"))
+    hours = F.explode(F.array(*(F.lit(f"{h:02d}") for h in range(24)))).alias("create_hour")
+    every = sums.select("create_date").distinct().select("create_date", hours).join(sums, ["create_date", "create_hour"], "left")
+    amount = F.coalesce("gmv", F.lit(0)).cast("decimal(24,2)")
+    before = Window.partitionBy("create_hour").orderBy(F.unix_date("create_date")).rangeBetween(-days, -1)
+    near = every.withColumn("gmv", amount).withColumn("past", F.array_sort(F.collect_list("gmv").over(before)))
+    n = F.size("past")
+    near = near.where(n >= least).withColumn("middle", F.get("past", F.floor((n - 1) / 2).cast("int")) + F.get("past", F.floor(n / 2).cast("int")))
+    bound = lambda times: F.col("middle") * F.lit(Decimal(str(times))).cast("decimal(9,6)")
+    odd = near.where((F.col("gmv") * 2 < bound(low)) | (F.col("gmv") * 2 > bound(high)))
+    return odd.select("create_date", "create_hour", F.col("gmv").cast("double").alias("gmv"), (F.col("middle").cast("double") / 2).alias("usual"))

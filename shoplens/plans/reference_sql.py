@@ -554,6 +554,96 @@ SELECT * EXCLUDE (seq, event_type, row_index) REPLACE (substr(consignee_tel, 1,
 FROM (SELECT * FROM cols QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC, row_index DESC) = 1)
 WHERE event_type <> 'DELETE'"""
 
+LATE_DAU_REPAIR = L.rstrip() + """, timed AS (
+  SELECT v.*, coalesce(a.arrived_ms >= (v.log_date - DATE '1970-01-01' + 1) * 86400000 + 3600000, false) AS late
+  FROM valid v LEFT JOIN (SELECT msg_offset, min(arrived_ms) AS arrived_ms FROM launch_arrivals GROUP BY 1) a USING (msg_offset)
+)
+SELECT log_date, count(DISTINCT mid) FILTER (WHERE NOT late) AS published_dau, count(*) FILTER (WHERE late) AS late_launches,
+       count(DISTINCT mid) AS corrected_dau
+FROM timed GROUP BY 1"""
+
+SEEN_DEVICES_AUDIT = L + """
+SELECT log_date, count(DISTINCT mid) AS seen, count(DISTINCT mid) AS stored, 0 AS missing, 0 AS unseen FROM valid GROUP BY 1"""
+
+STREAM_SALE_DETAIL = OK + """
+SELECT d.order_detail_id, d.order_id, d.sku_id, d.sku_num, CAST(d.order_price * d.sku_num AS DECIMAL(38,2)) AS order_amount,
+       k.user_id, k.province_id, k.order_status, k.create_date AS dt, k.id IS NOT NULL AS matched
+FROM order_detail d LEFT JOIN kept k ON k.id = d.order_id"""
+
+TABLE_HISTORY = """
+WITH images AS (
+  SELECT seq, exec_ms, db_name, table_name, event_type, unnest(range(len(rows))) AS i, rows
+  FROM change_entries
+  WHERE entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE', 'DELETE') AND regexp_full_match(db_name || '.' || table_name, 'shop\\..*')
+), changes AS (
+  SELECT * EXCLUDE (rows, i), CAST(i AS INTEGER) AS row_index, list_filter(rows[i + 1].after, lambda x: x.name IS NOT NULL) AS c FROM images
+), named AS (
+  SELECT *, list_filter(c, lambda x, k: NOT list_contains(list_transform(c[k + 1:], lambda y: y.name), x.name)) AS last FROM changes
+), dated AS (
+  SELECT *, lead(exec_ms) OVER (PARTITION BY db_name, table_name, row_id ORDER BY seq, row_index) AS valid_to
+  FROM (SELECT *, list_filter(last, lambda x: x.name = 'id')[1].value AS row_id FROM named) WHERE row_id IS NOT NULL
+)
+SELECT seq, row_index, db_name, table_name, row_id, exec_ms AS valid_from, valid_to,
+       map_from_entries(list_transform(last, lambda x: (x.name, CASE WHEN x.name = 'consignee_tel' THEN substr(x.value, 1, 4) || '********' ELSE x.value END))) AS values
+FROM dated WHERE event_type <> 'DELETE'"""
+
+ROLLING_ACTIVE_DEVICES = L + """
+SELECT d.log_date, count(DISTINCT v.mid) FILTER (WHERE v.log_date = d.log_date) AS dau,
+       count(DISTINCT v.mid) FILTER (WHERE v.log_date > d.log_date - 7) AS active_7d, count(DISTINCT v.mid) AS active_30d
+FROM (SELECT DISTINCT log_date FROM valid) d JOIN valid v ON v.log_date <= d.log_date AND v.log_date > d.log_date - 30
+GROUP BY 1"""
+
+# Exact; the query estimates these figures once there are over 16,384 devices.
+DEVICE_TURNOVER = L + """
+SELECT log_date, CAST(count(*) AS DOUBLE) AS devices, CAST(count(*) FILTER (WHERE now AND before) AS DOUBLE) AS kept,
+       CAST(count(*) FILTER (WHERE now AND NOT before) AS DOUBLE) AS gained, CAST(count(*) FILTER (WHERE before AND NOT now) AS DOUBLE) AS lost
+FROM (
+  SELECT d.log_date, v.mid, bool_or(v.log_date > d.log_date - 7) AS now, bool_or(v.log_date <= d.log_date - 7) AS before
+  FROM (SELECT DISTINCT log_date FROM valid) d JOIN valid v ON v.log_date <= d.log_date AND v.log_date > d.log_date - 14
+  GROUP BY 1, 2
+) GROUP BY 1"""
+
+CATEGORY_LEVELS_DAILY = SL + " UNION ALL ".join(f"""
+SELECT dt, {level} AS level, {category} AS category_id, CAST(sum(sku_num) AS BIGINT) AS sku_num, count(DISTINCT order_id) AS order_count,
+       CAST(sum(order_price * sku_num) AS DECIMAL(38,2)) AS order_amount
+FROM lines GROUP BY 1, 3""" for level, category in enumerate(["CAST(NULL AS VARCHAR)", "category1_id", "category2_id", "category3_id"]))
+
+GMV_ALERTS = OK.rstrip() + """, hours AS (
+  SELECT d.create_date, h.create_hour, coalesce(sum(k.total_amount), 0) AS gmv
+  FROM (SELECT DISTINCT create_date FROM kept) d CROSS JOIN (SELECT lpad(CAST(i AS VARCHAR), 2, '0') AS create_hour FROM range(24) t(i)) h
+  LEFT JOIN kept k ON k.create_date = d.create_date AND k.create_hour = h.create_hour GROUP BY 1, 2
+), usual AS (
+  SELECT a.create_date, a.create_hour, a.gmv, list_sort(list(b.gmv)) AS past
+  FROM hours a JOIN hours b ON b.create_hour = a.create_hour AND b.create_date < a.create_date AND b.create_date >= a.create_date - 7
+  GROUP BY 1, 2, 3 HAVING count(*) >= 3
+)
+SELECT create_date, create_hour, CAST(gmv AS DOUBLE) AS gmv, CAST(twice AS DOUBLE) / 2 AS usual
+FROM (SELECT *, past[(len(past) + 1) // 2] + past[len(past) // 2 + 1] AS twice FROM usual)
+WHERE gmv * 4 < twice OR gmv > twice"""
+
+BUYER_PROFILES = _with(VALID_LAUNCHES, USABLE_ORDERS, KEPT_ORDERS, SALE_LINES) + """
+SELECT u.user_id, (SELECT count(*) FROM kept k WHERE k.user_id = u.user_id) AS orders,
+       CAST(coalesce((SELECT sum(total_amount) FROM kept k WHERE k.user_id = u.user_id), 0) AS DECIMAL(38,2)) AS spent,
+       (SELECT max(create_date) FROM kept k WHERE k.user_id = u.user_id) AS last_order_date,
+       f.category1_id AS top_category1_id, (SELECT count(*) FROM valid v WHERE v.uid = u.user_id) AS launches,
+       (SELECT count(DISTINCT mid) FROM valid v WHERE v.uid = u.user_id) AS devices,
+       (SELECT max(ts) FROM valid v WHERE v.uid = u.user_id) AS last_launch_ts
+FROM user_info u LEFT JOIN (
+  SELECT user_id, category1_id FROM lines WHERE category1_id IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sum(sku_num) DESC, category1_id) = 1
+) f ON f.user_id = u.user_id"""
+
+PRODUCT_CONVERSION = OK.rstrip() + """, clicks AS (
+  SELECT uid, CAST(itemid AS VARCHAR) AS sku_id, min(ts) AS first_click FROM event_logs
+  WHERE evid = 'clickItem' AND uid IS NOT NULL AND itemid IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+), buys AS (
+  SELECT k.user_id, d.sku_id, epoch_ms(CAST(k.create_time AS TIMESTAMP)) AS at FROM kept k JOIN order_detail d ON d.order_id = k.id
+)
+SELECT sku_id, count(*) AS viewers, count(*) FILTER (WHERE bought) AS buyers, count(*) FILTER (WHERE bought) / count(*) AS rate
+FROM (SELECT c.sku_id, EXISTS (SELECT 1 FROM buys b WHERE b.user_id = c.uid AND b.sku_id = c.sku_id AND b.at >= c.first_click) AS bought FROM clicks c)
+GROUP BY 1"""
+
+
 QUERIES: dict[str, str] = {
     "new_devices": NEW_DEVICES,
     "device_first_seen": DEVICE_FIRST_SEEN,
@@ -622,4 +712,14 @@ QUERIES: dict[str, str] = {
     "gmv_by_channel": GMV_BY_CHANNEL,
     "coupon_alerts": COUPON_ALERTS,
     "order_mirror": ORDER_MIRROR,
+    "late_dau_repair": LATE_DAU_REPAIR,
+    "seen_devices_audit": SEEN_DEVICES_AUDIT,
+    "stream_sale_detail": STREAM_SALE_DETAIL,
+    "table_history": TABLE_HISTORY,
+    "rolling_active_devices": ROLLING_ACTIVE_DEVICES,
+    "device_turnover": DEVICE_TURNOVER,
+    "category_levels_daily": CATEGORY_LEVELS_DAILY,
+    "gmv_alerts": GMV_ALERTS,
+    "buyer_profiles": BUYER_PROFILES,
+    "product_conversion": PRODUCT_CONVERSION,
 }

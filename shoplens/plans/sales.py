@@ -11,7 +11,7 @@ from shoplens.operators import orders as O
 from shoplens.operators import sales as S
 from shoplens.operators.attribution import with_last_launch_channel
 from shoplens.operators.joins import broadcast_if_small
-from shoplens.operators.ranking import top_n_per_group
+from shoplens.operators.ranking import first_per_key, top_n_per_group
 from shoplens.sources.tables import read_table
 
 DEFAULT_DAY = "2024-03-08"
@@ -336,3 +336,40 @@ def gmv_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return credited.groupBy("create_date", "ch").agg(
         F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("gmv")
     )
+
+
+def category_levels_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, orders and amount per day in total (level 0) and for each category of the three levels, in one pass."""
+    ids = [f"category{i}_id" for i in (1, 2, 3)]
+    lines = _lines(spark, folder, skus=True).select("dt", "order_id", "sku_num", S.line_amount().alias("amount"), *(F.col(f"p_{c}").alias(c) for c in ids))
+    # An order's lines of one category are added up first: fewer rows are repeated for the levels.
+    per_order = lines.groupBy("dt", "order_id", *ids).agg(F.sum("sku_num").alias("units"), F.sum("amount").alias("amount"))
+    day = F.col("dt")
+    sums = per_order.groupingSets([[day], *([day, F.col(c)] for c in ids)], day, *ids).agg(
+        F.grouping_id().alias("left_out"), F.sum("units").alias("sku_num"), F.countDistinct("order_id").alias("order_count"),
+        F.sum("amount").cast("decimal(38,2)").alias("order_amount"),
+    )
+    # Bits of left_out from the first id down to the last: 1 where the id takes no part.
+    level = F.when(F.col("left_out") == 0b111, 0).when(F.col("left_out") == 0b011, 1).when(F.col("left_out") == 0b101, 2).otherwise(3)
+    return sums.select("dt", level.alias("level"), F.coalesce(*ids).alias("category_id"), "sku_num", "order_count", "order_amount")
+
+
+def buyer_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per registered user: orders, money spent, favourite top category, and use of the app."""
+    kept = _kept(spark, folder, ["user_id", "total_amount", "create_date"]).where(F.col("user_id").isNotNull())
+    bought = kept.groupBy("user_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("spent"), F.max("create_date").alias("last_order_date")
+    )
+    units = _lines(spark, folder, skus=True).where(F.col("user_id").isNotNull() & F.col("p_category1_id").isNotNull())
+    units = units.groupBy("user_id", F.col("p_category1_id").alias("top_category1_id")).agg((-F.sum("sku_num")).alias("order"))
+    favourite = first_per_key(units, ["user_id"], ["order", "top_category1_id"]).drop("order")
+    launches = L.valid_launches(read_table(spark, folder, "startup_logs")).where(F.col("uid").isNotNull())
+    used = launches.groupBy(F.col("uid").alias("user_id"), "mid").agg(F.count("*").alias("n"), F.max("ts").alias("ts")).groupBy("user_id").agg(
+        F.sum("n").alias("launches"), F.count("*").alias("devices"), F.max("ts").alias("last_launch_ts")
+    )
+    users = read_table(spark, folder, "user_info").select("user_id")
+    none = F.lit(0).cast("long")
+    return users.join(bought, "user_id", "left").join(favourite, "user_id", "left").join(used, "user_id", "left").select(
+        "user_id", F.coalesce("orders", none).alias("orders"), F.coalesce("spent", F.lit(0)).cast("decimal(38,2)").alias("spent"),
+        "last_order_date", "top_category1_id", F.coalesce("launches", none).alias("launches"), F.coalesce("devices", none).alias("devices"), "last_launch_ts",
+    )

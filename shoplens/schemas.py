@@ -57,6 +57,11 @@ ORDER_COLUMNS = [
 
 ORDER_INFO = StructType([StructField("msg_offset", LongType())] + _strings(*ORDER_COLUMNS))
 
+ORDER_DETAIL = StructType(
+    _strings("order_detail_id", "order_id", "sku_id", "sku_name")
+    + [StructField("order_price", DecimalType(18, 2)), StructField("sku_num", LongType()), StructField("create_time", StringType())]
+)
+
 ORDER_MESSAGE = StructType(_strings(*ORDER_COLUMNS))
 
 CHANGE_COLUMN = StructType([StructField("name", StringType()), StructField("value", StringType())])

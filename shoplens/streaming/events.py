@@ -19,7 +19,7 @@ from shoplens.schemas import EVENT_LOGS
 from shoplens.session import path_exists
 from shoplens.sources.sinks import write_batch_scoped
 from shoplens.sources.tables import stream_table
-from shoplens.streaming.runner import AVAILABLE, start
+from shoplens.streaming.runner import AVAILABLE, finish, start
 
 COUNTS = StructType(
     [StructField("event_hour", StringType()), StructField("evid", StringType()), StructField("events", LongType()),
@@ -65,7 +65,7 @@ def run_event_counts(
 ) -> EventStore:
     """Counts every event file present under ``folder`` and stops."""
     source = stream_table(spark, folder, "event_logs", EVENT_LOGS, max_files_per_trigger)
-    start_event_counts(spark, source, store, AVAILABLE).awaitTermination()
+    finish(start_event_counts(spark, source, store, AVAILABLE))
     return store
 
 

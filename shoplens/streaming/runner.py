@@ -37,7 +37,12 @@ def start(
 
 def run_available(source: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Processes all data present now, then returns."""
-    q = start(source, batch_fn, checkpoint, AVAILABLE)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    finish(start(source, batch_fn, checkpoint, AVAILABLE))
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Waits for queries that process what is present, and raises the first error."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

@@ -17,6 +17,7 @@ JOB_NAMES = [
     "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages",
     "device_first_seen", "merge_seen_devices", "parse_orders", "parse_startup_logs", "sale_detail",
     "upsert_documents", "coupon_alerts", "order_mirror",
+    "late_dau_repair", "seen_devices_audit", "stream_sale_detail", "table_history", "rolling_active_devices", "device_turnover",
 ]
 
 

@@ -30,7 +30,8 @@ def query_fn(name):
 JOB_ONLY = {
     "dau_stream", "dau_backfill", "upsert_dau", "stream_hourly_dau", "gmv_stream", "stream_hourly_gmv",
     "change_feed_to_orders", "stream_new_devices", "stream_event_counts", "tap_messages", "coupon_alerts",
-    "order_mirror",
+    "order_mirror", "late_dau_repair", "seen_devices_audit", "stream_sale_detail", "table_history", "rolling_active_devices",
+    "device_turnover",
 }
 
 
