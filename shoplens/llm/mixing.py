@@ -8,9 +8,10 @@ than it has, so the sample is fitted once more with that bound.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
@@ -31,72 +32,88 @@ class Target:
     power: float = 1.0
 
 
-STEPS = 12
-CLOSE = 0.01
-#: The most tokens to keep, and by how much that is lowered in each round in which the sample's shares don't fit yet.
-KEPT_TOKENS, LOWERED = 0.7, 0.95
-SAMPLE_STEPS = 30
-#: Values with a smaller wanted share may have too few tokens for it; they don't make the sample smaller.
+#: How far a share may be from its target, and in how many jobs of how many rounds the weights get there.
+CLOSE, JOBS, ROUNDS = 0.01, 3, 5
+#: The most tokens to keep, and how often the range of smaller shares is halved if the sample doesn't fit with that.
+KEPT_TOKENS, HALVINGS = 0.7, 5
+#: Values with a smaller wanted share are judged together, by what they miss of all tokens.
 LEAST_SHARE = 0.01
 _BITS = 40
 
 
-def rake(cells: DataFrame, targets: dict[str, Target], steps: int = STEPS, close: float = CLOSE) -> DataFrame:
-    """``cells`` with ``weight``, their tokens raked until each marginal share is within ``close`` of its target.
+def _scaled(cells: DataFrame, names: list[str], amount: str, most: Column | None = None) -> DataFrame:
+    """``cells`` with ``amount`` scaled to the wanted sums of each dimension in turn, for some rounds, but never above ``most``."""
+    for _ in range(ROUNDS):
+        for name in names:
+            scaled = F.col(amount) * F.col(f"{name}_wanted") / F.sum(amount).over(Window.partitionBy(name))
+            cells = cells.withColumn(amount, scaled if most is None else F.least(scaled, most))
+    return stored(cells, "mixing-cells")
 
-    It stops after ``steps`` rounds where the targets contradict each other.
+
+def misfit(cells: DataFrame, names: list[str], amount: str) -> float:
+    """By how much the shares of ``amount`` miss their targets: the worst single one, or all small ones of a dimension together."""
+    sums = None
+    for name in names:
+        each = cells.groupBy(name).agg(F.sum(amount).alias("now"), F.first(f"{name}_wanted").alias("wanted"), F.first("corpus").alias("corpus"))
+        each = each.select(F.lit(name).alias("name"), "now", "wanted", "corpus")
+        sums = each if sums is None else sums.unionByName(each)
+    off, small = F.abs(F.col("now") - F.col("wanted")), F.col("wanted") < LEAST_SHARE * F.col("corpus")
+    worst = sums.groupBy("name").agg(
+        F.max(F.when(~small, off / F.col("wanted"))).alias("single"), F.sum(F.when(small, off / F.col("corpus"))).alias("together")
+    ).agg(F.greatest(F.max("single"), F.max("together"))).first()[0]
+    return worst or 0.0
+
+
+def rake(cells: DataFrame, targets: dict[str, Target], close: float = CLOSE) -> DataFrame:
+    """``cells`` with ``weight``, their tokens raked until the marginal shares are within ``close`` of their targets.
+
+    It stops after a fixed number of rounds where the targets contradict each other. All values of
+    a dimension are met in one plan of window sums; there is a row for each cell, not for each document.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name, target in targets.items():
-        own = cells.groupBy(name).agg((F.sum("tokens") / F.first("corpus")).alias("own"))
+        here = Window.partitionBy(name)
+        own = F.pow(F.sum("tokens").over(here) / F.col("corpus"), F.lit(target.power))
         named = F.create_map(*(F.lit(x) for pair in target.shares.items() for x in pair)) if target.shares else None
-        wanted = F.pow("own", F.lit(target.power))
-        own = own.withColumn("raw", F.coalesce(named[F.col(name)], wanted) if target.shares else wanted)
-        total = own.agg(F.sum("raw")).first()[0] or 1.0
-        shares = own.select(F.col(name).alias("value"), (F.col("raw") / total).alias(f"{name}_share"))
-        cells = cells.join(shares, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
-    cells = stored(cells, "mixing-cells")
-    for _ in range(steps):
-        cells = cells.withColumn("off", F.lit(0.0))
-        for name in targets:
-            now = cells.groupBy(F.col(name).alias("value")).agg((F.sum("weight") / F.first("corpus")).alias("now"))
-            cells = cells.join(now, F.col(name).eqNullSafe(F.col("value")), "left")
-            factor = F.col(f"{name}_share") / F.col("now")
-            cells = cells.withColumns({"off": F.greatest("off", F.abs(factor - 1)), "weight": F.col("weight") * factor}).drop("value", "now")
-        cells = stored(cells, "mixing-cells")
-        worst = cells.agg(F.max("off")).first()[0]
-        cells = cells.drop("off")
-        if worst is None or worst <= close:
+        cells = cells.withColumns({
+            f"{name}_wanted": F.coalesce(named[F.col(name)], own) if target.shares else own, f"{name}_cells": F.count("*").over(here)
+        })
+    cells = stored(cells.withColumn("weight", F.col("tokens").cast("double")), "mixing-cells")
+    totals = cells.agg(*(F.sum(F.col(f"{n}_wanted") / F.col(f"{n}_cells")).alias(n) for n in targets)).first()
+    cells = cells.withColumns({f"{n}_wanted": F.col(f"{n}_wanted") * F.col("corpus") / (totals[n] or 1.0) for n in targets})
+    for _ in range(JOBS):
+        cells = _scaled(cells, list(targets), "weight")
+        if misfit(cells, list(targets), "weight") <= close:
             break
     return cells
 
 
-def sampling_rates(cells: DataFrame, dimensions: list[str], kept: float | None = None) -> DataFrame:
+def sampling_rates(cells: DataFrame, names: list[str], kept: float | None = None) -> DataFrame:
     """``cells`` with ``probability``, at most 1, such that the sample has the marginal shares of ``weight``.
 
     Where a cell has too few tokens, others with the same values stand in for it. If they can't,
-    fewer tokens are kept, from ``KEPT_TOKENS`` down, until each share of at least ``LEAST_SHARE``
-    is within ``CLOSE``. A given ``kept`` isn't lowered; the shares then fit as well as they can.
+    fewer tokens are kept: the largest share below ``KEPT_TOKENS`` with which the sample fits is
+    searched for by halving. A given ``kept`` isn't lowered. A sample that misses its targets is logged.
     """
-    part = lambda name, amount: cells.groupBy(F.col(name).alias("value")).agg((F.sum(amount) / F.first("corpus")).alias("now"))
-    for name in dimensions:
-        cells = cells.join(part(name, "weight").withColumnRenamed("now", f"{name}_part"), F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
-    share = kept or KEPT_TOKENS
-    cells = cells.withColumn("drawn", F.least("weight", F.col("tokens") / share))
-    for _ in range(STEPS if kept else SAMPLE_STEPS):
-        cells = cells.withColumn("off", F.lit(0.0))
-        for name in dimensions:
-            cells = cells.join(part(name, "drawn"), F.col(name).eqNullSafe(F.col("value")), "left")
-            factor = F.col(f"{name}_part") / F.col("now")
-            off = F.when(F.col(f"{name}_part") >= LEAST_SHARE, F.abs(factor - 1)).otherwise(0.0)
-            drawn = F.least(F.col("drawn") * factor, F.col("tokens") / share)
-            cells = cells.withColumns({"off": F.greatest("off", off), "drawn": drawn}).drop("value", "now")
-        cells = stored(cells, "mixing-cells")
-        worst = cells.agg(F.max("off")).first()[0]
-        if worst is None or worst <= CLOSE:
-            break
-        share *= 1 if kept else LOWERED
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("drawn") * share / F.col("tokens")))
+    for name in names:  # what the weights came to, should the targets contradict each other
+        cells = cells.withColumn(f"{name}_wanted", F.sum("weight").over(Window.partitionBy(name)))
+    cells = stored(cells, "mixing-cells")
+
+    def drawn(share: float) -> tuple[DataFrame, float]:
+        most = F.col("tokens") / share
+        found = _scaled(cells.withColumn("drawn", F.least("weight", most)), names, "drawn", most)
+        return found.withColumn("probability", F.least(F.lit(1.0), F.col("drawn") * share / F.col("tokens"))), misfit(found, names, "drawn")
+
+    low, high = 0.0, kept or KEPT_TOKENS
+    best, off = drawn(high)
+    for _ in range(0 if kept or off <= CLOSE else HALVINGS):
+        share = (low + high) / 2
+        found, now = drawn(share)
+        if now <= CLOSE or off > CLOSE:
+            best, off = found, now
+        low, high = (share, high) if now <= CLOSE else (low, share)
+    if off > CLOSE:
+        logging.getLogger(__name__).warning("the sample misses its wanted shares by up to %.1f%%", 100 * off)
+    return best
 
 
 def mix(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplens.llm.mixing import Target, document_targets, mix, sampled_documents, word_count
+from shoplens.llm.mixing import Target, document_targets, misfit, mix, rake, sampled_documents, sampling_rates, word_count
 
 SHARES = {"source": {"a": 0.3, "b": 0.3, "c": 0.4}, "lang": {"en": 0.6, "fr": 0.4}}
 
@@ -34,6 +34,37 @@ def test_weights_fit_every_marginal(spark):
     assert 0.27 < kept < 0.36
 
 
+def test_weights_are_those_of_plain_fitting(spark):
+    rng = np.random.default_rng(3)
+    names = {"source": [*"abcdefgh", None], "lang": ["en", "fr", None], "topic": ["x", "y"]}
+    counts = rng.integers(1, 1000, (9, 3, 2)).astype(float)
+    cells = [(s, l, t, int(counts[i, j, k]), int(counts.sum())) for i, s in enumerate(names["source"]) for j, l in enumerate(names["lang"]) for k, t in enumerate(names["topic"])]
+    targets = {"source": Target(F.col("source"), power=0.5), "lang": Target(F.col("lang"), {"en": 0.7}), "topic": Target(F.col("topic"))}
+    frame = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long, corpus long")
+    found = {(r.source, r.lang, r.topic): r.weight for r in rake(frame, targets, close=1e-9).collect()}
+    own = [counts.sum(axis=tuple({0, 1, 2} - {d})) / counts.sum() for d in range(3)]
+    wanted = [own[0] ** 0.5, np.array([0.7, *own[1][1:]]), own[2]]
+    plain = counts.copy()
+    for _ in range(100):
+        for d, w in enumerate(wanted):
+            now = plain.sum(axis=tuple({0, 1, 2} - {d}), keepdims=True)
+            plain *= (w / w.sum() * counts.sum()).reshape(now.shape) / now
+    for i, s in enumerate(names["source"]):
+        for j, l in enumerate(names["lang"]):
+            for k, t in enumerate(names["topic"]):
+                assert abs(found[s, l, t] / plain[i, j, k] - 1) < 1e-4
+
+
+def test_targets_that_cant_be_met_are_logged(spark, caplog):
+    cells = [(f"s{i}", "en" if i < 190 else "fr", 100, 20_000) for i in range(200)]  # many small sources, each of one language
+    frame = spark.createDataFrame(cells, "source string, lang string, tokens long, corpus long")
+    targets = {"source": Target(F.col("source")), "lang": Target(F.col("lang"), {"en": 0.5, "fr": 0.5})}
+    weighed = rake(frame, targets)
+    assert misfit(weighed, ["source", "lang"], "weight") > 0.3
+    sampling_rates(weighed, ["source", "lang"], kept=0.9)
+    assert "misses its wanted shares" in caplog.text
+
+
 def test_sample_has_the_wanted_shares_with_a_hot_source(spark):
     """A third of all tokens come from one source; numbers in a text make it a record."""
     rng = np.random.default_rng(1)
