@@ -1,8 +1,8 @@
-"""Join helpers: broadcast only behind a checked size bound."""
+"""Join helpers: broadcast only behind a checked size bound, and hot keys dealt out to several tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are shipped to every task.
@@ -55,22 +55,31 @@ def _all_present(keys: list[str]):
     return cond
 
 
+def _salt(df: DataFrame, parts: int) -> Column:
+    """A number below ``parts`` from everything that tells a row from others."""
+    plain = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(*plain), F.lit(parts)).cast("int")
+
+
 def join_hot_split(
-    big: DataFrame, small: DataFrame, keys: list[str], how: str, parts: int = HOT_PARTS
+    big: DataFrame, small: DataFrame, keys: list[str], how: str, parts: int = HOT_PARTS, counted: DataFrame | None = None
 ) -> DataFrame:
     """``big.join(small, keys, how)`` that stays balanced when a few keys dominate ``big``.
 
-    ``small`` must hold at most one row per key (a dimension or a distinct set).
-    Rows of hot keys are joined map-side against the matching ``small`` rows,
-    which number at most ``parts`` and are broadcast; all other rows take the
-    ordinary shuffle join. ``how`` is one of inner, left, left_semi, left_anti.
+    ``small`` must hold at most one row per key (a dimension or a distinct set). Rows of hot keys are
+    dealt out to ``parts`` tasks, each of which gets a copy of the key's row in ``small``; there are at
+    most ``parts`` such keys. ``how`` is one of inner, left, left_semi, left_anti.
+
+    Hot keys are found by counting ``big``. Where that is the result of other joins, name a table in
+    ``counted`` in which the same keys are frequent, so that those joins run once.
     """
-    hot = hot_keys(big, keys, parts)
+    hot = hot_keys(big if counted is None else counted, keys, parts)
     if not hot:
         return big.join(small, keys, how)
-    spark = big.sparkSession
-    hot_df = F.broadcast(spark.createDataFrame(hot, big.select(*keys).schema))
-    big_hot = big.join(hot_df, keys, "left_semi")
-    big_cold = big.join(hot_df, keys, "left_anti")
-    small_hot = F.broadcast(small.join(hot_df, keys, "left_semi"))
-    return big_cold.join(small, keys, how).unionByName(big_hot.join(small_hot, keys, how))
+    kinds = [big.schema[k].dataType for k in keys]
+    wanted = [F.struct(*(F.lit(v).cast(kind).alias(k) for k, v, kind in zip(keys, row, kinds))) for row in hot]
+    is_hot = F.coalesce(F.struct(*keys).isin(wanted), F.lit(False))
+    salted = big.withColumn("_salt", F.when(is_hot, _salt(big, parts)).otherwise(0))
+    copies = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    joined = salted.join(small.withColumn("_salt", copies), [*keys, "_salt"], how)
+    return joined.drop("_salt")

@@ -4,7 +4,7 @@ Sale lines are order lines whose order is a kept order (usable, latest message
 per id). Buyer and product attributes are optional (left joins). The product
 table is a fixed catalogue of a few thousand rows and is broadcast behind a
 row-count check. Orders and buyers grow with the business: those joins
-shuffle, and a hot buyer is split off and joined map-side
+shuffle, and the rows of a hot buyer are dealt out to several tasks
 (``joins.join_hot_split``).
 """
 
@@ -41,7 +41,8 @@ def sale_lines(
     )
     if user_info is not None:
         users = user_info.select("user_id", "user_gender", "user_age", "user_level")
-        lines = join_hot_split(lines, users, ["user_id"], "left")
+        # A buyer with a large share of the lines has a large share of the orders.
+        lines = join_hot_split(lines, users, ["user_id"], "left", counted=kept.select("user_id"))
     if sku_info is not None:
         prods = sku_info.select(
             "sku_id",

@@ -71,6 +71,35 @@ def test_hot_buyer_sale_lines_are_exact(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, plain)) and len(got) == 900
 
 
+def test_joins_split_hot_keys_in_one_pass(spark, scratch):
+    from shoplens.operators.joins import join_hot_split
+
+    # made-up rows: a third has the same key, some keys are null
+    spark.range(9000).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 <> 1 THEN concat('k', id % 700) END AS k", "map('a', id) AS m"
+    ).write.parquet(f"{scratch}/big")
+    big = spark.read.parquet(f"{scratch}/big")
+    small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("none", 4)], "k string, v int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            joined = join_hot_split(big, small, ["k"], how)
+            assert joined.columns == big.join(small, ["k"], how).columns
+            assert sorted(r.id for r in joined.collect()) == sorted(r.id for r in big.join(small, ["k"], how).collect())
+        spread = join_hot_split(big, small, ["k"], "left").where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(spread) > 1
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            join_hot_split(big, small, ["k"], "left").explain(mode="formatted")
+        assert buf.getvalue().count("/big]") == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_hot_device_first_launch_is_exact(spark, scratch):
     launches = _skewed(spark, scratch)
     got = {(r.mid, r.log_date.isoformat()): r.ts for r in L.dau_rows(launches).collect()}
