@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import slices
+from shoplens.llm.batches import give_back_memory, slices
 from shoplens.llm.ngrams import FEATURES, word_and_shape_ngrams
 from shoplens.sources.tables import read_table
 
@@ -121,7 +121,8 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> TextModel:
     """Fit to at most ``rows`` labelled documents (1 good, 0 bad), none of them held out.
 
-    Which rows: those whose ids hash lowest, so the choice follows neither order nor source.
+    Which rows: those whose ids hash lowest, so the choice follows neither order nor source. Texts of
+    over ``TRAINING_CHARS`` characters are left out, which bounds what the driver gathers.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
@@ -143,7 +144,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     table = found.mapInArrow(grams, f"doc_id {id_type}, good boolean, grams array<int>").toArrow().sort_by("doc_id")
     each = table["grams"].combine_chunks()
     cuts, flat = np.asarray(each.offsets), np.asarray(each.values)
-    return fit([flat[a:b] for a, b in zip(cuts, cuts[1:])], table["good"].to_numpy().astype(bool))
+    model = fit([flat[a:b] for a, b in zip(cuts, cuts[1:])], table["good"].to_numpy().astype(bool))
+    del table, each, cuts, flat  # the driver goes on with other work
+    give_back_memory()
+    return model
 
 
 def score(docs: DataFrame, model: TextModel) -> DataFrame:
