@@ -23,7 +23,8 @@ from shoplens.llm.tokens import tokenizer_file
 from shoplens.sources.tables import read_table
 
 WORD_START = "▁"
-MAX_WORDS = 1_000_000
+#: Bytes of known words that a Python worker keeps, and what a word takes besides its characters.
+KNOWN_BYTES, WORD_COST = 160 << 20, 160
 
 
 class UnigramCounts:
@@ -31,20 +32,23 @@ class UnigramCounts:
 
     ``pieces`` holds the logarithm of each piece's probability. A character that no piece
     covers counts one token for each of its UTF-8 bytes, each less likely than any piece. Of
-    equally likely splits the one with fewer tokens counts.
+    equally likely splits the one with fewer tokens counts. Known words take up to ``most``
+    bytes, besides those of the last call.
     """
 
-    def __init__(self, pieces: dict[str, float], max_words: int = MAX_WORDS):
+    def __init__(self, pieces: dict[str, float], most: int = KNOWN_BYTES):
         self._pieces = pieces
         self._longest = max(map(len, pieces), default=1)
         self._byte = min(pieces.values(), default=0.0) - 10
         self._known: dict[str, int] = {}
-        self._max_words = max_words
+        self._held, self._most = 0, most
 
     def counts(self, words: list[str]) -> list[int]:
-        if len(self._known) > self._max_words:
-            self._known = {}
-        self._walk(sorted({w for w in words if w not in self._known}))
+        if self._held > self._most:
+            self._known, self._held = {}, 0
+        new = sorted({w for w in words if w not in self._known})
+        self._walk(new)
+        self._held += WORD_COST * len(new) + sum(map(len, new))
         return [self._known[w] for w in words]
 
     def _walk(self, words: list[str]) -> None:

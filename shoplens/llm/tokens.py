@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_WORDS = 900_000
+#: Bytes of known words that a Python worker keeps, and what a word takes besides its own bytes and its ids'.
+KNOWN_BYTES, WORD_COST = 160 << 20, 170
+#: Words encoded as one text, and how the vocabulary marks a token that ends a word.
+_JOINED, _WORD_END = 1 << 12, "</w>"
 _ENDINGS = ".,;:!?"
 
 
@@ -41,25 +45,51 @@ def _pieces(words: pa.Array) -> pa.Array:
 
 
 class WordIds:
-    """Ids of words and pieces of words (UTF-8 without ASCII white space) as little-endian unsigned 32-bit bytes."""
+    """Ids of words and pieces of words (UTF-8 without ASCII white space) as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
+    Known words take up to ``most`` bytes, besides those of the last call.
+    """
+
+    def __init__(self, path: str, most: int = KNOWN_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._last = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._last[[k for token, k in self._tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
-        self._max_words = max_words
+        self._held, self._most = 0, most
 
     def ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > self._max_words // 2:  # words not seen since the last turn are forgotten
-            self._recent, self._older = {}, self._recent
+        """The ids of each of ``words``, which are all different."""
+        if self._held > self._most // 2:  # words not seen since the last turn are forgotten
+            self._recent, self._older, self._held = {}, self._recent, 0
         known, older = self._recent, self._older
-        new = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in new if w in older)
-        new = [w for w in new if w not in known]
-        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
-        return [known[w] for w in words]
+        missing = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in missing if w in older)
+        new = [w for w in missing if w not in known]
+        letters = [w for w in new if w.isalpha()]
+        for k in range(0, len(letters), _JOINED):
+            known.update(self._joined(letters[k : k + _JOINED]))
+        known.update(self._single([w for w in new if w not in known]))
+        found = [known[w] for w in words]
+        self._held += WORD_COST * len(missing) + sum(map(len, missing)) + sum(len(known[w]) for w in missing)
+        return found
+
+    def _single(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return zip(words, (array("I", c.ids).tobytes() for c in coded))
+
+    def _joined(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words of ASCII letters encoded as one text, whose ids are cut after each token that ends a word.
+
+        Nothing where the vocabulary doesn't mark the ends of words.
+        """
+        ids = np.array(self._tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(self._last[ids]) + 1)
+        if len(ends) != len(words):
+            return iter(())
+        data, ends = ids.tobytes(), ends.tolist()
+        return zip(words, map(data.__getitem__, map(slice, [0, *ends], ends)))
 
 
 @lru_cache(maxsize=2)

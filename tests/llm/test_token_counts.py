@@ -27,7 +27,7 @@ def plain(text, pieces):
 
 @given(st.lists(st.text("abé", max_size=8), max_size=12))
 def test_every_word_has_its_best_split(words):
-    assert UnigramCounts(PIECES, max_words=3).counts(words) == [plain(WORD_START + w, PIECES) for w in words]
+    assert UnigramCounts(PIECES, most=500).counts(words) == [plain(WORD_START + w, PIECES) for w in words]
 
 
 def test_texts(documents):
