@@ -9,6 +9,7 @@ store of known words is bounded and never changes a result.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,8 +22,8 @@ from tokenizers import Tokenizer
 #: Bytes of known words that a Python worker keeps, and what a word takes besides its own bytes and its ids'.
 KNOWN_BYTES, WORD_COST = 160 << 20, 170
 #: Words encoded as one text, and how the vocabulary marks a token that ends a word.
-_JOINED, _WORD_END = 1 << 12, "</w>"
-_ENDINGS = ".,;:!?"
+_JOINED, _WORD_END = 512, "</w>"
+_ENDINGS = string.punctuation.replace("'", "")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -31,12 +32,14 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 
 
 def _pieces(words: pa.Array) -> pa.Array:
-    """Two pieces a word, which the tokenizer never joins: ASCII letters in lower case, and the marks after them.
+    """Two pieces a word, which the tokenizer never joins: letters, ASCII ones in lower case, and the ASCII marks after them.
 
     Any other word is one piece as it stands, followed by an empty one.
     """
     stems = pc.ascii_rtrim(words, _ENDINGS)
-    letters = np.asarray(pc.ascii_is_alpha(stems))
+    # Some letters become a letter and a mark in normal form, and İ does in lower case; that mark would join the next ones.
+    letters = pc.and_not(pc.utf8_is_alpha(pc.utf8_normalize(stems, "NFC")), pc.match_substring(stems, "İ"))
+    letters = np.asarray(letters)
     begins = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8)
     ends = np.where(letters, begins[:-1] + np.asarray(pc.binary_length(stems)), begins[1:])
     bounds = np.append(np.column_stack([begins[:-1], ends]).ravel(), begins[-1])
@@ -67,9 +70,9 @@ class WordIds:
         missing = [w for w in words if w not in known]
         known.update((w, older[w]) for w in missing if w in older)
         new = [w for w in missing if w not in known]
-        letters = [w for w in new if w.isalpha()]
-        for k in range(0, len(letters), _JOINED):
-            known.update(self._joined(letters[k : k + _JOINED]))
+        plain = [w for w in new if w.decode("utf-8", "replace").isalpha()]
+        for k in range(0, len(plain), _JOINED):
+            known.update(self._joined(plain[k : k + _JOINED]))
         known.update(self._single([w for w in new if w not in known]))
         found = [known[w] for w in words]
         self._held += WORD_COST * len(missing) + sum(map(len, missing)) + sum(len(known[w]) for w in missing)
@@ -80,11 +83,11 @@ class WordIds:
         return zip(words, (array("I", c.ids).tobytes() for c in coded))
 
     def _joined(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Words of ASCII letters encoded as one text, whose ids are cut after each token that ends a word.
+        """Words of letters encoded as one text, whose ids are cut after each token that ends a word.
 
-        Nothing where the vocabulary doesn't mark the ends of words.
+        Nothing where some word isn't one for the tokenizer, or the vocabulary doesn't mark where words end.
         """
-        ids = np.array(self._tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (np.flatnonzero(self._last[ids]) + 1)
         if len(ends) != len(words):
             return iter(())

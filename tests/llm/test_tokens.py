@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
@@ -22,6 +23,14 @@ def test_same_ids_as_the_tokenizer(texts):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [PLAIN.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_letter_before_a_mark():
+    every = pa.array([chr(k) for k in range(0x110000) if not 0xD800 <= k < 0xE000])
+    letters = every.filter(pc.utf8_is_alpha(every)).to_pylist()
+    ids, at = encode_texts(WORDS, pa.array([f"a{c}." for c in letters]))
+    coded = PLAIN.encode_batch_fast([f"a{c}." for c in letters], add_special_tokens=False)
+    assert [c for c, a, b, whole in zip(letters, at, at[1:], coded) if ids[a:b].tolist() != whole.ids] == []
+
+
 def test_long_words_are_forgotten():
     words, rng = WordIds(tokenizer_file(), most=1 << 20), np.random.default_rng(0)
     for k in range(60):  # random letters, made up to stand for encoded files inside texts
