@@ -26,14 +26,14 @@ from xxhash import xxh64_intdigest
 from shoplens.llm.batches import slices
 from shoplens.llm.components import components
 from shoplens.llm.storage import stored
-from shoplens.operators.joins import broadcast_if_small
+from shoplens.operators.joins import broadcast_if_small, join_hot_split
 from shoplens.sources.tables import read_table
 
 BITS = 64
 SEED = 42
 #: Fingerprints with the same part value that are compared pair by pair.
 PAIRED = 64
-#: Keys (8 bytes each) of dropped rows that may be sent to every task; beyond, texts are shuffled.
+#: Ids and keys of dropped rows that may be sent to every task; beyond, texts are shuffled.
 BROADCAST_COPIES = 4_000_000
 _STEP = 1 << 16
 
@@ -186,13 +186,19 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.unionByName(through)
 
 
-def _grouped(each: DataFrame, distance: int) -> DataFrame:
-    """``each`` with ``root``, the smallest fingerprint that links reach from its own."""
+def _lowest_of_group(each: DataFrame, distance: int) -> DataFrame:
+    """``each`` with ``lowest``, the smallest ``doc_id`` that links reach from its fingerprint.
+
+    Groups are named once for each different fingerprint; rows of a very frequent one are then dealt out to several tasks.
+    """
     if distance % 2:
         raise ValueError("distance must be even")
-    different = stored(each.select("fingerprint").distinct(), "distinct-fingerprints")
-    roots = stored(components(near_links(different, distance)), "fingerprint-roots").withColumnRenamed("node", "fingerprint")
-    return each.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    different = stored(each.groupBy("fingerprint").agg(F.min("doc_id").alias("own")), "distinct-fingerprints")
+    roots = components(near_links(different.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    rooted = different.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = stored(rooted, "fingerprint-roots")
+    named = join_hot_split(rooted, rooted.groupBy("root").agg(F.min("own").alias("lowest")), ["root"], "inner")
+    return join_hot_split(each, named.select("fingerprint", "lowest"), ["fingerprint"], "inner")
 
 
 def near_copies(
@@ -205,9 +211,8 @@ def near_copies(
     fingerprint 0 and link like any other; null ids are passed over when a component is named.
     Repeated rows are each returned. Other columns are ignored; an empty table gives an empty result.
     """
-    each = _grouped(stored(fingerprints(docs, words, id_column, text_column), "fingerprints"), distance)
-    named = each.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return each.join(named, "root").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    each = _lowest_of_group(stored(fingerprints(docs, words, id_column, text_column), "fingerprints"), distance)
+    return each.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id"))
 
 
 def without_near_copies(
@@ -220,11 +225,11 @@ def without_near_copies(
     """
     row_id, key = F.col(id_column), F.xxhash64(F.col(id_column), F.col(text_column))
     keyed = docs.select(F.struct(row_id.isNull().alias("last"), row_id.alias("id"), key.alias("key")).alias("id"), F.col(text_column).alias("text"))
-    each = _grouped(stored(fingerprints(keyed, words, "id", "text"), "fingerprints"), distance)
-    first = each.groupBy("root").agg(F.min("doc_id").alias("first"))
-    copies = stored(each.join(first, "root").where("doc_id <> first").select("doc_id.key"), "near-copies")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(broadcast_if_small(copies, BROADCAST_COPIES), "key", "left_anti").select("row.*")
+    each = _lowest_of_group(stored(fingerprints(keyed, words, "id", "text"), "fingerprints"), distance)
+    copies = stored(each.where("doc_id <> lowest").select(F.col("doc_id.id").alias("copy"), F.col("doc_id.key").alias("copy_key")), "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), row_id.alias("id"), key.alias("key"))
+    same = (F.col("key") == F.col("copy_key")) & F.col("id").eqNullSafe(F.col("copy"))
+    return rows.join(broadcast_if_small(copies, BROADCAST_COPIES), same, "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
