@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from shoplens.llm.storage import stored
-from shoplens.operators.joins import broadcast_if_small
+from shoplens.operators.joins import broadcast_if_small, join_hot_split
 from shoplens.sources.tables import read_table
 
 #: Fingerprints that one task holds in a filter, and different ones that a merged block holds on average.
@@ -135,7 +135,7 @@ def copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         .select("fingerprint", digest, "keep_id", "group_size")
     )
     alone = F.col("group_size").isNull()
-    return prints.join(groups, ["fingerprint", "digest"], "left").select(
+    return join_hot_split(prints, groups, ["fingerprint", "digest"], "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
