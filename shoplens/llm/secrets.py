@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
+from shoplens.operators.joins import join_hot_split
 from shoplens.sources.tables import read_table
 
 #: Kind and pattern; what a match must hold at least is in the pattern, or checked on the value of ``assign``.
@@ -44,11 +45,11 @@ def find_spans(rows: DataFrame) -> DataFrame:
     """One row per match in ``rows(doc_id, row_key, text, owner, repository)``: kind, value, and places in code points."""
     every = F.array(*(_matches(F.col("text"), k) for k in range(len(PATTERNS))))
     hits = rows.select("doc_id", "row_key", "owner", "repository", F.explode(every).alias("m")).where(F.size("m.whole") > 0)
-    each = hits.select("doc_id", "row_key", "owner", "repository", "m.*").dropDuplicates(["row_key", "rank"]).select(
+    each = hits.select("doc_id", "row_key", "owner", "repository", "m.*").dropDuplicates(["doc_id", "row_key", "rank"]).select(
         "doc_id", "row_key", "owner", "repository", "kind", "rank",
         F.posexplode(F.arrays_zip("whole", "value", F.slice("between", F.lit(1), F.size("whole")).alias("before"))).alias("n", "at"),
     )
-    so_far = Window.partitionBy("row_key", "rank").orderBy("n")
+    so_far = Window.partitionBy("doc_id", "row_key", "rank").orderBy("n")
     end = F.sum(F.length("at.whole") + F.col("at.before")).over(so_far)
     return each.select(
         "doc_id", "row_key", "owner", "repository", "kind", "rank", F.col("at.value").alias("value"),
@@ -83,20 +84,22 @@ def scan(docs: DataFrame, owner: Column, repository: Column, id_column: str = "d
         F.col(id_column).alias("doc_id"), text.alias("text"), owner.cast("string").alias("owner"), repository.cast("string").alias("repository")
     ).withColumn("row_key", F.xxhash64("doc_id", "text", "owner", "repository"))
     spans = stored(find_spans(rows), "secret-spans")
-    few = ownership(spans.where(live_looking(F.col("value")))).where(
+    looking = spans.where(live_looking(F.col("value")))
+    few = ownership(looking).where(
         (F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES)
     )
-    live = spans.withColumn("hash", F.sha2("value", 256)).join(few.select("hash"), "hash", "left_semi").select(
+    live = join_hot_split(looking.withColumn("hash", F.sha2("value", 256)), few.select("hash"), ["hash"], "left_semi").select(
         "doc_id", "row_key", F.lit("live").alias("kind"), F.lit(len(PATTERNS)).alias("rank"), (F.col("end") - F.length("value")).alias("start"), "end"
     )
     every = spans.where(F.col("kind").isin(BASE)).select(live.columns).unionByName(live.distinct())
-    found = every.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("found"))
+    found = every.groupBy(F.col("doc_id").alias("found_id"), F.col("row_key").alias("found_key")).agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("found"))
     shown = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     listed = found.select(
-        "row_key", F.concat_ws(",", F.transform("found", shown)).alias("spans"),
+        "found_id", "found_key", F.concat_ws(",", F.transform("found", shown)).alias("spans"),
         F.transform(F.filter("found", lambda s: s["kind"] != "live"), shown).alias("base"),
     )
-    return rows.select("doc_id", "row_key").join(listed, "row_key", "left").select(
+    same = (F.col("row_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return rows.select("doc_id", "row_key").join(listed, same, "left").select(
         "doc_id", F.coalesce("spans", F.lit("")).alias("spans"), F.coalesce("base", F.array().cast("array<string>")).alias("base")
     )
 
