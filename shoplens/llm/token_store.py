@@ -2,7 +2,7 @@
 
 Documents are stored in order of their ids, in shards of blocks, one Parquet row per block.
 In each block the most frequent pairs of neighbouring ids become new symbols, and pairs of
-those again, for a few rounds. A block keeps the rules, the length that each rule expands to,
+those again, until no pair is frequent. A block keeps the rules, the length that each rule expands to,
 and where each document's symbols begin; pairs never cross documents, so one document is read
 by expanding its own symbols.
 """
@@ -24,9 +24,8 @@ from shoplens.sources.tables import read_table
 
 #: Bytes of text that a block is made from; a longer text has a block of its own.
 BLOCK_TEXT = 8 << 20
-ROUNDS = 3
-#: Pairs replaced in one round, and how often a pair must occur.
-ROUND_PAIRS, LEAST_COUNT = 1 << 14, 24
+#: How often a pair must occur in a block to be replaced, and how many different pairs are replaced at a time.
+LEAST_COUNT, ROUND_PAIRS = 8, 1 << 14
 _TABLE_BITS = 18
 
 
@@ -34,32 +33,39 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _TABLE_BITS)
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(symbols, symbol_ends, rules)`` of documents ``ids[ends[i]:ends[i + 1]]``.
 
     Rule k makes symbol ``first + k`` from the two symbols in row k, where ``first`` is one more
-    than the largest id. Of overlapping pairs the left one is taken.
+    than the largest id. Of overlapping pairs the left one is taken. No pair is left that occurs
+    ``least`` (2 or more) times within documents.
     """
     symbols, ends = ids.astype(np.uint64), ends.astype(np.int64)
     rules, new = [], int(symbols.max()) + 1 if len(symbols) else 0
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    last, waiting = 0, np.zeros(1 << _TABLE_BITS, bool)
+    while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         inner = ends[(ends > 0) & (ends < len(symbols))]
         pairs[inner - 1] = np.uint64(2**64 - 1)  # the last symbol of a document and the first of the next
-        ordered = np.sort(pairs)
+        # Only pairs with a symbol of the last round, and those that had to wait, can be frequent now.
+        slots = _slot(pairs)
+        ordered = np.sort(pairs[(symbols[:-1] >= last) | (symbols[1:] >= last) | waiting[slots]])
+        if not len(ordered):
+            break
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts, found = np.diff(np.append(first, len(ordered))), ordered[first]
-        often = np.flatnonzero((counts >= LEAST_COUNT) & (found != np.uint64(2**64 - 1)))
-        often = found[often[np.argsort(-counts[often], kind="stable")[:ROUND_PAIRS]]]
+        often = np.flatnonzero((counts >= least) & (found != np.uint64(2**64 - 1)))
+        frequent = found[often[np.argsort(-counts[often], kind="stable")]]
+        often = frequent[:ROUND_PAIRS]
         table = np.full(1 << _TABLE_BITS, -1, np.int64)
         table[_slot(often)[::-1]] = np.arange(len(often))[::-1]  # of pairs in one slot, the most frequent
         often = often[table[table >= 0]]
         if not len(often):
             break
         table[_slot(often)] = np.arange(len(often))
-        rule = table[_slot(pairs)]
+        waiting[:] = False
+        waiting[_slot(frequent[~np.isin(frequent, often)])] = True
+        rule, last = table[slots], new
         at = np.flatnonzero((rule >= 0) & (often[rule] == pairs))
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run) % 2 == 0]
